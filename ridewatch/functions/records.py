@@ -110,21 +110,16 @@ def decode_trips(df: DataFrame, value_col: str = "msg_value") -> DataFrame:
     cut-off payloads give all fields null. Other input columns are kept.
     """
     raw = F.col(value_col)
-    strict = F.from_json(raw, _STRICT_SCHEMA)
-    # A type mismatch and a broken document both set the corrupt-record field;
-    # re-reading with every field as text tells them apart. The second parse
-    # runs only for rows whose first parse failed.
-    loose_ok = F.from_json(raw, _LOOSE_SCHEMA)[_CORRUPT].isNull()
     # The parse is produced by a generator (one element per row). Filters on
     # decoded fields cannot be pushed below a generator, so each payload is
     # parsed once instead of once per field reference in later predicates.
-    out = df.withColumn(
-        "_wire",
-        F.explode(F.array(F.struct(strict.alias("doc"), F.when(strict[_CORRUPT].isNotNull(), loose_ok).alias("loose_ok")))),
-    )
-    payload_ok = F.col("_wire.doc").isNotNull() & (
-        F.col(f"_wire.doc.{_CORRUPT}").isNull() | F.col("_wire.loose_ok")
-    )
+    out = df.withColumn("_wire", F.explode(F.array(F.struct(F.from_json(raw, _STRICT_SCHEMA).alias("doc")))))
+    # A type mismatch and a broken document both set the corrupt-record field.
+    # Re-reading only the rows whose parse failed, with every field as text,
+    # tells them apart: a complete JSON object parses cleanly then.
+    corrupt = F.col(f"_wire.doc.{_CORRUPT}")
+    complete = F.when(corrupt.isNotNull(), F.from_json(raw, _LOOSE_SCHEMA)[_CORRUPT].isNull())
+    payload_ok = F.col("_wire.doc").isNotNull() & (corrupt.isNull() | complete)
     out = out.withColumn("payload_ok", F.coalesce(payload_ok, F.lit(False)))
     out = out.select(
         *[c for c in df.columns if c not in WIRE_FIELDS],
