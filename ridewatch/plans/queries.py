@@ -648,8 +648,37 @@ def import_trips_json(spark: SparkSession, base: str) -> DataFrame:
 
 
 def unreadable_exports(spark: SparkSession, base: str) -> DataFrame:
-    _, bad = parse_trip_files(read_table(spark, base, "trip_exports"))
-    return bad
+    """Export files whose body is not complete JSON (cut off), by name, with their write time."""
+    exports = balanced(spark, read_table(spark, base, "trip_exports"))
+    _, bad = parse_trip_files(exports)
+    return bad.join(exports.select("file_name", "written_at"), "file_name", "left")
+
+
+def duplicate_deliveries(spark: SparkSession, base: str) -> DataFrame:
+    """Messages delivered more than once: same key and payload at a later position.
+
+    One row per repeated delivery, pointing at the first delivery of the same
+    message. The grouping key is a 64-bit hash of (key, payload) plus the exact
+    texts, partially aggregated before the shuffle, so a hot key costs no more
+    than its distinct payloads.
+    """
+    msgs = messages(spark, base).filter(F.col("msg_value").isNotNull())
+    keyed = msgs.withColumn("_h", F.xxhash64("msg_key", "msg_value"))
+    first = keyed.groupBy("_h", "msg_key", "msg_value").agg(
+        F.min(F.struct("kafka_partition", "kafka_offset")).alias("first"), F.count("*").alias("deliveries")
+    )
+    repeats = keyed.join(first.filter(F.col("deliveries") > 1), ["_h", "msg_key", "msg_value"])
+    repeats = repeats.filter(
+        (F.col("kafka_partition") != F.col("first.kafka_partition")) | (F.col("kafka_offset") != F.col("first.kafka_offset"))
+    )
+    return repeats.select(
+        "kafka_partition",
+        "kafka_offset",
+        "msg_key",
+        F.col("first.kafka_partition").alias("first_partition"),
+        F.col("first.kafka_offset").alias("first_offset"),
+        "deliveries",
+    )
 
 
 def score_exported_trips(spark: SparkSession, base: str) -> DataFrame:
