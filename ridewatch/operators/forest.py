@@ -37,6 +37,7 @@ from ridewatch.functions.features import TRIP_FEATURES, all_finite, feature_colu
 from ridewatch.operators import kernels
 from ridewatch.operators.kernels import forest_scores
 from ridewatch.operators.quantiles import interpolated_quantile
+from ridewatch.session import materialize
 
 cloudpickle.register_pickle_by_value(kernels)
 
@@ -302,7 +303,9 @@ def node_table(spark: SparkSession, model: ForestModel) -> DataFrame:
     """The model's nodes as a DataFrame, ordered by tree and node."""
     pdf = model.nodes[NODE_COLUMNS].copy()
     pdf["split"] = pdf["split"].astype("float64")
-    return spark.createDataFrame(pdf, NODE_SCHEMA)
+    nodes = spark.createDataFrame(pdf, NODE_SCHEMA)
+    # Leaves carry no split: pandas holds them as NaN, the table as null.
+    return nodes.withColumn("split", F.when(~F.isnan("split"), F.col("split")))
 
 
 # -------------------------------------------------------------------- threshold
@@ -325,6 +328,22 @@ def set_threshold(spark: SparkSession, model: ForestModel, train: DataFrame, con
         scores.unpersist()
 
 
+def score_and_calibrate(
+    spark: SparkSession, model: ForestModel, rows: DataFrame, contamination: float | None = None, score_col: str = "anomaly_score"
+) -> DataFrame:
+    """Score ``rows`` once, set the model's threshold from those scores and flag them.
+
+    The scored rows are materialized (checkpointed to the shared folder) so the
+    quantile passes and the returned rows reuse one forest walk.
+    """
+    q = model.contamination if contamination is None else float(contamination)
+    scored = materialize(spark, rows.withColumn(score_col, model.score_column(spark)))
+    result = interpolated_quantile(scored, score_col, q)
+    model.contamination = q
+    model.threshold = result["value"]
+    return scored.withColumn("is_anomaly", model.flag_column(F.col(score_col)))
+
+
 def approximate_threshold(scores: DataFrame, col: str, q: float, accuracy: int = 100_000) -> float:
     """The ``q`` quantile of ``col`` by Spark's mergeable sketch: one pass, bounded memory.
 

@@ -512,13 +512,10 @@ def train_on_history(spark: SparkSession, base: str) -> DataFrame:
     """Fit a new model version on reviewed trips and save it beside the existing versions."""
     existing = fo.model_ids(read_table(spark, base, "forest_models"))
     new_id = (max(existing) + 1) if existing else 1
-    rows = training_rows(spark, base).persist()
-    try:
-        model = fo.fit_forest(spark, rows, TRIP_FEATURES, key_cols=["trip_id"], model_id=new_id)
-        scores = rows.select(model.score_column(spark).alias("s"))
-        agg = scores.agg(F.count("*").alias("n"), F.count_if(F.col("s") < F.lit(model.threshold)).alias("f")).first()
-    finally:
-        rows.unpersist()
+    rows = training_rows(spark, base)
+    model = fo.fit_forest(spark, rows, TRIP_FEATURES, key_cols=["trip_id"], model_id=new_id, contamination=None)
+    flagged = fo.score_and_calibrate(spark, model, rows.select("trip_id", *TRIP_FEATURES), fo.DEFAULT_CONTAMINATION)
+    agg = flagged.agg(F.count("*").alias("n"), F.count_if("is_anomaly").alias("f")).first()
     fo.save_model(spark, model, f"{run_dir(spark, 'models')}/model_id={new_id}")
     return spark.createDataFrame(
         [(new_id, model.n_trees, model.sample_size, model.seed, model.contamination, model.threshold, int(agg["n"]), int(agg["f"]))],
@@ -530,10 +527,13 @@ def train_on_history(spark: SparkSession, base: str) -> DataFrame:
 def fit_and_flag(
     spark: SparkSession, rows: DataFrame, features: list[str], key_cols: list[str], keep: list[str]
 ) -> DataFrame:
-    """Fit a forest on ``rows`` (100 trees, seed 42, 5 % contamination) and flag the same rows."""
-    model = fo.fit_forest(spark, rows, features, key_cols=key_cols)
-    out = rows.withColumn("anomaly_score", model.score_column(spark))
-    return out.select(*keep, "anomaly_score", model.flag_column(F.col("anomaly_score")).alias("is_anomaly"))
+    """Fit a forest on ``rows`` (100 trees, seed 42), calibrate at 5 % and flag the same rows.
+
+    The rows are scored once; the threshold passes and the result reuse those scores.
+    """
+    model = fo.fit_forest(spark, rows, features, key_cols=key_cols, contamination=None)
+    flagged = fo.score_and_calibrate(spark, model, rows, fo.DEFAULT_CONTAMINATION)
+    return flagged.select(*keep, "anomaly_score", "is_anomaly")
 
 
 def lineitem_outliers(spark: SparkSession, base: str) -> DataFrame:
@@ -607,14 +607,10 @@ def train_detector(spark: SparkSession, base: str, seed: int = 42) -> DataFrame:
     """Sample file, seeded 5,000 + 250 mix, fit, exact threshold, save (overwriting)."""
     root = run_dir(spark, "train")
     write_json_array(spark, sample_trips(spark, 50, seed), "row_id", f"{root}/sample", TRIP_FIELDS)
-    mix = gen.training_mix(spark, 5000, 250, seed).persist()
-    try:
-        model = fo.fit_forest(spark, mix, TRIP_FEATURES, seed=seed, key_cols=["row_id"])
-        agg = mix.select(model.score_column(spark).alias("s")).agg(
-            F.count("*").alias("n"), F.count_if(F.col("s") < F.lit(model.threshold)).alias("f")
-        ).first()
-    finally:
-        mix.unpersist()
+    mix = gen.training_mix(spark, 5000, 250, seed)
+    model = fo.fit_forest(spark, mix, TRIP_FEATURES, seed=seed, key_cols=["row_id"], contamination=None)
+    flagged = fo.score_and_calibrate(spark, model, mix.select("row_id", *TRIP_FEATURES), fo.DEFAULT_CONTAMINATION)
+    agg = flagged.agg(F.count("*").alias("n"), F.count_if("is_anomaly").alias("f")).first()
     fo.save_model(spark, model, f"{root}/model")
     return spark.createDataFrame(
         [(model.n_trees, model.sample_size, model.max_depth, model.seed, model.contamination, model.threshold, int(agg["n"]), int(agg["f"]))],
@@ -658,18 +654,28 @@ def duplicate_deliveries(spark: SparkSession, base: str) -> DataFrame:
     """Messages delivered more than once: same key and payload at a later position.
 
     One row per repeated delivery, pointing at the first delivery of the same
-    message. The grouping key is a 64-bit hash of (key, payload) plus the exact
-    texts, partially aggregated before the shuffle, so a hot key costs no more
-    than its distinct payloads.
+    message. Messages are identified by two independent 64-bit hashes of
+    (key, payload), so only hashes and positions are shuffled, never payloads.
+    The per-message aggregate is partially combined before the shuffle, and
+    the join back is split by adaptive execution when one message repeats
+    very often.
     """
     msgs = messages(spark, base).filter(F.col("msg_value").isNotNull())
-    keyed = msgs.withColumn("_h", F.xxhash64("msg_key", "msg_value"))
-    first = keyed.groupBy("_h", "msg_key", "msg_value").agg(
-        F.min(F.struct("kafka_partition", "kafka_offset")).alias("first"), F.count("*").alias("deliveries")
+    keyed = msgs.select(
+        "kafka_partition",
+        "kafka_offset",
+        "msg_key",
+        F.xxhash64(F.lit(1), "msg_key", "msg_value").alias("_h1"),
+        F.hash("msg_key", "msg_value").alias("_h2"),
+    )
+    first = (
+        keyed.groupBy("_h1", "_h2")
+        .agg(F.min(F.struct("kafka_partition", "kafka_offset")).alias("first"), F.count("*").alias("deliveries"))
+        .filter(F.col("deliveries") > 1)
     )
-    repeats = keyed.join(first.filter(F.col("deliveries") > 1), ["_h", "msg_key", "msg_value"])
-    repeats = repeats.filter(
-        (F.col("kafka_partition") != F.col("first.kafka_partition")) | (F.col("kafka_offset") != F.col("first.kafka_offset"))
+    repeats = keyed.join(first, ["_h1", "_h2"]).filter(
+        (F.col("kafka_partition") != F.col("first.kafka_partition"))
+        | (F.col("kafka_offset") != F.col("first.kafka_offset"))
     )
     return repeats.select(
         "kafka_partition",

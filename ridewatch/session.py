@@ -27,3 +27,20 @@ def shared_dir(spark: SparkSession) -> str:
 def run_dir(spark: SparkSession, name: str) -> str:
     """A fresh, uniquely named folder below the shared folder for one run."""
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
+
+
+def materialize(spark: SparkSession, df):
+    """Compute ``df`` once and cut its lineage, for results read several times.
+
+    Uses a reliable checkpoint in the shared folder (it survives the loss of
+    the executors that computed it). Without a configured folder the rows are
+    persisted instead, which recomputes lost partitions from lineage.
+    """
+    sc = spark.sparkContext
+    if not sc.getCheckpointDir():
+        configured = spark.conf.get("spark.checkpoint.dir", None)
+        if configured:
+            sc.setCheckpointDir(configured)
+    if sc.getCheckpointDir():
+        return df.checkpoint(eager=True)
+    return df.persist()

@@ -129,8 +129,17 @@ def test_model_round_trip_scores_identically(spark, base):
     loaded = {r.trip_id: (r.anomaly_score, r.is_anomaly) for r in q.model_load(spark, base).collect()}
     assert direct.keys() == loaded.keys()
     assert all(abs(direct[k][0] - loaded[k][0]) < 1e-9 and direct[k][1] == loaded[k][1] for k in direct)
-    saved = q.model_save(spark, base)
-    assert saved.count() == spark.read.parquet(f"{base}/forest_nodes.parquet").filter("model_id = 1").count()
+    saved = sorted(tuple(r) for r in q.model_save(spark, base).collect())
+    stored = spark.read.parquet(f"{base}/forest_nodes.parquet").filter("model_id = 1")
+    assert saved == sorted(tuple(r) for r in stored.select("tree_id", "node_id", "depth", "size", "feature", "split").collect())
+
+
+def test_fitted_node_table_shape(spark, base):
+    nodes = q.forest_fit(spark, base)
+    leaves = nodes.filter(F.col("feature").isNull())
+    assert leaves.filter(F.col("split").isNotNull()).count() == 0
+    assert nodes.filter(F.col("feature").isNotNull() & F.col("split").isNull()).count() == 0
+    assert nodes.select("tree_id").distinct().count() == 100
 
 
 def test_lake_jobs(spark, base):
