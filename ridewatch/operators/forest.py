@@ -34,6 +34,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridewatch.functions.features import TRIP_FEATURES, all_finite, feature_columns
+from ridewatch.functions.records import fence
 from ridewatch.operators import kernels
 from ridewatch.operators.kernels import forest_scores
 from ridewatch.operators.quantiles import interpolated_quantile
@@ -228,19 +229,25 @@ def training_pool(
     """
     key = F.xxhash64(F.lit(int(seed)), *[F.col(c) for c in data.columns])
     hashed = data.withColumn("_h", key)
-    n = int(n_rows if n_rows is not None else hashed.count())
+    # One pass gives the row count and, for a ladder of cut points (fractions
+    # 1/2, 1/4, ... of the hash range), how many rows hash below each.
+    ladder = [_hash_cut(2.0**-k) for k in range(1, 48)]
+    stats = hashed.agg(
+        F.count("*").alias("n"), *[F.count_if(F.col("_h") < F.lit(c)).alias(f"c{i}") for i, c in enumerate(ladder)]
+    ).first()
+    n = int(stats["n"] if n_rows is None else n_rows)
     if n == 0:
         raise ModelError("no training rows")
     psi = min(sample_size, n)
     m = min(n, n_trees * psi)
     order = [F.col("_h")] + [F.col(c) for c in data.columns]
     if m < n:
-        fraction = 3.0 * m / n + 1e-6
-        while True:
-            cand = hashed.filter(F.col("_h") < F.lit(_hash_cut(fraction))) if fraction < 1 else hashed
-            if fraction >= 1 or cand.count() >= m:
-                break
-            fraction *= 4
+        # The tightest cut that still keeps at least m rows: between m and about 2m candidates.
+        cut = None
+        for i, c in enumerate(ladder):
+            if stats[f"c{i}"] >= m:
+                cut = c
+        cand = hashed.filter(F.col("_h") < F.lit(cut)) if cut is not None else hashed
         pool = cand.orderBy(*order).limit(m)
     else:
         pool = hashed
@@ -277,7 +284,10 @@ def fit_forest(
     """
     names = list(features or TRIP_FEATURES)
     keys = list(key_cols or [])
-    train = df.filter(all_finite(names)).select(*[F.col(k) for k in keys], *feature_columns(names))
+    # Fenced so the finite-feature filter is not pushed into (and does not
+    # re-expand) the caller's feature expressions.
+    picked = fence(df.select(*[F.col(k) for k in keys], *feature_columns(names)))
+    train = picked.filter(all_finite(names))
     dealt, psi, n = training_pool(train, names, n_trees, sample_size, seed)
     max_depth = kernels.depth_limit(psi)
     grow = kernels.tree_grower(names, seed, max_depth)

@@ -32,9 +32,11 @@ from ridewatch.functions.records import (
     assign_trip_ids,
     coerce_trips,
     decode_trips,
+    fence,
     normalize_amount,
     parse_iso_time,
     typed_trips,
+    validate_trips,
 )
 from ridewatch.operators import forest as fo
 from ridewatch.operators import generate as gen
@@ -61,7 +63,16 @@ from ridewatch.sources.json_files import (
 )
 from ridewatch.sources.tables import balanced, read_table
 from ridewatch.sources.topic import ENVELOPE_COLUMNS, EARLIEST, LATEST, FileTopics, offsets_predicate, write_if_any
-from ridewatch.streaming.detect import ANOMALY_TOPIC, INPUT_TOPIC, NORMAL_TOPIC, Sinks, handle_batch, read_detection_lake
+from ridewatch.streaming.detect import (
+    ANOMALY_TOPIC,
+    INPUT_TOPIC,
+    NORMAL_TOPIC,
+    Sinks,
+    classify,
+    handle_batch,
+    lake_schema,
+    read_detection_lake,
+)
 
 DEFAULT_MODEL = 1
 CONTAMINATION_LEVELS = [0.01, 0.02, 0.05, 0.1]
@@ -174,8 +185,6 @@ def strict_trips(typed: DataFrame) -> DataFrame:
 def strict_validation(spark: SparkSession, base: str) -> DataFrame:
     """Strict mode over the input topic: fails on the first invalid trip."""
     typed = coerce_trips(decode_trips(messages(spark, base)))
-    from ridewatch.functions.records import validate_trips
-
     return strict_trips(validate_trips(typed))
 
 
@@ -255,8 +264,6 @@ def batch_total(spark: SparkSession, base: str, batch_id: int = 0) -> DataFrame:
 
 def _batch_counts(spark: SparkSession, base: str) -> DataFrame:
     """One pass over a batch: totals, rejected, anomalous and normal messages."""
-    from ridewatch.streaming.detect import classify
-
     classified = classify(spark, messages(spark, base), saved_model(spark, base))
     return classified.agg(
         F.count("*").alias("total"),
@@ -309,8 +316,6 @@ def lake_append(spark: SparkSession, base: str) -> DataFrame:
     """Scored trips appended to an empty lake folder partitioned by payment_type, read back."""
     path = run_dir(spark, "lake")
     lake.append(scored(spark, base), path)
-    from ridewatch.streaming.detect import lake_schema
-
     return lake.read(spark, path, lake_schema()).select(*SCORED_COLUMNS)
 
 
@@ -556,7 +561,7 @@ def embedding_outliers(spark: SparkSession, base: str) -> DataFrame:
     rows = emb.filter(F.col("_len") == dim).select(
         "vec_id", *[F.element_at("embedding", i + 1).cast("double").alias(f) for i, f in enumerate(feats)]
     )
-    rows = rows.filter(all_finite(feats))
+    rows = fence(rows).filter(all_finite(feats))
     return fit_and_flag(spark, rows, feats, ["vec_id"], ["vec_id"])
 
 
@@ -690,8 +695,6 @@ def duplicate_deliveries(spark: SparkSession, base: str) -> DataFrame:
 def score_exported_trips(spark: SparkSession, base: str) -> DataFrame:
     """Validate and score the trips held in export files, as a batch backfill."""
     trips, _ = parse_trip_files(balanced(spark, read_table(spark, base, "trip_exports")))
-    from ridewatch.functions.records import fence, validate_trips
-
     checked = fence(validate_trips(trips.withColumn("payload_ok", F.lit(True))))
     valid = add_trip_features(checked.filter(F.col("is_valid")))
     out = add_scores(spark, valid, saved_model(spark, base))

@@ -118,3 +118,107 @@ WITH s AS ({FOREST_SCORE.strip()})
 SELECT s.trip_id, s.anomaly_score, m.threshold, s.anomaly_score < m.threshold AS is_anomaly
 FROM s, (SELECT threshold FROM forest_models WHERE model_id = 1) m
 """
+
+# Scores and flags of the reviewed trips under every saved model.
+SCORE_HISTORY = f"""
+WITH RECURSIVE {_HISTORY_FEATURES.strip()},
+walk(model_id, trip_id, tree_id, node_id) AS (
+  SELECT r.model_id, ok.trip_id, r.tree_id, CAST(1 AS BIGINT)
+  FROM ok, (SELECT model_id, tree_id FROM forest_nodes WHERE node_id = 1) r
+  UNION ALL
+  SELECT w.model_id, w.trip_id, w.tree_id,
+         CASE WHEN (CASE n.feature
+                      WHEN 'fare_amount' THEN o.f_fare_amount WHEN 'trip_distance' THEN o.f_trip_distance
+                      WHEN 'duration_seconds' THEN o.f_duration_seconds
+                      WHEN 'passenger_count' THEN o.f_passenger_count WHEN 'tip_amount' THEN o.f_tip_amount
+                      WHEN 'fare_per_mile' THEN o.f_fare_per_mile WHEN 'fare_per_minute' THEN o.f_fare_per_minute
+                    END) <= n.split THEN 2 * w.node_id ELSE 2 * w.node_id + 1 END
+  FROM walk w
+  JOIN forest_nodes n ON n.model_id = w.model_id AND n.tree_id = w.tree_id AND n.node_id = w.node_id
+  JOIN ok o ON o.trip_id = w.trip_id
+  WHERE n.feature IS NOT NULL
+), leaves AS (
+  SELECT w.model_id, w.trip_id,
+         n.depth + CASE WHEN n.size <= 1 THEN 0 WHEN n.size = 2 THEN 1
+                        ELSE 2 * (ln(n.size - 1) + 0.5772156649) - 2.0 * (n.size - 1) / n.size END AS h
+  FROM walk w JOIN forest_nodes n ON n.model_id = w.model_id AND n.tree_id = w.tree_id AND n.node_id = w.node_id
+  WHERE n.feature IS NULL
+), scores AS (
+  SELECT l.model_id, l.trip_id,
+         -pow(2, -avg(h) / any_value(CASE WHEN m.sample_size <= 1 THEN 0 WHEN m.sample_size = 2 THEN 1
+              ELSE 2 * (ln(m.sample_size - 1) + 0.5772156649) - 2.0 * (m.sample_size - 1) / m.sample_size END))
+           AS anomaly_score,
+         any_value(m.threshold) AS threshold
+  FROM leaves l JOIN forest_models m USING (model_id)
+  GROUP BY l.model_id, l.trip_id
+), labels AS (SELECT DISTINCT ON (trip_id) trip_id, label FROM labelled_trips)
+SELECT s.model_id, s.trip_id, labels.label, s.anomaly_score, s.anomaly_score < s.threshold AS is_anomaly
+FROM scores s JOIN labels USING (trip_id)
+"""
+
+# Confusion counts of each model's flags against the reviewed labels.
+DETECTOR_EVALUATION = f"""
+WITH h AS ({SCORE_HISTORY.strip()}), c AS (
+  SELECT model_id,
+         count(*) FILTER (WHERE is_anomaly AND label <> 'normal') AS tp,
+         count(*) FILTER (WHERE is_anomaly AND label = 'normal') AS fp,
+         count(*) FILTER (WHERE NOT is_anomaly AND label <> 'normal') AS fn,
+         count(*) FILTER (WHERE NOT is_anomaly AND label = 'normal') AS tn
+  FROM h WHERE label IS NOT NULL GROUP BY model_id
+)
+SELECT model_id, tp, fp, fn, tn,
+       CASE WHEN tp + fp > 0 THEN tp / (tp + fp) END AS precision,
+       CASE WHEN tp + fn > 0 THEN tp / (tp + fn) END AS recall
+FROM c
+"""
+
+# Share of each reviewed label that each model flags.
+RECALL_BY_PATTERN = f"""
+WITH h AS ({SCORE_HISTORY.strip()})
+SELECT model_id, label, count(*) AS rows, count(*) FILTER (WHERE is_anomaly) AS flagged,
+       count(*) FILTER (WHERE is_anomaly) / count(*) AS share
+FROM h WHERE label IS NOT NULL GROUP BY model_id, label
+"""
+
+# Trips whose flag changes from model 1 to model 2.
+MODEL_VERSION_DIFF = f"""
+WITH h AS ({SCORE_HISTORY.strip()})
+SELECT o.trip_id, o.label, o.anomaly_score AS old_score, n.anomaly_score AS new_score,
+       o.is_anomaly AS old_flag, n.is_anomaly AS new_flag
+FROM h o JOIN h n ON o.trip_id = n.trip_id AND o.model_id = 1 AND n.model_id = 2
+WHERE o.is_anomaly <> n.is_anomaly
+"""
+
+# Model 1's contamination quantile of its scores over the reviewed trips:
+# s[floor(p)] + (p - floor(p)) (s[ceil(p)] - s[floor(p)]), p = q (n - 1), ranks from 0.
+_INTERPOLATE = """
+o AS (SELECT anomaly_score, row_number() OVER (ORDER BY anomaly_score) - 1 AS r, count(*) OVER () AS n FROM s),
+interp AS (
+  SELECT l.contamination, any_value(o.n) AS rows, any_value(l.contamination * (o.n - 1)) AS p,
+         max(CASE WHEN o.r = floor(l.contamination * (o.n - 1)) THEN o.anomaly_score END) AS lo,
+         max(CASE WHEN o.r = ceil(l.contamination * (o.n - 1)) THEN o.anomaly_score END) AS hi
+  FROM levels l, o GROUP BY l.contamination
+),
+t AS (SELECT contamination, rows, lo + (p - floor(p)) * (hi - lo) AS threshold FROM interp)"""
+
+FOREST_THRESHOLD = f"""
+WITH s AS ({FOREST_SCORE.strip()}),
+levels AS (SELECT contamination FROM forest_models WHERE model_id = 1),
+{_INTERPOLATE.strip()}
+SELECT CAST(1 AS INTEGER) AS model_id, t.contamination, t.rows, t.threshold,
+       (SELECT count(*) FROM s WHERE s.anomaly_score < t.threshold) AS flagged
+FROM t
+"""
+
+# Thresholds and flag counts of model 1 at contamination 0.01, 0.02, 0.05 and 0.1.
+CONTAMINATION_SWEEP = f"""
+WITH h AS ({SCORE_HISTORY.strip()}), s AS (SELECT * FROM h WHERE model_id = 1),
+levels AS (SELECT unnest([0.01, 0.02, 0.05, 0.1]::DOUBLE[]) AS contamination),
+{_INTERPOLATE.strip()}
+SELECT t.contamination, t.threshold,
+       count(*) FILTER (WHERE s.anomaly_score < t.threshold) AS flagged,
+       count(*) FILTER (WHERE s.anomaly_score < t.threshold AND s.label IS NOT NULL AND s.label <> 'normal')
+         AS flagged_outliers,
+       count(*) FILTER (WHERE s.anomaly_score < t.threshold AND s.label = 'normal') AS flagged_normals
+FROM t, s GROUP BY t.contamination, t.threshold
+"""

@@ -42,5 +42,10 @@ def materialize(spark: SparkSession, df):
         if configured:
             sc.setCheckpointDir(configured)
     if sc.getCheckpointDir():
-        return df.checkpoint(eager=True)
+        # The checkpoint is written by a job of its own; caching first keeps
+        # that job from computing the rows a second time.
+        cached = df.persist()
+        out = cached.checkpoint(eager=True)
+        cached.unpersist()
+        return out
     return df.persist()

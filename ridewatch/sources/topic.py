@@ -86,15 +86,16 @@ class FileTopics:
         starting: str | dict = EARLIEST,
         max_files_per_trigger: int | None = None,
     ) -> DataFrame:
-        """Streaming read: each micro-batch takes files not seen before.
+        """Streaming read: each micro-batch takes files not seen before, oldest first.
 
-        With ``latest``, only files landed after the query first starts are read.
+        A file folder has no end position to start from, so ``latest`` is only
+        offered by the Kafka transport; per-partition offsets filter rows.
         """
+        if starting == LATEST:
+            raise ValueError("file topics stream from the earliest file; use offsets or Kafka for latest")
         reader = spark.readStream.schema(ENVELOPE_SCHEMA)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
-        if starting == LATEST:
-            reader = reader.option("latestFirst", "false").option("maxFileAge", "0s")
         df = reader.parquet(self.path(topic)).filter(F.col("topic") == F.lit(topic))
         if isinstance(starting, dict):
             df = df.filter(offsets_predicate(starting))

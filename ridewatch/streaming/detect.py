@@ -39,17 +39,6 @@ ANOMALY_TOPIC = "rides.anomalies"
 NORMAL_TOPIC = "rides.normal"
 INPUT_TOPIC = "rides.inbound"
 
-METRICS_SCHEMA = T.StructType(
-    [
-        T.StructField("total", T.LongType()),
-        T.StructField("rejected", T.LongType()),
-        T.StructField("anomalies", T.LongType()),
-        T.StructField("normals", T.LongType()),
-        T.StructField("rate_pct", T.DoubleType()),
-    ]
-)
-
-
 @dataclass
 class Sinks:
     """Where a detection run writes: lake, quarantine and metrics folders, and topics."""
@@ -100,7 +89,6 @@ def handle_batch(
         if m["total"] == 0:
             return None
         m["batch_id"] = int(batch_id)
-        m["rate_pct"] = None
         metrics = spark.createDataFrame(
             [(int(batch_id), m["total"], m["rejected"], m["anomalies"], m["normals"])],
             "batch_id long, total long, rejected long, anomalies long, normals long",

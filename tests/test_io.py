@@ -123,3 +123,18 @@ def test_json_array_file_written_in_order(spark, scratch):
     assert [r.trip_id for r in back.orderBy("position").collect()] == [f"T{i}" for i in range(12)]
     text = "".join(r.value for r in spark.read.text(path, wholetext=True).collect())
     assert text.startswith("[\n  {") and text.rstrip("\n").endswith("}\n]")
+
+
+def test_kafka_adapter_options_and_envelope(spark):
+    from ridewatch.sources.topic import KafkaTopics
+
+    kafka = KafkaTopics("broker:9092", options={"kafka.security.protocol": "SSL"})
+    assert kafka._starting("rides.inbound", "earliest") == "earliest"
+    assert json.loads(kafka._starting("rides.inbound", {"0": 1000, 3: 50000})) == {"rides.inbound": {"0": 1000, "3": 50000}}
+    # Rows shaped as the connector delivers them, made up for this test.
+    raw = spark.createDataFrame(
+        [(bytearray(b"TXN-1"), bytearray(b'{"a": 1}'), "rides.inbound", 2, 17, dt.datetime(2025, 3, 1, 10, 0))],
+        "key binary, value binary, topic string, partition int, offset long, timestamp timestamp",
+    )
+    (env,) = kafka._envelopes(raw).collect()
+    assert (env.kafka_partition, env.kafka_offset, env.msg_key, env.msg_value) == (2, 17, "TXN-1", '{"a": 1}')

@@ -182,3 +182,18 @@ def test_coerce_keeps_every_row(spark):
 def test_same_trip_twice_gives_two_rows(spark):
     rows = _typed(spark, [trip(), trip()])
     assert len(rows) == 2 and all(r.is_valid for r in rows)
+
+
+def test_single_trip_as_one_row_table(spark):
+    from ridewatch.functions.features import TRIP_FEATURES
+    from ridewatch.operators import generate as gen
+    from ridewatch.operators.forest import fit_forest
+    from ridewatch.operators.scoring import add_scores, result_records
+
+    training = add_trip_features(gen.generate_trips(spark, 400, seed=5))
+    model = fit_forest(spark, training, TRIP_FEATURES, key_cols=["row_id"], n_trees=20)
+    one = add_trip_features(typed_trips(envelopes(spark, [trip()])).filter("is_valid"))
+    (r,) = result_records(add_scores(spark, one, model)).collect()
+    assert r.trip_id == "TXN-0000BASE" and len(r.features) == 7
+    assert r.features[:5] == [15.0, 3.5, 1200.0, 2.0, 3.0]
+    assert -1 <= r.anomaly_score < 0 and r.processed_at is not None

@@ -50,6 +50,41 @@ def test_model_integrity_matches_reference(spark, base, duck):
     assert all(r[-1] for r in mine)
 
 
+def same_rows(mine, theirs, tol=1e-12):
+    """Equal as multisets of rows, doubles within ``tol``."""
+    if len(mine) != len(theirs):
+        return False
+
+    def norm(row):
+        return tuple(round(v, 9) if isinstance(v, float) else v for v in row)
+
+    for a, b in zip(sorted(mine, key=norm), sorted(theirs, key=norm)):
+        for x, y in zip(a, b):
+            if isinstance(x, float) or isinstance(y, float):
+                if x is None or y is None or abs(float(x) - float(y)) > tol:
+                    return False
+            elif x != y:
+                return False
+    return True
+
+
+@pytest.mark.parametrize(
+    "job, sql",
+    [
+        ("forest_threshold", ref.FOREST_THRESHOLD),
+        ("contamination_sweep", ref.CONTAMINATION_SWEEP),
+        ("score_history", ref.SCORE_HISTORY),
+        ("detector_evaluation", ref.DETECTOR_EVALUATION),
+        ("recall_by_pattern", ref.RECALL_BY_PATTERN),
+        ("model_version_diff", ref.MODEL_VERSION_DIFF),
+    ],
+)
+def test_model_reports_match_reference(spark, base, duck, job, sql):
+    mine = [tuple(r) for r in getattr(q, job)(spark, base).collect()]
+    theirs = [tuple(r) for r in duck.execute(sql).fetchall()]
+    assert same_rows(mine, theirs)
+
+
 def test_topic_reads_match_reference(spark, base, duck):
     assert q.topic_source(spark, base).count() == duck.execute(f"SELECT count(*) FROM ({ref.TOPIC_SOURCE})").fetchone()[0]
     mine = sorted((r.kafka_partition, r.kafka_offset) for r in q.read_from_offsets(spark, base).collect())
