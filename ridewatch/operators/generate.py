@@ -31,7 +31,7 @@ PATTERN_RANGES = {
     "long_duration": {"distance": (1.00, 3.00), "fare": (10.00, 25.00), "minutes": (180, 360)},
 }
 
-# Ordinary-trip profiles: distance, per-mile rate, minutes, tip share (percent).
+# Ordinary-trip profiles: distance, per-mile rate, minutes, tip share (percent of fare).
 PROFILES = {
     TRAINING: {"distance": (0.50, 20.00), "rate": (2.00, 4.00), "minutes": (5, 60), "tip_pct": (0, 25)},
     FEED: {"distance": (0.30, 25.00), "rate": (2.00, 4.50), "minutes": (5, 90), "tip_pct": (0, 30)},
@@ -71,6 +71,16 @@ def uniform_fixed(seed: int, key: Column, name: str, lo: float, hi: float, place
     return units.cast("double") / F.lit(float(scale))
 
 
+def uniform_between(seed: int, key: Column, name: str, lo: float, hi: float) -> Column:
+    """A continuous uniform value in [lo, hi)."""
+    return F.lit(float(lo)) + uniform(seed, key, name) * F.lit(float(hi) - float(lo))
+
+
+def tip_cents(seed: int, key: Column, name: str, fare_cents: Column, max_percent: float) -> Column:
+    """Whole cents of a tip that is a uniform share (0 to ``max_percent`` %) of the fare."""
+    return F.floor(fare_cents * uniform_between(seed, key, name, 0.0, max_percent / 100.0))
+
+
 def scramble(row: Column, seed: int) -> tuple[Column, Column]:
     """A bijection of non-negative row numbers to 64-bit values, as (high, low) 32-bit halves.
 
@@ -125,11 +135,10 @@ def generate_trips(
     df = rows.withColumnRenamed("id", "row_id")
     key = F.col("row_id")
     dist_c = uniform_int(seed, key, "distance", round(p["distance"][0] * 100), round(p["distance"][1] * 100))
-    rate_c = uniform_int(seed, key, "rate", round(p["rate"][0] * 100), round(p["rate"][1] * 100))
+    rate = uniform_between(seed, key, "rate", *p["rate"])
     minutes = uniform_int(seed, key, "minutes", *p["minutes"])
-    tip_pct = uniform_int(seed, key, "tip_pct", *p["tip_pct"])
-    fare_c = F.lit(round(BASE_FARE * 100)) + F.floor(dist_c * rate_c / F.lit(100))
-    tip_c = F.floor(fare_c * tip_pct / F.lit(100))
+    fare_c = F.lit(round(BASE_FARE * 100)) + F.floor(dist_c * rate)
+    tip_c = tip_cents(seed, key, "tip_share", fare_c, p["tip_pct"][1])
     if profile == TRAINING:
         minute_of_year = uniform_int(seed, key, "pickup", 0, TRAINING_DAYS * 24 * 60 - 1)
         pickup = F.timestamp_add("MINUTE", minute_of_year, F.lit(TRAINING_START).cast("timestamp_ntz"))
@@ -203,8 +212,7 @@ def inject_patterns(
         return expr
 
     fare_c = F.round(by_pattern("fare", 2) * 100).cast("long")
-    tip_pct = uniform_int(seed, k, "pattern_tip_pct", *PATTERN_TIP_PCT)
-    tip_c = F.floor(fare_c * tip_pct / F.lit(100))
+    tip_c = tip_cents(seed, k, "pattern_tip_share", fare_c, PATTERN_TIP_PCT[1])
     out = (
         df.withColumn("_chosen", F.coalesce(chosen, F.lit(False)))
         .withColumn("_fare_c", fare_c)
@@ -235,7 +243,7 @@ def inject_fare_spikes(
     k = key if key is not None else F.col("trip_id")
     spiked = uniform(seed, k, "spike") < F.lit(float(probability))
     fare_c = F.round(uniform_fixed(seed, k, "spike_fare", *SPIKE_FARE) * 100).cast("long")
-    tip_c = F.floor(fare_c * uniform_int(seed, k, "spike_tip_pct", *SPIKE_TIP_PCT) / F.lit(100))
+    tip_c = tip_cents(seed, k, "spike_tip_share", fare_c, SPIKE_TIP_PCT[1])
     out = df.withColumn("spiked", spiked).withColumn("_fare_c", fare_c).withColumn("_tip_c", tip_c)
     updates = {
         "trip_distance": uniform_fixed(seed, k, "spike_distance", *SPIKE_DISTANCE),
