@@ -212,3 +212,24 @@ def test_unknown_model_id_is_an_error(spark):
     assert fo.load_model(models, nodes, 1).n_trees == 2
     with pytest.raises(fo.ModelError):
         fo.load_model(models, nodes, 9)
+
+
+def test_spark_ml_estimator_pipeline_and_persistence(spark, scratch):
+    from pyspark.ml import Pipeline
+
+    from ridewatch.operators.ml import IsolationForest, IsolationForestModel
+
+    df, x = gaussian_training(spark)
+    estimator = IsolationForest(numTrees=30, keyCols=["row_id"], seed=11)
+    fitted = Pipeline(stages=[estimator]).fit(df)
+    model = fitted.stages[0]
+    out = fitted.transform(df)
+    assert {"anomaly_score", "is_anomaly"} <= set(out.columns)
+    flagged = out.filter("is_anomaly").count()
+    assert flagged == (out.filter(out.anomaly_score < model.threshold).count())
+    assert abs(flagged - 0.05 * 210) <= 2
+    model.write().overwrite().save(f"{scratch}/ml-model")
+    loaded = IsolationForestModel.load(f"{scratch}/ml-model")
+    a = sorted((r.row_id, r.anomaly_score) for r in model.transform(df).collect())
+    b = sorted((r.row_id, r.anomaly_score) for r in loaded.transform(df).collect())
+    assert all(abs(p[1] - q[1]) < 1e-12 for p, q in zip(a, b))
