@@ -100,8 +100,9 @@ def tree_grower(feature_names, seed: int, max_depth: int):
 def pack_forest(tree_ids, node_ids, depths, sizes, feature_idx, splits, n_trees: int):
     """Compact arrays of a forest for :func:`forest_scores`.
 
-    Nodes of all trees are numbered 0..K-1 (tree-major). Each node stores its
-    feature index, split, left and right child and the leaf value
+    Nodes of all trees are numbered 0..K-1 in (tree, node id) order, so the
+    children 2n and 2n + 1 of a node are neighbours: right = left + 1. Each node
+    stores its feature index, split, left child and the leaf value
     depth + c(size). A leaf points to itself with a split of +inf, so a fixed
     number of steps (the deepest leaf) takes every row to its leaf without
     masking. Returns (feature, split, left, right, leaf_value, roots, steps).
@@ -126,6 +127,8 @@ def pack_forest(tree_ids, node_ids, depths, sizes, feature_idx, splits, n_trees:
     feature = np.where(leaf, 0, feat).astype(np.int64)
     split = np.where(leaf, np.inf, split)
     leaf_value = depths.astype(np.float64) + average_path_length(sizes)
+    if not np.array_equal(right[feat >= 0], left[feat >= 0] + 1):
+        raise ValueError("children of a node must be numbered 2n and 2n + 1")
     roots = np.array([position[(t, 1)] for t in range(n_trees)], dtype=np.int64)
     steps = int(depths[leaf].max()) if leaf.any() else 0
     return feature, split, left, right, leaf_value, roots, steps
@@ -143,12 +146,15 @@ def forest_scores(x: np.ndarray, packed, sample_size: int) -> np.ndarray:
     n_trees = roots.size
     if n == 0:
         return np.empty(0, dtype=np.float64)
-    x_flat = np.ascontiguousarray(x, dtype=np.float64).ravel()
+    # A missing value is not <= any split, so it goes right: +inf does the same
+    # and still stays put at a leaf (whose split is +inf).
+    x = np.asarray(x, dtype=np.float64)
+    x_flat = np.ascontiguousarray(np.where(np.isnan(x), np.inf, x)).ravel()
     row_base = np.repeat(np.arange(n, dtype=np.int64) * width, n_trees)
     node = np.tile(roots, n)
     for _ in range(steps):
         value = x_flat[row_base + feature[node]]
-        node = np.where(value <= split[node], left[node], right[node])
+        node = left[node] + (value > split[node])
     path = leaf_value[node].reshape(n, n_trees)
     total = path[:, 0].copy()
     for t in range(1, n_trees):

@@ -233,3 +233,10 @@ def test_spark_ml_estimator_pipeline_and_persistence(spark, scratch):
     a = sorted((r.row_id, r.anomaly_score) for r in model.transform(df).collect())
     b = sorted((r.row_id, r.anomaly_score) for r in loaded.transform(df).collect())
     assert all(abs(p[1] - q[1]) < 1e-12 for p, q in zip(a, b))
+
+
+def test_missing_values_go_right():
+    model = hand_model().check()
+    x = np.array([[np.nan, 0.5], [9.0, 0.5]])
+    got = kernels.forest_scores(x, model.packed(), 4)
+    assert got[0] == got[1]
