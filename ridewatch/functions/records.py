@@ -121,11 +121,28 @@ def decode_trips(df: DataFrame, value_col: str = "msg_value") -> DataFrame:
     complete = F.when(corrupt.isNotNull(), F.from_json(raw, _LOOSE_SCHEMA)[_CORRUPT].isNull())
     payload_ok = F.col("_wire.doc").isNotNull() & (corrupt.isNull() | complete)
     out = out.withColumn("payload_ok", F.coalesce(payload_ok, F.lit(False)))
+    # The JSON reader also accepts the quoted texts "NaN" and "Infinity" for a
+    # number; only the bare tokens are numbers. Non-finite values are rare, so
+    # the raw text is inspected for them alone.
+    quoted = {}
+    for f in WIRE_SCHEMA.fields:
+        if isinstance(f.dataType, T.DoubleType):
+            v = F.col(f"_wire.doc.{f.name}")
+            quoted[f.name] = F.coalesce(
+                F.when(~is_finite(v), raw.rlike(rf'"{f.name}"\s*:\s*"')), F.lit(False)
+            )
+    fields = []
+    for f in WIRE_FIELDS:
+        v = F.when(F.col("payload_ok"), F.col(f"_wire.doc.{f}"))
+        fields.append((F.when(~quoted[f], v) if f in quoted else v).alias(f))
+    any_quoted = F.lit(False)
+    for q in quoted.values():
+        any_quoted = any_quoted | q
     out = out.select(
         *[c for c in df.columns if c not in WIRE_FIELDS],
-        *[F.when(F.col("payload_ok"), F.col(f"_wire.doc.{f}")).alias(f) for f in WIRE_FIELDS],
+        *fields,
         "payload_ok",
-        (F.col("payload_ok") & F.col(f"_wire.doc.{_CORRUPT}").isNull()).alias("decode_ok"),
+        (F.col("payload_ok") & F.col(f"_wire.doc.{_CORRUPT}").isNull() & ~any_quoted).alias("decode_ok"),
     )
     return out
 

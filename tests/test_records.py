@@ -197,3 +197,16 @@ def test_single_trip_as_one_row_table(spark):
     assert r.trip_id == "TXN-0000BASE" and len(r.features) == 7
     assert r.features[:5] == [15.0, 3.5, 1200.0, 2.0, 3.0]
     assert -1 <= r.anomaly_score < 0 and r.processed_at is not None
+
+
+def test_quoted_non_finite_numbers_are_not_numbers(spark):
+    # Payloads made up for this test: quoted special values and bare tokens.
+    payloads = [
+        '{"fare_amount": "NaN", "tip_amount": 1.0}',
+        '{"fare_amount": NaN, "tip_amount": "Infinity"}',
+        '{"fare_amount": -Infinity, "tip_amount": 2.0}',
+    ]
+    rows = decode_trips(envelopes(spark, payloads)).orderBy("kafka_offset").collect()
+    assert rows[0].fare_amount is None and not rows[0].decode_ok and rows[0].tip_amount == 1.0
+    assert math.isnan(rows[1].fare_amount) and rows[1].tip_amount is None and not rows[1].decode_ok
+    assert rows[2].fare_amount == float("-inf") and rows[2].decode_ok
