@@ -12,7 +12,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -692,6 +692,55 @@ def duplicate_deliveries(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+LATENESS_BANDS = [(0, "under 1 h"), (3600, "1-6 h"), (6 * 3600, "6-24 h"), (24 * 3600, "24-48 h"), (48 * 3600, "over 48 h")]
+
+
+def _epoch_micros_ntz(c):
+    """Microseconds since 1970-01-01 of a naive UTC timestamp, independent of the session zone."""
+    return F.timestamp_diff("MICROSECOND", F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz"), c)
+
+
+def late_arrivals(spark: SparkSession, base: str) -> DataFrame:
+    """How long after dropoff messages reach the topic, per arrival day (UTC) and lateness band.
+
+    Uses every message with a parseable dropoff time; messages stamped before
+    their dropoff form their own band. One grouped aggregation.
+    """
+    decoded = decode_trips(messages(spark, base))
+    dropoff = parse_iso_time(F.col("dropoff_datetime"))
+    arrived_us = F.unix_micros(F.col("broker_ts"))
+    late_s = (arrived_us - _epoch_micros_ntz(dropoff)) / F.lit(1e6)
+    band = F.when(late_s < 0, F.lit("before dropoff"))
+    for lower, name in reversed(LATENESS_BANDS):
+        band = band.when(late_s >= lower, F.lit(name))
+    arrival_day = F.timestamp_add("MICROSECOND", arrived_us, F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz")).cast("date")
+    rows = decoded.select(arrival_day.alias("arrival_day"), band.alias("band"), late_s.alias("late_s")).filter(
+        F.col("late_s").isNotNull()
+    )
+    return rows.groupBy("arrival_day", "band").agg(
+        F.count("*").alias("messages"), F.max("late_s").alias("max_seconds_late")
+    )
+
+
+def vendor_rate_drift(spark: SparkSession, base: str, trailing_days: int = 7) -> DataFrame:
+    """Daily anomaly rate per vendor against its own trailing average, to spot sudden changes.
+
+    Scored trips are first reduced to one row per vendor and pickup day
+    (partially aggregated, so a hot vendor costs no more than the others);
+    the trailing window then runs over those few rows.
+    """
+    daily = (
+        scored(spark, base)
+        .withColumn("day", F.col("pickup_datetime").cast("date"))
+        .groupBy("vendor_id", "day")
+        .agg(F.count("*").alias("trips"), F.count_if("is_anomaly").alias("anomalies"))
+        .withColumn("rate", F.col("anomalies") / F.col("trips"))
+    )
+    w = Window.partitionBy("vendor_id").orderBy("day").rowsBetween(-int(trailing_days), -1)
+    trailing = F.sum("anomalies").over(w) / F.sum("trips").over(w)
+    return daily.withColumn("trailing_rate", trailing).withColumn("drift", F.col("rate") - F.col("trailing_rate"))
+
+
 def score_exported_trips(spark: SparkSession, base: str) -> DataFrame:
     """Validate and score the trips held in export files, as a batch backfill."""
     trips, _ = parse_trip_files(balanced(spark, read_table(spark, base, "trip_exports")))

@@ -201,3 +201,49 @@ def test_odd_tables_run(spark, data_dir):
     assert q.score_trips(spark, odd).count() > 0
     assert q.forest_score(spark, odd).count() > 0
     assert q.import_trips_json(spark, odd).count() >= 0
+
+
+def test_late_arrivals_bands(spark, scratch):
+    import datetime as dt
+    import json
+
+    from helpers import trip
+
+    # Messages made up for this test, with known arrival delays after dropoff.
+    drop = dt.datetime(2025, 3, 2, 10, 0, 0)
+    delays = [-30, 10, 3599, 3600, 7 * 3600, 30 * 3600, 60 * 3600]
+    rows = []
+    for i, d in enumerate(delays):
+        payload = json.dumps(trip(dropoff_datetime=drop.isoformat(), pickup_datetime=(drop - dt.timedelta(minutes=20)).isoformat()))
+        rows.append(("rides.inbound", 0, i, drop + dt.timedelta(seconds=d), "k", payload))
+    rows.append(("rides.inbound", 0, 99, drop, "k", "not json"))
+    schema = "topic string, kafka_partition int, kafka_offset long, broker_ts timestamp, msg_key string, msg_value string"
+    spark.createDataFrame(rows, schema).write.parquet(f"{scratch}/trip_messages.parquet")
+    got = {(r.band, r.messages) for r in q.late_arrivals(spark, scratch).collect()}
+    assert got == {
+        ("before dropoff", 1),
+        ("under 1 h", 2),
+        ("1-6 h", 1),
+        ("6-24 h", 1),
+        ("24-48 h", 1),
+        ("over 48 h", 1),
+    }
+
+
+def test_vendor_rate_drift_matches_brute_force(spark, base):
+    scored_rows = q.score_trips(spark, base).select("vendor_id", "pickup_datetime", "is_anomaly").toPandas()
+    scored_rows["day"] = scored_rows["pickup_datetime"].dt.date
+    daily = scored_rows.groupby(["vendor_id", "day"]).agg(trips=("is_anomaly", "size"), anomalies=("is_anomaly", "sum"))
+    expected = {}
+    for vendor, part in daily.reset_index().groupby("vendor_id"):
+        part = part.sort_values("day").reset_index(drop=True)
+        for i, r in part.iterrows():
+            prev = part.iloc[max(0, i - 7) : i]
+            trailing = prev["anomalies"].sum() / prev["trips"].sum() if len(prev) else None
+            expected[(vendor, r["day"])] = (int(r["trips"]), int(r["anomalies"]), trailing)
+    got = {(r.vendor_id, r.day): (r.trips, r.anomalies, r.trailing_rate) for r in q.vendor_rate_drift(spark, base).collect()}
+    assert got.keys() == expected.keys()
+    for k, (t, a, tr) in expected.items():
+        gt, ga, gtr = got[k]
+        assert (gt, ga) == (t, a)
+        assert (gtr is None and tr is None) or abs(gtr - tr) < 1e-12
