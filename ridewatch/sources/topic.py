@@ -137,8 +137,7 @@ class KafkaTopics:
     """Topics on a Kafka cluster through Spark's Kafka connector.
 
     ``options`` pass through to the connector (security, client settings).
-    Producer settings follow the publishing contract: all-replica acks and
-    three retries.
+    Writes wait for all in-sync replicas and retry a failed send up to three times.
     """
 
     bootstrap_servers: str
