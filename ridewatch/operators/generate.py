@@ -107,6 +107,11 @@ def shuffle_key(row: Column, seed: int) -> Column:
     return (hi - F.lit(2**31)) * F.lit(2**32) + lo
 
 
+def naive_utc(value: dt.datetime) -> Column:
+    """A TIMESTAMP_NTZ literal of a naive UTC datetime, independent of the session zone."""
+    return F.lit(value.isoformat(sep=" ")).cast("timestamp_ntz")
+
+
 def generate_trips(
     spark: SparkSession,
     n: int,
@@ -141,10 +146,10 @@ def generate_trips(
     tip_c = tip_cents(seed, key, "tip_share", fare_c, p["tip_pct"][1])
     if profile == TRAINING:
         minute_of_year = uniform_int(seed, key, "pickup", 0, TRAINING_DAYS * 24 * 60 - 1)
-        pickup = F.timestamp_add("MINUTE", minute_of_year, F.lit(TRAINING_START).cast("timestamp_ntz"))
+        pickup = F.timestamp_add("MINUTE", minute_of_year, naive_utc(TRAINING_START))
     else:
         back = uniform_int(seed, key, "pickup", 0, FEED_LOOKBACK_MINUTES * 60)
-        pickup = F.timestamp_add("SECOND", -back, F.lit(now).cast("timestamp_ntz"))
+        pickup = F.timestamp_add("SECOND", -back, naive_utc(now))
     df = (
         df.withColumn("trip_id", F.concat(F.lit("TXN-"), hex_id(key, seed)))
         .withColumn("_dist_c", dist_c)

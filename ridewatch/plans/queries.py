@@ -692,12 +692,13 @@ def duplicate_deliveries(spark: SparkSession, base: str) -> DataFrame:
     )
 
 
+EPOCH = dt.datetime(1970, 1, 1)
 LATENESS_BANDS = [(0, "under 1 h"), (3600, "1-6 h"), (6 * 3600, "6-24 h"), (24 * 3600, "24-48 h"), (48 * 3600, "over 48 h")]
 
 
 def _epoch_micros_ntz(c):
     """Microseconds since 1970-01-01 of a naive UTC timestamp, independent of the session zone."""
-    return F.timestamp_diff("MICROSECOND", F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz"), c)
+    return F.timestamp_diff("MICROSECOND", gen.naive_utc(EPOCH), c)
 
 
 def late_arrivals(spark: SparkSession, base: str) -> DataFrame:
@@ -713,7 +714,7 @@ def late_arrivals(spark: SparkSession, base: str) -> DataFrame:
     band = F.when(late_s < 0, F.lit("before dropoff"))
     for lower, name in reversed(LATENESS_BANDS):
         band = band.when(late_s >= lower, F.lit(name))
-    arrival_day = F.timestamp_add("MICROSECOND", arrived_us, F.lit(dt.datetime(1970, 1, 1)).cast("timestamp_ntz")).cast("date")
+    arrival_day = F.timestamp_add("MICROSECOND", arrived_us, gen.naive_utc(EPOCH)).cast("date")
     rows = decoded.select(arrival_day.alias("arrival_day"), band.alias("band"), late_s.alias("late_s")).filter(
         F.col("late_s").isNotNull()
     )

@@ -210,3 +210,25 @@ def test_quoted_non_finite_numbers_are_not_numbers(spark):
     assert rows[0].fare_amount is None and not rows[0].decode_ok and rows[0].tip_amount == 1.0
     assert math.isnan(rows[1].fare_amount) and rows[1].tip_amount is None and not rows[1].decode_ok
     assert rows[2].fare_amount == float("-inf") and rows[2].decode_ok
+
+
+def test_results_do_not_depend_on_session_time_zone(spark):
+    from ridewatch.operators import generate as gen
+
+    texts = ["2025-03-09T01:30:00", "2025-03-09T02:30:00-05:00", "2025-11-02 01:30:00.5Z"]
+    df = spark.createDataFrame([(t,) for t in texts], "s string")
+
+    def run():
+        times = [r.t for r in df.select(parse_iso_time(F.col("s")).alias("t")).collect()]
+        trips = sorted((r.row_id, r.pickup_datetime, r.dropoff_datetime) for r in gen.generate_trips(spark, 50, seed=4).collect())
+        return times, trips
+
+    before = run()
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/New_York")
+        after = run()
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert before == after
+    assert before[0][1] == dt.datetime(2025, 3, 9, 7, 30)
