@@ -89,6 +89,10 @@ _LOOSE_SCHEMA = T.StructType(
     [T.StructField(f, T.StringType()) for f in WIRE_FIELDS] + [T.StructField(_CORRUPT, T.StringType())]
 )
 
+# Text the JSON reader produces for a non-string token in a string field:
+# a number, true, false, or an object or array.
+_LITERAL_TEXT = r"(?s)^(-?\d+(\.\d+)?([eE][-+]?\d+)?|true|false|\{.*|\[.*)$"
+
 # ISO-8601 date, T or one space, time, optional 1-6 fraction digits, optional Z or +HH:MM offset.
 ISO_TIME_PATTERN = (
     r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)(Z|[+-]\d{2}:\d{2})?$"
@@ -122,27 +126,28 @@ def decode_trips(df: DataFrame, value_col: str = "msg_value") -> DataFrame:
     payload_ok = F.col("_wire.doc").isNotNull() & (corrupt.isNull() | complete)
     out = out.withColumn("payload_ok", F.coalesce(payload_ok, F.lit(False)))
     # The JSON reader also accepts the quoted texts "NaN" and "Infinity" for a
-    # number; only the bare tokens are numbers. Non-finite values are rare, so
-    # the raw text is inspected for them alone.
-    quoted = {}
+    # number, and turns a number, boolean, object or array into text for a
+    # string field. Neither is the wire type. Such values are rare, so the raw
+    # text is inspected only for values that look like one of them.
+    mismatched = {}
     for f in WIRE_SCHEMA.fields:
+        v = F.col(f"_wire.doc.{f.name}")
         if isinstance(f.dataType, T.DoubleType):
-            v = F.col(f"_wire.doc.{f.name}")
-            quoted[f.name] = F.coalesce(
-                F.when(~is_finite(v), raw.rlike(rf'"{f.name}"\s*:\s*"')), F.lit(False)
-            )
-    fields = []
-    for f in WIRE_FIELDS:
-        v = F.when(F.col("payload_ok"), F.col(f"_wire.doc.{f}"))
-        fields.append((F.when(~quoted[f], v) if f in quoted else v).alias(f))
-    any_quoted = F.lit(False)
-    for q in quoted.values():
-        any_quoted = any_quoted | q
+            suspect, token = ~is_finite(v), rf'"{f.name}"\s*:\s*"'
+        else:
+            suspect, token = v.rlike(_LITERAL_TEXT), rf'"{f.name}"\s*:\s*[^"\s]'
+        mismatched[f.name] = F.coalesce(F.when(suspect, raw.rlike(token)), F.lit(False))
+    fields = [
+        F.when(F.col("payload_ok") & ~mismatched[f], F.col(f"_wire.doc.{f}")).alias(f) for f in WIRE_FIELDS
+    ]
+    any_mismatch = F.lit(False)
+    for m in mismatched.values():
+        any_mismatch = any_mismatch | m
     out = out.select(
         *[c for c in df.columns if c not in WIRE_FIELDS],
         *fields,
         "payload_ok",
-        (F.col("payload_ok") & F.col(f"_wire.doc.{_CORRUPT}").isNull() & ~any_quoted).alias("decode_ok"),
+        (F.col("payload_ok") & F.col(f"_wire.doc.{_CORRUPT}").isNull() & ~any_mismatch).alias("decode_ok"),
     )
     return out
 

@@ -232,3 +232,16 @@ def test_results_do_not_depend_on_session_time_zone(spark):
         spark.conf.set("spark.sql.session.timeZone", old)
     assert before == after
     assert before[0][1] == dt.datetime(2025, 3, 9, 7, 30)
+
+
+def test_non_string_tokens_in_string_fields(spark):
+    # Payloads made up for this test.
+    payloads = [
+        '{"trip_id": 123, "vendor_id": true, "payment_type": "42", "pickup_datetime": {"a": 1}}',
+        '{"trip_id": "123", "vendor_id": "true", "payment_type": "[x]"}',
+    ]
+    rows = decode_trips(envelopes(spark, payloads)).orderBy("kafka_offset").collect()
+    assert rows[0].trip_id is None and rows[0].vendor_id is None and rows[0].pickup_datetime is None
+    assert rows[0].payment_type == "42" and rows[0].payload_ok and not rows[0].decode_ok
+    assert (rows[1].trip_id, rows[1].vendor_id, rows[1].payment_type) == ("123", "true", "[x]")
+    assert rows[1].decode_ok
