@@ -67,3 +67,21 @@ def test_training_mix_counts_and_keys(spark):
     assert all(len(r.features) == 7 for r in rows)
     again = gen.training_mix(spark, 500, 40, seed=42)
     assert sorted(again.collect()) == sorted(rows)
+
+
+def test_fare_spikes_on_a_stream_equal_the_table(spark, scratch):
+    trips = gen.generate_trips(spark, 400, seed=2).drop("row_id")
+    trips.write.parquet(f"{scratch}/trips")
+    stream = spark.readStream.schema(trips.schema).parquet(f"{scratch}/trips")
+    q = (
+        gen.inject_fare_spikes(stream, 9)
+        .writeStream.format("memory")
+        .queryName("spiked_trips")
+        .trigger(availableNow=True)
+        .option("checkpointLocation", f"{scratch}/checkpoint")
+        .start()
+    )
+    q.awaitTermination()
+    streamed = sorted(spark.sql("SELECT * FROM spiked_trips").collect())
+    batch = sorted(gen.inject_fare_spikes(spark.read.parquet(f"{scratch}/trips"), 9).collect())
+    assert streamed == batch and any(r.spiked for r in batch)

@@ -117,3 +117,33 @@ def test_stream_equals_batch_and_restart_adds_nothing(spark, scratch):
     )
     q2.awaitTermination()
     assert read_detection_lake(spark, sinks.lake_path).count() == stored
+
+
+class FailingTopics(FileTopics):
+    """A file transport whose first write fails, as a broker outage between sinks would."""
+
+    failed = False
+
+    def write(self, messages, topic, batch_id=None):
+        if not FailingTopics.failed:
+            FailingTopics.failed = True
+            raise RuntimeError("topic unavailable")
+        super().write(messages, topic, batch_id)
+
+
+def test_failure_between_sinks_then_replay_leaves_no_duplicates(spark, scratch):
+    import pytest
+
+    model = small_model(spark)
+    env = envelopes(spark, payloads())
+    sinks = sinks_under(scratch)
+    sinks.topics = FailingTopics(root=f"{scratch}/topics")
+    with pytest.raises(RuntimeError):
+        handle_batch(spark, env, 2, model, sinks)
+    written = read_detection_lake(spark, sinks.lake_path).count()
+    assert written > 0
+    m = handle_batch(spark, env, 2, model, sinks)
+    assert read_detection_lake(spark, sinks.lake_path).count() == written
+    assert sinks.topics.read(spark, ANOMALY_TOPIC).count() == m["anomalies"]
+    assert sinks.topics.read(spark, NORMAL_TOPIC).count() == m["normals"]
+    assert spark.read.parquet(sinks.metrics_path).count() == 1
