@@ -146,6 +146,7 @@ class ForestModel:
         return score < F.lit(float(self.threshold))
 
     def metadata(self) -> dict:
+        """Parameters saved with the node table: sizes, seed, contamination, threshold, features."""
         return {
             "model_id": self.model_id,
             "n_trees": self.n_trees,

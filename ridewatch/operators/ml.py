@@ -87,6 +87,7 @@ class IsolationForestModel(Model, _ForestParams, MLWritable, MLReadable):
 
     @property
     def threshold(self) -> float | None:
+        """The cut-off below which a score is flagged."""
         return None if self.forest is None else self.forest.threshold
 
     def write(self) -> MLWriter:

@@ -88,14 +88,17 @@ def messages(spark: SparkSession, base: str, topic: str = INPUT_TOPIC) -> DataFr
 
 
 def saved_model(spark: SparkSession, base: str, model_id: int = DEFAULT_MODEL) -> fo.ForestModel:
+    """Load and check one saved model from the models and nodes tables (fails early if broken)."""
     return fo.load_model(read_table(spark, base, "forest_models"), read_table(spark, base, "forest_nodes"), model_id)
 
 
 def reviewed_trips(spark: SparkSession, base: str) -> DataFrame:
+    """The reviewed historical trips, spread over the cluster when they arrive in few files."""
     return balanced(spark, read_table(spark, base, "labelled_trips"))
 
 
 def scored(spark: SparkSession, base: str, model_id: int = DEFAULT_MODEL) -> DataFrame:
+    """Scored trips of the input topic under one saved model."""
     return scored_messages(spark, messages(spark, base), saved_model(spark, base, model_id))
 
 
@@ -114,16 +117,19 @@ def read_from_offsets(spark: SparkSession, base: str, offsets: dict | None = Non
 
 # --------------------------------------------------------------- decoding
 def decode_trips_query(spark: SparkSession, base: str) -> DataFrame:
+    """Every message's payload as the fourteen wire fields, with decode_ok; undecodable payloads stay as rows."""
     decoded = decode_trips(messages(spark, base))
     return decoded.select(*POSITION, *WIRE_FIELDS, "decode_ok")
 
 
 def coerce_trips_query(spark: SparkSession, base: str) -> DataFrame:
+    """Every message as a typed trip record (no row dropped, nothing validated, ids not filled)."""
     typed = coerce_trips(decode_trips(messages(spark, base)))
     return typed.select(*POSITION, *TRIP_FIELDS)
 
 
 def normalize_amounts(spark: SparkSession, base: str) -> DataFrame:
+    """Distance, fare and total of every message rounded to two decimals, half-even on the exact binary value."""
     decoded = decode_trips(messages(spark, base))
     return decoded.select(
         *POSITION,
@@ -132,6 +138,7 @@ def normalize_amounts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def parse_trip_times(spark: SparkSession, base: str) -> DataFrame:
+    """Pickup and dropoff of every message as naive UTC timestamps; other spellings give null."""
     decoded = decode_trips(messages(spark, base))
     return decoded.select(
         *POSITION,
@@ -141,15 +148,18 @@ def parse_trip_times(spark: SparkSession, base: str) -> DataFrame:
 
 
 def assign_trip_ids_query(spark: SparkSession, base: str) -> DataFrame:
+    """The trip id of every decodable message, filled from its position where the payload has none."""
     filled = assign_trip_ids(decode_trips(messages(spark, base)))
     return filled.filter(F.col("payload_ok")).select(*POSITION, "trip_id", "id_filled")
 
 
 def validate_trips_query(spark: SparkSession, base: str) -> DataFrame:
+    """Every message with its validity and the names of the rules it breaks."""
     return typed_trips(messages(spark, base)).select(*POSITION, "is_valid", "violations")
 
 
 def quarantine_rejects(spark: SparkSession, base: str) -> DataFrame:
+    """Rejected messages with their raw envelope and reasons, kept instead of stopping the job."""
     return typed_trips(messages(spark, base)).filter(~F.col("is_valid")).select(*QUARANTINE_COLUMNS)
 
 
@@ -190,6 +200,7 @@ def strict_validation(spark: SparkSession, base: str) -> DataFrame:
 
 # ---------------------------------------------------------------- features
 def trip_duration_query(spark: SparkSession, base: str) -> DataFrame:
+    """Signed duration in seconds of every message, with fractions; null when a time is missing."""
     decoded = decode_trips(messages(spark, base))
     return decoded.select(
         *POSITION,
@@ -200,11 +211,13 @@ def trip_duration_query(spark: SparkSession, base: str) -> DataFrame:
 
 
 def fare_per_mile_query(spark: SparkSession, base: str) -> DataFrame:
+    """Fare per mile of every valid message, distance floored at 0.01."""
     valid = valid_trips(messages(spark, base))
     return valid.select(*POSITION, fare_per_mile(F.col("fare_amount"), F.col("trip_distance")).alias("fare_per_mile"))
 
 
 def fare_per_minute_query(spark: SparkSession, base: str) -> DataFrame:
+    """Fare per minute of every valid message, minutes floored at 0.01."""
     valid = valid_trips(messages(spark, base))
     return valid.select(
         *POSITION, fare_per_minute(F.col("fare_amount"), F.col("duration_seconds")).alias("fare_per_minute")
@@ -212,28 +225,34 @@ def fare_per_minute_query(spark: SparkSession, base: str) -> DataFrame:
 
 
 def trip_features(spark: SparkSession, base: str) -> DataFrame:
+    """The seven-value feature vector of every valid message, in model order."""
     return valid_trips(messages(spark, base)).select(*POSITION, feature_vector(TRIP_FEATURES).alias("features"))
 
 
 # ------------------------------------------------------------------ scoring
 def score_trips(spark: SparkSession, base: str, model_id: int = DEFAULT_MODEL) -> DataFrame:
+    """Every valid message typed, scored and flagged with a saved model (default model 1)."""
     return scored(spark, base, model_id)
 
 
 def anomaly_results(spark: SparkSession, base: str) -> DataFrame:
+    """The result record per scored trip: id, flag, score, features and processing time."""
     model = saved_model(spark, base)
     return result_records(add_scores(spark, valid_trips(messages(spark, base)), model))
 
 
 def filter_anomalies(spark: SparkSession, base: str) -> DataFrame:
+    """Scored trips flagged as anomalous, all columns kept."""
     return scored(spark, base).filter(F.col("is_anomaly"))
 
 
 def filter_normals(spark: SparkSession, base: str) -> DataFrame:
+    """Scored trips not flagged as anomalous, all columns kept."""
     return scored(spark, base).filter(~F.col("is_anomaly"))
 
 
 def encode_messages_query(spark: SparkSession, base: str) -> DataFrame:
+    """Scored trips as topic messages: trip id as key, the row as one JSON object."""
     return encode_messages(scored(spark, base), keep=POSITION)
 
 
@@ -257,6 +276,7 @@ def normal_topic_sink(spark: SparkSession, base: str) -> DataFrame:
 
 # --------------------------------------------------------------- batch metrics
 def batch_total(spark: SparkSession, base: str, batch_id: int = 0) -> DataFrame:
+    """The number of messages of the input taken as one micro-batch."""
     return messages(spark, base).agg(F.count("*").alias("total")).select(
         F.lit(int(batch_id)).cast("long").alias("batch_id"), "total"
     )
@@ -274,6 +294,7 @@ def _batch_counts(spark: SparkSession, base: str) -> DataFrame:
 
 
 def batch_class_counts(spark: SparkSession, base: str, batch_id: int = 0) -> DataFrame:
+    """Anomalous, normal and rejected messages of the input taken as one micro-batch, in one pass."""
     return _batch_counts(spark, base).select(
         F.lit(int(batch_id)).cast("long").alias("batch_id"), "anomalies", "normals", "rejected"
     )
@@ -294,20 +315,24 @@ def batch_anomaly_rate(spark: SparkSession, base: str, batch_id: int = 0) -> Dat
 
 
 def anomaly_counts_by_payment_type(spark: SparkSession, base: str) -> DataFrame:
+    """Scored trips, anomalies and anomaly rate per exact payment type text."""
     return mx.counts_by(scored(spark, base), "payment_type").select("payment_type", "trips", "anomalies", "rate")
 
 
 def anomaly_counts_by_vendor(spark: SparkSession, base: str) -> DataFrame:
+    """Scored trips, anomalies, mean score and anomaly rate per exact vendor code."""
     return mx.counts_by(scored(spark, base), "vendor_id", mean_score=True).select(
         "vendor_id", "trips", "anomalies", "mean_score", "rate"
     )
 
 
 def top_anomalies(spark: SparkSession, base: str) -> DataFrame:
+    """The 100 lowest-scored trips for triage, ranked from 1."""
     return mx.top_anomalies(scored(spark, base), 100)
 
 
 def score_quantiles_approx(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate deciles of the anomaly scores, to watch the score distribution drift."""
     return mx.approximate_quantiles(scored(spark, base), "anomaly_score", DECILES)
 
 
@@ -355,12 +380,14 @@ def batch_fan_out(spark: SparkSession, base: str, batch_id: int = 7) -> DataFram
 
 # -------------------------------------------------------- saved-model reports
 def forest_score(spark: SparkSession, base: str, model_id: int = DEFAULT_MODEL) -> DataFrame:
+    """Scores of the reviewed trips (one per trip id, finite features) under one saved model."""
     model = saved_model(spark, base, model_id)
     rows = history_rows(reviewed_trips(spark, base))
     return add_scores(spark, rows, model, flag=False).select("trip_id", "anomaly_score")
 
 
 def forest_flag(spark: SparkSession, base: str, model_id: int = DEFAULT_MODEL) -> DataFrame:
+    """Scores of the reviewed trips flagged against the saved model's own threshold."""
     model = saved_model(spark, base, model_id)
     rows = add_scores(spark, history_rows(reviewed_trips(spark, base)), model)
     return rows.select("trip_id", "anomaly_score", F.lit(float(model.threshold)).alias("threshold"), "is_anomaly")
@@ -447,14 +474,17 @@ def _scores_by_model(spark: SparkSession, base: str) -> DataFrame:
 
 
 def score_history(spark: SparkSession, base: str) -> DataFrame:
+    """Scores and flags of every reviewed trip under every saved model."""
     return _scores_by_model(spark, base)
 
 
 def detector_evaluation(spark: SparkSession, base: str) -> DataFrame:
+    """Confusion counts, precision and recall of each saved model against the reviewed labels."""
     return mx.confusion(_scores_by_model(spark, base))
 
 
 def recall_by_pattern(spark: SparkSession, base: str) -> DataFrame:
+    """Share of each reviewed label that each saved model flags."""
     scored_rows = _scores_by_model(spark, base).filter(F.col("label").isNotNull())
     return (
         scored_rows.groupBy("model_id", "label")
@@ -480,6 +510,7 @@ def model_version_diff(spark: SparkSession, base: str, old_id: int = 1, new_id:
 
 
 def model_integrity_check(spark: SparkSession, base: str) -> DataFrame:
+    """Tree, node and leaf counts of each saved model and whether its trees are well formed."""
     return fo.integrity_report(read_table(spark, base, "forest_models"), read_table(spark, base, "forest_nodes"))
 
 
@@ -508,6 +539,7 @@ def training_rows(spark: SparkSession, base: str) -> DataFrame:
 
 
 def forest_fit(spark: SparkSession, base: str) -> DataFrame:
+    """Node table of a forest fitted on the reviewed trips (100 trees, seed 42)."""
     rows = training_rows(spark, base)
     model = fo.fit_forest(spark, rows, TRIP_FEATURES, key_cols=["trip_id"], contamination=None)
     return fo.node_table(spark, model)
@@ -578,16 +610,19 @@ def generate_trips_query(spark: SparkSession, base: str, seed: int = 42, profile
 
 
 def inject_patterns_query(spark: SparkSession, base: str, seed: int = 42) -> DataFrame:
+    """Reviewed trips whose id ends in 0 turned into a labelled outlier pattern."""
     trips = reviewed_trips(spark, base).drop("label")
     return gen.inject_patterns(trips, seed, F.col("trip_id").endswith("0")).select(*TRIP_FIELDS, "injected")
 
 
 def inject_fare_spikes_query(spark: SparkSession, base: str, seed: int = 42) -> DataFrame:
+    """Reviewed trips with about 5 % given an extreme fare over a very short distance."""
     trips = reviewed_trips(spark, base).drop("label")
     return gen.inject_fare_spikes(trips, seed).select(*TRIP_FIELDS, "spiked")
 
 
 def build_training_mix(spark: SparkSession, base: str, n_normal: int = 5000, n_anomaly: int = 250, seed: int = 42) -> DataFrame:
+    """The seeded labelled training set: 5,000 ordinary and 250 outlier trips with features."""
     return gen.training_mix(spark, n_normal, n_anomaly, seed).select("row_id", "shuffle_key", "label", "features")
 
 
@@ -636,6 +671,7 @@ def publish_trips(spark: SparkSession, base: str, cap: int = 0) -> DataFrame:
 
 # --------------------------------------------------------------------- JSON
 def export_trips_json(spark: SparkSession, base: str) -> DataFrame:
+    """Reviewed trips written as JSON Lines and read back with the table's schema."""
     trips = reviewed_trips(spark, base)
     path = f"{run_dir(spark, 'export')}/trips"
     export_json_lines(trips, path)
@@ -644,6 +680,7 @@ def export_trips_json(spark: SparkSession, base: str) -> DataFrame:
 
 
 def import_trips_json(spark: SparkSession, base: str) -> DataFrame:
+    """Trip objects of the export files (arrays or JSON Lines), typed; cut-off files yield no rows."""
     trips, _ = parse_trip_files(balanced(spark, read_table(spark, base, "trip_exports")))
     return trips
 

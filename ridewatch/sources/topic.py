@@ -64,6 +64,7 @@ class FileTopics:
     max_records_per_file: int = 0
 
     def path(self, topic: str) -> str:
+        """Folder (or landed table) holding a topic."""
         return self.tables.get(topic, f"{self.root.rstrip('/')}/{topic}")
 
     def read(
@@ -158,6 +159,7 @@ class KafkaTopics:
         )
 
     def read(self, spark: SparkSession, topic: str, starting: str | dict = EARLIEST) -> DataFrame:
+        """Batch read of a topic from a starting position up to its current end."""
         reader = (
             spark.read.format("kafka")
             .option("kafka.bootstrap.servers", self.bootstrap_servers)
@@ -176,6 +178,7 @@ class KafkaTopics:
         starting: str | dict = LATEST,
         max_offsets_per_trigger: int | None = None,
     ) -> DataFrame:
+        """Streaming read; ``max_offsets_per_trigger`` bounds each micro-batch."""
         reader = (
             spark.readStream.format("kafka")
             .option("kafka.bootstrap.servers", self.bootstrap_servers)
@@ -190,6 +193,7 @@ class KafkaTopics:
         return self._envelopes(reader.load())
 
     def write(self, messages: DataFrame, topic: str, batch_id: int | None = None) -> None:
+        """Send ``(msg_key, msg_value)`` rows to a topic."""
         writer = (
             messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
             .write.format("kafka")
