@@ -222,3 +222,258 @@ SELECT t.contamination, t.threshold,
        count(*) FILTER (WHERE s.anomaly_score < t.threshold AND s.label = 'normal') AS flagged_normals
 FROM t, s GROUP BY t.contamination, t.threshold
 """
+
+
+# ----------------------------------------------------------------------------
+# Message-level jobs: the same decode, typing and validation rules, stated in
+# DuckDB SQL over trip_messages.
+
+_STRING_FIELDS = ["trip_id", "pickup_datetime", "dropoff_datetime", "payment_type", "vendor_id"]
+_NUMBER_FIELDS = [
+    "fare_amount", "trip_distance", "passenger_count", "tip_amount", "total_amount",
+    "pickup_longitude", "pickup_latitude", "dropoff_longitude", "dropoff_latitude",
+]
+_WIRE_ORDER = [
+    "trip_id", "pickup_datetime", "dropoff_datetime", "fare_amount", "trip_distance", "passenger_count",
+    "tip_amount", "total_amount", "payment_type", "vendor_id",
+    "pickup_longitude", "pickup_latitude", "dropoff_longitude", "dropoff_latitude",
+]
+_TRIP_ORDER = [
+    "trip_id", "pickup_datetime", "dropoff_datetime", "pickup_longitude", "pickup_latitude",
+    "dropoff_longitude", "dropoff_latitude", "passenger_count", "trip_distance", "fare_amount",
+    "tip_amount", "total_amount", "payment_type", "vendor_id",
+]
+_RULE_ORDER = _TRIP_ORDER[1:]
+_NUMBER_TYPES = "('BIGINT', 'UBIGINT', 'DOUBLE', 'HUGEINT')"
+_TIME_PATTERN = r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)(Z|[+-]\d{2}:\d{2})?$"
+
+
+def _wire(f: str) -> str:
+    path = f"'$.{f}'"
+    if f in _STRING_FIELDS:
+        cond, value = f"json_type(doc, {path}) = 'VARCHAR'", f"json_extract_string(doc, {path})"
+    else:
+        cond = f"json_type(doc, {path}) IN {_NUMBER_TYPES}"
+        value = f"CAST(json_extract_string(doc, {path}) AS DOUBLE)"
+    return f"CASE WHEN {cond} THEN {value} END AS {f}"
+
+
+def _wire_ok(f: str) -> str:
+    path = f"'$.{f}'"
+    wanted = "= 'VARCHAR'" if f in _STRING_FIELDS else f"IN {_NUMBER_TYPES}"
+    return f"coalesce(json_type(doc, {path}) = 'NULL' OR json_type(doc, {path}) {wanted}, true)"
+
+
+def _time(f: str) -> str:
+    s = f"w.{f}"
+    date = f"regexp_extract({s}, '{_TIME_PATTERN}', 1)"
+    clock = f"regexp_extract({s}, '{_TIME_PATTERN}', 2)"
+    off = f"regexp_extract({s}, '{_TIME_PATTERN}', 3)"
+    minutes = (
+        f"CASE WHEN {off} IN ('', 'Z') THEN 0 "
+        f"WHEN CAST(substr({off}, 2, 2) AS INTEGER) <= 18 AND CAST(substr({off}, 5, 2) AS INTEGER) <= 59 "
+        f"THEN (CASE WHEN substr({off}, 1, 1) = '-' THEN -1 ELSE 1 END) "
+        f"* (CAST(substr({off}, 2, 2) AS INTEGER) * 60 + CAST(substr({off}, 5, 2) AS INTEGER)) END"
+    )
+    return (
+        f"CASE WHEN regexp_matches({s}, '{_TIME_PATTERN}') AND regexp_matches({clock}, '^([01][0-9]|2[0-3]):[0-5][0-9]:[0-5][0-9]') "
+        f"THEN TRY_CAST({date} || ' ' || {clock} AS TIMESTAMP) - ({minutes}) * INTERVAL 1 MINUTE END"
+    )
+
+
+def _round2(x: str) -> str:
+    return f"CASE WHEN isfinite({x}) THEN CAST(printf('%.2f', {x}) AS DOUBLE) + 0.0 ELSE {x} END"
+
+
+def _rule(f: str) -> str:
+    bad = f"{f} IS NULL"
+    if f in _NUMBER_FIELDS:
+        bad += f" OR NOT isfinite(CAST({f} AS DOUBLE))"
+    if f == "passenger_count":
+        bad += f" OR {f} < 1 OR {f} > 9"
+    if f in ("trip_distance", "tip_amount"):
+        bad += f" OR {f} < 0"
+    return f"CASE WHEN {bad} THEN '{f}' END"
+
+
+# Every message decoded, typed and validated; valid ones with their features.
+_TYPED = f"""
+base AS (
+  SELECT kafka_partition, kafka_offset, broker_ts, msg_key, msg_value,
+         coalesce(CASE WHEN json_valid(msg_value) THEN json_type(msg_value) = 'OBJECT' END, false) AS is_object
+  FROM trip_messages WHERE topic = 'rides.inbound'
+), docs AS (
+  -- The JSON functions only ever see complete objects.
+  SELECT *, CASE WHEN is_object THEN msg_value END AS doc FROM base
+), wire AS (
+  SELECT *, {", ".join(_wire(f) for f in _WIRE_ORDER)},
+         is_object AND {" AND ".join(_wire_ok(f) for f in _WIRE_ORDER)} AS decode_ok
+  FROM docs
+), typed AS (
+  SELECT w.kafka_partition, w.kafka_offset, w.broker_ts, w.msg_key, w.msg_value, w.is_object, w.decode_ok,
+         w.trip_id AS raw_trip_id,
+         CASE WHEN w.trip_id IS NULL AND w.is_object
+              THEN 'TXN-' || lpad(hex(CAST(w.kafka_partition AS BIGINT)), 16, '0') || lpad(hex(w.kafka_offset), 16, '0')
+              ELSE w.trip_id END AS trip_id,
+         w.trip_id IS NULL AND w.is_object AS id_filled,
+         {_time("pickup_datetime")} AS pickup_datetime,
+         {_time("dropoff_datetime")} AS dropoff_datetime,
+         w.pickup_longitude, w.pickup_latitude, w.dropoff_longitude, w.dropoff_latitude,
+         CASE WHEN isfinite(w.passenger_count) AND trunc(w.passenger_count) BETWEEN -2147483648 AND 2147483647
+              THEN CAST(trunc(w.passenger_count) AS INTEGER) END AS passenger_count,
+         {_round2("w.trip_distance")} AS trip_distance,
+         {_round2("w.fare_amount")} AS fare_amount,
+         w.tip_amount,
+         {_round2("w.total_amount")} AS total_amount,
+         w.payment_type, w.vendor_id
+  FROM wire w
+), checked AS (
+  SELECT *,
+         CASE WHEN is_object THEN list_filter([{", ".join(_rule(f) for f in _RULE_ORDER)}], lambda x: x IS NOT NULL)
+              ELSE ['payload'] END AS violations
+  FROM typed
+), featured AS (
+  SELECT *, len(violations) = 0 AS is_valid,
+         (epoch_us(dropoff_datetime) - epoch_us(pickup_datetime)) / 1e6 AS duration_seconds
+  FROM checked
+), valid AS (
+  SELECT *, fare_amount / greatest(trip_distance, 0.01) AS fare_per_mile,
+         fare_amount / greatest(duration_seconds / 60.0, 0.01) AS fare_per_minute
+  FROM featured WHERE is_valid
+)"""
+
+DECODE_TRIPS = f"""
+WITH {_TYPED.strip()}
+SELECT kafka_partition, kafka_offset, {", ".join(_WIRE_ORDER)}, decode_ok FROM wire
+"""
+
+COERCE_TRIPS = f"""
+WITH {_TYPED.strip()}
+SELECT kafka_partition, kafka_offset, raw_trip_id AS trip_id, {", ".join(_TRIP_ORDER[1:])} FROM typed
+"""
+
+NORMALIZE_AMOUNTS = f"""
+WITH {_TYPED.strip()}
+SELECT kafka_partition, kafka_offset, trip_distance, fare_amount, total_amount FROM typed
+"""
+
+PARSE_TRIP_TIMES = f"""
+WITH {_TYPED.strip()}
+SELECT kafka_partition, kafka_offset, pickup_datetime, dropoff_datetime FROM typed
+"""
+
+ASSIGN_TRIP_IDS = f"""
+WITH {_TYPED.strip()}
+SELECT kafka_partition, kafka_offset, trip_id, id_filled FROM typed WHERE is_object
+"""
+
+VALIDATE_TRIPS = f"""
+WITH {_TYPED.strip()}
+SELECT kafka_partition, kafka_offset, is_valid, violations FROM featured
+"""
+
+QUARANTINE_REJECTS = f"""
+WITH {_TYPED.strip()}
+SELECT kafka_partition, kafka_offset, broker_ts, msg_key, msg_value, violations FROM featured WHERE NOT is_valid
+"""
+
+REJECTION_SUMMARY = f"""
+WITH {_TYPED.strip()}, rules AS (SELECT unnest(violations) AS violation FROM featured)
+SELECT violation, count(*) AS messages, count(*) / (SELECT count(*) FROM base) AS share FROM rules GROUP BY violation
+"""
+
+TRIP_DURATION = f"""
+WITH {_TYPED.strip()}
+SELECT kafka_partition, kafka_offset, duration_seconds FROM featured
+"""
+
+FARE_PER_MILE = f"""
+WITH {_TYPED.strip()}
+SELECT kafka_partition, kafka_offset, fare_per_mile FROM valid
+"""
+
+FARE_PER_MINUTE = f"""
+WITH {_TYPED.strip()}
+SELECT kafka_partition, kafka_offset, fare_per_minute FROM valid
+"""
+
+TRIP_FEATURES = f"""
+WITH {_TYPED.strip()}
+SELECT kafka_partition, kafka_offset,
+       [fare_amount, trip_distance, duration_seconds, CAST(passenger_count AS DOUBLE), tip_amount,
+        fare_per_mile, fare_per_minute] AS features
+FROM valid
+"""
+
+# Valid messages scored and flagged with model 1 (walking each tree level by level).
+SCORE_TRIPS = f"""
+WITH RECURSIVE {_TYPED.strip()},
+nodes AS (SELECT * FROM forest_nodes WHERE model_id = 1),
+walk(kafka_partition, kafka_offset, tree_id, node_id) AS (
+  SELECT v.kafka_partition, v.kafka_offset, r.tree_id, CAST(1 AS BIGINT)
+  FROM valid v, (SELECT tree_id FROM nodes WHERE node_id = 1) r
+  UNION ALL
+  SELECT w.kafka_partition, w.kafka_offset, w.tree_id,
+         CASE WHEN (CASE n.feature
+                      WHEN 'fare_amount' THEN v.fare_amount WHEN 'trip_distance' THEN v.trip_distance
+                      WHEN 'duration_seconds' THEN v.duration_seconds
+                      WHEN 'passenger_count' THEN CAST(v.passenger_count AS DOUBLE) WHEN 'tip_amount' THEN v.tip_amount
+                      WHEN 'fare_per_mile' THEN v.fare_per_mile WHEN 'fare_per_minute' THEN v.fare_per_minute
+                    END) <= n.split THEN 2 * w.node_id ELSE 2 * w.node_id + 1 END
+  FROM walk w
+  JOIN nodes n ON n.tree_id = w.tree_id AND n.node_id = w.node_id
+  JOIN valid v ON v.kafka_partition = w.kafka_partition AND v.kafka_offset = w.kafka_offset
+  WHERE n.feature IS NOT NULL
+), leaves AS (
+  SELECT w.kafka_partition, w.kafka_offset,
+         n.depth + CASE WHEN n.size <= 1 THEN 0 WHEN n.size = 2 THEN 1
+                        ELSE 2 * (ln(n.size - 1) + 0.5772156649) - 2.0 * (n.size - 1) / n.size END AS h
+  FROM walk w JOIN nodes n ON n.tree_id = w.tree_id AND n.node_id = w.node_id
+  WHERE n.feature IS NULL
+), m AS (
+  SELECT threshold,
+         CASE WHEN sample_size <= 1 THEN 0 WHEN sample_size = 2 THEN 1
+              ELSE 2 * (ln(sample_size - 1) + 0.5772156649) - 2.0 * (sample_size - 1) / sample_size END AS c
+  FROM forest_models WHERE model_id = 1
+), scores AS (
+  SELECT kafka_partition, kafka_offset, -pow(2, -avg(h) / any_value(m.c)) AS anomaly_score
+  FROM leaves, m GROUP BY kafka_partition, kafka_offset
+)
+SELECT v.kafka_partition, v.kafka_offset, {", ".join("v." + f for f in _TRIP_ORDER)},
+       v.duration_seconds, s.anomaly_score, s.anomaly_score < (SELECT threshold FROM m) AS is_anomaly
+FROM valid v JOIN scores s USING (kafka_partition, kafka_offset)
+"""
+
+FILTER_ANOMALIES = f"WITH st AS ({SCORE_TRIPS.strip()}) SELECT * FROM st WHERE is_anomaly"
+
+FILTER_NORMALS = f"WITH st AS ({SCORE_TRIPS.strip()}) SELECT * FROM st WHERE NOT is_anomaly"
+
+ANOMALY_COUNTS_BY_PAYMENT_TYPE = f"""
+WITH st AS ({SCORE_TRIPS.strip()})
+SELECT payment_type, count(*) AS trips, count(*) FILTER (WHERE is_anomaly) AS anomalies,
+       count(*) FILTER (WHERE is_anomaly) / count(*) AS rate
+FROM st GROUP BY payment_type
+"""
+
+ANOMALY_COUNTS_BY_VENDOR = f"""
+WITH st AS ({SCORE_TRIPS.strip()})
+SELECT vendor_id, count(*) AS trips, count(*) FILTER (WHERE is_anomaly) AS anomalies,
+       avg(anomaly_score) AS mean_score, count(*) FILTER (WHERE is_anomaly) / count(*) AS rate
+FROM st GROUP BY vendor_id
+"""
+
+TOP_ANOMALIES = f"""
+WITH st AS ({SCORE_TRIPS.strip()})
+SELECT CAST(row_number() OVER (ORDER BY anomaly_score, kafka_partition, kafka_offset) AS INTEGER) AS rank,
+       kafka_partition, kafka_offset, trip_id, fare_amount, trip_distance, duration_seconds, anomaly_score
+FROM st ORDER BY anomaly_score, kafka_partition, kafka_offset LIMIT 100
+"""
+
+BATCH_CLASS_COUNTS = f"""
+WITH st AS ({SCORE_TRIPS.strip()})
+SELECT CAST(0 AS BIGINT) AS batch_id,
+       count(*) FILTER (WHERE is_anomaly) AS anomalies,
+       count(*) FILTER (WHERE NOT is_anomaly) AS normals,
+       (SELECT count(*) FROM trip_messages WHERE topic = 'rides.inbound') - count(*) AS rejected
+FROM st
+"""

@@ -247,3 +247,52 @@ def test_vendor_rate_drift_matches_brute_force(spark, base):
         gt, ga, gtr = got[k]
         assert (gt, ga) == (t, a)
         assert (gtr is None and tr is None) or abs(gtr - tr) < 1e-12
+
+
+def _norm(v):
+    import datetime as dt
+    import decimal
+    import math as m
+
+    if isinstance(v, decimal.Decimal):
+        v = float(v)
+    if isinstance(v, float):
+        return "nan" if m.isnan(v) else round(v, 9)
+    if isinstance(v, (list, tuple)):
+        return tuple(_norm(x) for x in v)
+    if isinstance(v, dt.datetime) and v.tzinfo is not None:
+        return v.astimezone(dt.timezone.utc).replace(tzinfo=None)
+    return v
+
+
+MESSAGE_JOBS = [
+    ("decode_trips_query", ref.DECODE_TRIPS),
+    ("coerce_trips_query", ref.COERCE_TRIPS),
+    ("normalize_amounts", ref.NORMALIZE_AMOUNTS),
+    ("parse_trip_times", ref.PARSE_TRIP_TIMES),
+    ("assign_trip_ids_query", ref.ASSIGN_TRIP_IDS),
+    ("validate_trips_query", ref.VALIDATE_TRIPS),
+    ("quarantine_rejects", ref.QUARANTINE_REJECTS),
+    ("rejection_summary", ref.REJECTION_SUMMARY),
+    ("trip_duration_query", ref.TRIP_DURATION),
+    ("fare_per_mile_query", ref.FARE_PER_MILE),
+    ("fare_per_minute_query", ref.FARE_PER_MINUTE),
+    ("trip_features", ref.TRIP_FEATURES),
+    ("score_trips", ref.SCORE_TRIPS),
+    ("filter_anomalies", ref.FILTER_ANOMALIES),
+    ("filter_normals", ref.FILTER_NORMALS),
+    ("anomaly_counts_by_payment_type", ref.ANOMALY_COUNTS_BY_PAYMENT_TYPE),
+    ("anomaly_counts_by_vendor", ref.ANOMALY_COUNTS_BY_VENDOR),
+    ("top_anomalies", ref.TOP_ANOMALIES),
+    ("batch_class_counts", ref.BATCH_CLASS_COUNTS),
+]
+
+
+@pytest.mark.parametrize("job, sql", MESSAGE_JOBS, ids=[j for j, _ in MESSAGE_JOBS])
+def test_message_jobs_match_reference(spark, base, duck, job, sql):
+    from collections import Counter
+
+    mine = Counter(tuple(_norm(v) for v in r) for r in getattr(q, job)(spark, base).collect())
+    theirs = Counter(tuple(_norm(v) for v in r) for r in duck.execute(sql).fetchall())
+    assert sum(mine.values()) == sum(theirs.values())
+    assert mine == theirs, (list((mine - theirs).items())[:3], list((theirs - mine).items())[:3])
