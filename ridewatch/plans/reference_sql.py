@@ -477,3 +477,73 @@ SELECT CAST(0 AS BIGINT) AS batch_id,
        (SELECT count(*) FROM trip_messages WHERE topic = 'rides.inbound') - count(*) AS rejected
 FROM st
 """
+
+# The batch metrics record: total messages, anomalies, rate to one decimal.
+BATCH_ANOMALY_RATE = f"""
+WITH st AS ({SCORE_TRIPS.strip()}),
+c AS (SELECT (SELECT count(*) FROM trip_messages WHERE topic = 'rides.inbound') AS total,
+             (SELECT count(*) FROM st WHERE is_anomaly) AS anomalies)
+SELECT CAST(0 AS BIGINT) AS batch_id, total, anomalies,
+       CAST(printf('%.1f', 100.0 * anomalies / greatest(total, 1)) AS DOUBLE) AS rate_pct
+FROM c
+"""
+
+# The lake after one append: exactly the scored trips.
+LAKE_APPEND = SCORE_TRIPS
+
+# The lake after writing batch 3 twice: the scored trips once, with their batch.
+IDEMPOTENT_LAKE_WRITE = f"WITH st AS ({SCORE_TRIPS.strip()}) SELECT *, CAST(3 AS BIGINT) AS batch_id FROM st"
+
+# Where each valid message of batch 7 was routed.
+BATCH_FAN_OUT = f"""
+WITH st AS ({SCORE_TRIPS.strip()})
+SELECT kafka_partition, kafka_offset, CAST(7 AS BIGINT) AS batch_id,
+       CASE WHEN is_anomaly THEN 'rides.anomalies' ELSE 'rides.normal' END AS out_topic, true AS in_lake
+FROM st
+"""
+
+# Repeated deliveries: same key and payload at a later position than the first delivery.
+DUPLICATE_DELIVERIES = """
+WITH m AS (
+  SELECT kafka_partition, kafka_offset, msg_key, msg_value,
+         first_value(kafka_partition) OVER w AS first_partition,
+         first_value(kafka_offset) OVER w AS first_offset,
+         count(*) OVER (PARTITION BY msg_key, msg_value) AS deliveries
+  FROM trip_messages
+  WHERE topic = 'rides.inbound' AND msg_value IS NOT NULL
+  WINDOW w AS (PARTITION BY msg_key, msg_value ORDER BY kafka_partition, kafka_offset)
+)
+SELECT kafka_partition, kafka_offset, msg_key, first_partition, first_offset, deliveries
+FROM m WHERE deliveries > 1 AND (kafka_partition, kafka_offset) <> (first_partition, first_offset)
+"""
+
+# Arrival delay after dropoff, per arrival day and band.
+LATE_ARRIVALS = f"""
+WITH {_TYPED.strip()},
+l AS (
+  SELECT CAST(make_timestamp(epoch_us(broker_ts)) AS DATE) AS arrival_day,
+         (epoch_us(broker_ts) - epoch_us(dropoff_datetime)) / 1e6 AS late_s
+  FROM typed WHERE dropoff_datetime IS NOT NULL
+)
+SELECT arrival_day,
+       CASE WHEN late_s < 0 THEN 'before dropoff' WHEN late_s >= 172800 THEN 'over 48 h'
+            WHEN late_s >= 86400 THEN '24-48 h' WHEN late_s >= 21600 THEN '6-24 h'
+            WHEN late_s >= 3600 THEN '1-6 h' ELSE 'under 1 h' END AS band,
+       count(*) AS messages, max(late_s) AS max_seconds_late
+FROM l GROUP BY ALL
+"""
+
+# Daily anomaly rate per vendor against its trailing 7-day rate.
+VENDOR_RATE_DRIFT = f"""
+WITH st AS ({SCORE_TRIPS.strip()}),
+d AS (
+  SELECT vendor_id, CAST(pickup_datetime AS DATE) AS day, count(*) AS trips,
+         count(*) FILTER (WHERE is_anomaly) AS anomalies
+  FROM st GROUP BY ALL
+), t AS (
+  SELECT *, anomalies / trips AS rate,
+         sum(anomalies) OVER w / sum(trips) OVER w AS trailing_rate
+  FROM d WINDOW w AS (PARTITION BY vendor_id ORDER BY day ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)
+)
+SELECT vendor_id, day, trips, anomalies, rate, trailing_rate, rate - trailing_rate AS drift FROM t
+"""

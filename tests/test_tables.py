@@ -285,6 +285,13 @@ MESSAGE_JOBS = [
     ("anomaly_counts_by_vendor", ref.ANOMALY_COUNTS_BY_VENDOR),
     ("top_anomalies", ref.TOP_ANOMALIES),
     ("batch_class_counts", ref.BATCH_CLASS_COUNTS),
+    ("batch_anomaly_rate", ref.BATCH_ANOMALY_RATE),
+    ("lake_append", ref.LAKE_APPEND),
+    ("idempotent_lake_write", ref.IDEMPOTENT_LAKE_WRITE),
+    ("batch_fan_out", ref.BATCH_FAN_OUT),
+    ("duplicate_deliveries", ref.DUPLICATE_DELIVERIES),
+    ("late_arrivals", ref.LATE_ARRIVALS),
+    ("vendor_rate_drift", ref.VENDOR_RATE_DRIFT),
 ]
 
 
