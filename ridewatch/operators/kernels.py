@@ -125,7 +125,9 @@ def pack_forest(tree_ids, node_ids, depths, sizes, feature_idx, splits, n_trees:
         right[i] = position[(t, 2 * n + 1)]
     leaf = feat < 0
     feature = np.where(leaf, 0, feat).astype(np.int64)
-    split = np.where(leaf, np.inf, split)
+    # A row goes left only when its value is <= the split; with no split at an
+    # inner node that never holds, so -inf sends every row right.
+    split = np.where(leaf, np.inf, np.where(np.isnan(split), -np.inf, split))
     leaf_value = depths.astype(np.float64) + average_path_length(sizes)
     if not np.array_equal(right[feat >= 0], left[feat >= 0] + 1):
         raise ValueError("children of a node must be numbered 2n and 2n + 1")

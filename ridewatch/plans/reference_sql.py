@@ -296,12 +296,37 @@ def _rule(f: str) -> str:
     return f"CASE WHEN {bad} THEN '{f}' END"
 
 
-# Every message decoded, typed and validated; valid ones with their features.
-_TYPED = f"""
+_MESSAGES = """
+SELECT kafka_partition, kafka_offset, broker_ts, msg_key, msg_value
+FROM trip_messages WHERE topic = 'rides.inbound'
+"""
+
+# Trip objects of readable export files: arrays as they are, JSON Lines joined into one array.
+_FILE_OBJECTS = r"""
+SELECT file_name, CAST(position AS INTEGER) AS position, CAST(0 AS INTEGER) AS kafka_partition,
+       CAST(0 AS BIGINT) AS kafka_offset, CAST(json_extract(arr, '$[' || position || ']') AS VARCHAR) AS msg_value
+FROM (
+  SELECT file_name, arr, unnest(range(CAST(json_array_length(arr) AS BIGINT))) AS position
+  FROM (
+    SELECT file_name,
+           CASE WHEN file_name LIKE '%.jsonl'
+                THEN '[' || regexp_replace(regexp_replace(body, '^\s+|\s+$', '', 'g'), '\s*
+\s*', ',', 'g') || ']'
+                ELSE body END AS arr
+    FROM trip_exports
+  )
+  WHERE coalesce(CASE WHEN json_valid(arr) THEN json_type(arr) = 'ARRAY' END, false)
+)
+"""
+
+
+def _typed(source: str) -> str:
+    """CTEs decoding, typing and validating the JSON objects in ``msg_value`` of ``source``."""
+    return f"""
 base AS (
-  SELECT kafka_partition, kafka_offset, broker_ts, msg_key, msg_value,
+  SELECT src.*,
          coalesce(CASE WHEN json_valid(msg_value) THEN json_type(msg_value) = 'OBJECT' END, false) AS is_object
-  FROM trip_messages WHERE topic = 'rides.inbound'
+  FROM ({source.strip()}) src
 ), docs AS (
   -- The JSON functions only ever see complete objects.
   SELECT *, CASE WHEN is_object THEN msg_value END AS doc FROM base
@@ -310,7 +335,8 @@ base AS (
          is_object AND {" AND ".join(_wire_ok(f) for f in _WIRE_ORDER)} AS decode_ok
   FROM docs
 ), typed AS (
-  SELECT w.kafka_partition, w.kafka_offset, w.broker_ts, w.msg_key, w.msg_value, w.is_object, w.decode_ok,
+  SELECT w.* EXCLUDE (doc, trip_id, pickup_datetime, dropoff_datetime, passenger_count, trip_distance,
+                      fare_amount, total_amount),
          w.trip_id AS raw_trip_id,
          CASE WHEN w.trip_id IS NULL AND w.is_object
               THEN 'TXN-' || lpad(hex(CAST(w.kafka_partition AS BIGINT)), 16, '0') || lpad(hex(w.kafka_offset), 16, '0')
@@ -318,14 +344,11 @@ base AS (
          w.trip_id IS NULL AND w.is_object AS id_filled,
          {_time("pickup_datetime")} AS pickup_datetime,
          {_time("dropoff_datetime")} AS dropoff_datetime,
-         w.pickup_longitude, w.pickup_latitude, w.dropoff_longitude, w.dropoff_latitude,
          CASE WHEN isfinite(w.passenger_count) AND trunc(w.passenger_count) BETWEEN -2147483648 AND 2147483647
               THEN CAST(trunc(w.passenger_count) AS INTEGER) END AS passenger_count,
          {_round2("w.trip_distance")} AS trip_distance,
          {_round2("w.fare_amount")} AS fare_amount,
-         w.tip_amount,
-         {_round2("w.total_amount")} AS total_amount,
-         w.payment_type, w.vendor_id
+         {_round2("w.total_amount")} AS total_amount
   FROM wire w
 ), checked AS (
   SELECT *,
@@ -342,6 +365,49 @@ base AS (
   FROM featured WHERE is_valid
 )"""
 
+
+def _scored(keys: list[str]) -> str:
+    """CTEs walking model 1 over the rows of ``valid`` (identified by ``keys``) into ``scores``."""
+    k = ", ".join(keys)
+    wk = ", ".join(f"w.{c}" for c in keys)
+    on = " AND ".join(f"v.{c} = w.{c}" for c in keys)
+    return f"""
+nodes AS (SELECT * FROM forest_nodes WHERE model_id = 1),
+walk({k}, tree_id, node_id) AS (
+  SELECT {", ".join(f"v.{c}" for c in keys)}, r.tree_id, CAST(1 AS BIGINT)
+  FROM valid v, (SELECT tree_id FROM nodes WHERE node_id = 1) r
+  UNION ALL
+  SELECT {wk}, w.tree_id,
+         CASE WHEN (CASE n.feature
+                      WHEN 'fare_amount' THEN v.fare_amount WHEN 'trip_distance' THEN v.trip_distance
+                      WHEN 'duration_seconds' THEN v.duration_seconds
+                      WHEN 'passenger_count' THEN CAST(v.passenger_count AS DOUBLE) WHEN 'tip_amount' THEN v.tip_amount
+                      WHEN 'fare_per_mile' THEN v.fare_per_mile WHEN 'fare_per_minute' THEN v.fare_per_minute
+                    END) <= n.split THEN 2 * w.node_id ELSE 2 * w.node_id + 1 END
+  FROM walk w
+  JOIN nodes n ON n.tree_id = w.tree_id AND n.node_id = w.node_id
+  JOIN valid v ON {on}
+  WHERE n.feature IS NOT NULL
+), leaves AS (
+  SELECT {wk},
+         n.depth + CASE WHEN n.size <= 1 THEN 0 WHEN n.size = 2 THEN 1
+                        ELSE 2 * (ln(n.size - 1) + 0.5772156649) - 2.0 * (n.size - 1) / n.size END AS h
+  FROM walk w JOIN nodes n ON n.tree_id = w.tree_id AND n.node_id = w.node_id
+  WHERE n.feature IS NULL
+), m AS (
+  SELECT threshold,
+         CASE WHEN sample_size <= 1 THEN 0 WHEN sample_size = 2 THEN 1
+              ELSE 2 * (ln(sample_size - 1) + 0.5772156649) - 2.0 * (sample_size - 1) / sample_size END AS c
+  FROM forest_models WHERE model_id = 1
+), scores AS (
+  SELECT {k}, -pow(2, -avg(h) / any_value(m.c)) AS anomaly_score
+  FROM leaves, m GROUP BY {k}
+)"""
+
+
+# Every message decoded, typed and validated; valid ones with their features.
+_TYPED = _typed(_MESSAGES)
+
 DECODE_TRIPS = f"""
 WITH {_TYPED.strip()}
 SELECT kafka_partition, kafka_offset, {", ".join(_WIRE_ORDER)}, decode_ok FROM wire
@@ -408,37 +474,7 @@ FROM valid
 # Valid messages scored and flagged with model 1 (walking each tree level by level).
 SCORE_TRIPS = f"""
 WITH RECURSIVE {_TYPED.strip()},
-nodes AS (SELECT * FROM forest_nodes WHERE model_id = 1),
-walk(kafka_partition, kafka_offset, tree_id, node_id) AS (
-  SELECT v.kafka_partition, v.kafka_offset, r.tree_id, CAST(1 AS BIGINT)
-  FROM valid v, (SELECT tree_id FROM nodes WHERE node_id = 1) r
-  UNION ALL
-  SELECT w.kafka_partition, w.kafka_offset, w.tree_id,
-         CASE WHEN (CASE n.feature
-                      WHEN 'fare_amount' THEN v.fare_amount WHEN 'trip_distance' THEN v.trip_distance
-                      WHEN 'duration_seconds' THEN v.duration_seconds
-                      WHEN 'passenger_count' THEN CAST(v.passenger_count AS DOUBLE) WHEN 'tip_amount' THEN v.tip_amount
-                      WHEN 'fare_per_mile' THEN v.fare_per_mile WHEN 'fare_per_minute' THEN v.fare_per_minute
-                    END) <= n.split THEN 2 * w.node_id ELSE 2 * w.node_id + 1 END
-  FROM walk w
-  JOIN nodes n ON n.tree_id = w.tree_id AND n.node_id = w.node_id
-  JOIN valid v ON v.kafka_partition = w.kafka_partition AND v.kafka_offset = w.kafka_offset
-  WHERE n.feature IS NOT NULL
-), leaves AS (
-  SELECT w.kafka_partition, w.kafka_offset,
-         n.depth + CASE WHEN n.size <= 1 THEN 0 WHEN n.size = 2 THEN 1
-                        ELSE 2 * (ln(n.size - 1) + 0.5772156649) - 2.0 * (n.size - 1) / n.size END AS h
-  FROM walk w JOIN nodes n ON n.tree_id = w.tree_id AND n.node_id = w.node_id
-  WHERE n.feature IS NULL
-), m AS (
-  SELECT threshold,
-         CASE WHEN sample_size <= 1 THEN 0 WHEN sample_size = 2 THEN 1
-              ELSE 2 * (ln(sample_size - 1) + 0.5772156649) - 2.0 * (sample_size - 1) / sample_size END AS c
-  FROM forest_models WHERE model_id = 1
-), scores AS (
-  SELECT kafka_partition, kafka_offset, -pow(2, -avg(h) / any_value(m.c)) AS anomaly_score
-  FROM leaves, m GROUP BY kafka_partition, kafka_offset
-)
+{_scored(["kafka_partition", "kafka_offset"]).strip()}
 SELECT v.kafka_partition, v.kafka_offset, {", ".join("v." + f for f in _TRIP_ORDER)},
        v.duration_seconds, s.anomaly_score, s.anomaly_score < (SELECT threshold FROM m) AS is_anomaly
 FROM valid v JOIN scores s USING (kafka_partition, kafka_offset)
@@ -547,3 +583,18 @@ d AS (
 )
 SELECT vendor_id, day, trips, anomalies, rate, trailing_rate, rate - trailing_rate AS drift FROM t
 """
+
+# Trip objects of the readable export files, typed, with their position in the file.
+IMPORT_TRIPS_JSON = f"""
+WITH {_typed(_FILE_OBJECTS).strip()}
+SELECT file_name, position, raw_trip_id AS trip_id, {", ".join(_TRIP_ORDER[1:])} FROM typed
+"""
+
+# Valid trip objects of the export files, scored and flagged with model 1.
+SCORE_EXPORTED_TRIPS = f"""
+WITH RECURSIVE {_typed(_FILE_OBJECTS).strip()},
+{_scored(["file_name", "position"]).strip()}
+SELECT v.file_name, v.position, v.raw_trip_id AS trip_id, s.anomaly_score,
+       s.anomaly_score < (SELECT threshold FROM m) AS is_anomaly
+FROM valid v JOIN scores s USING (file_name, position)
+"""

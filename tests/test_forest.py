@@ -240,3 +240,15 @@ def test_missing_values_go_right():
     x = np.array([[np.nan, 0.5], [9.0, 0.5]])
     got = kernels.forest_scores(x, model.packed(), 4)
     assert got[0] == got[1]
+
+
+def test_inner_node_without_split_sends_rows_right():
+    model = hand_model()
+    nodes = model.nodes.copy()
+    nodes.loc[(nodes["tree_id"] == 0) & (nodes["node_id"] == 1), "split"] = None
+    broken = fo.ForestModel(["a", "b"], 2, 4, 2, 0, 0.05, -0.5, nodes).check()
+    x = np.array([[1.0, 0.5]])
+    got = kernels.forest_scores(x, broken.packed(), 4)
+    # Tree 0 now ends in node 3 (depth 1 + c(1)); tree 1 as before (depth 2 + c(1)).
+    h = ((1 + 0.0) + (2 + 0.0)) / 2
+    assert abs(got[0] - (-(2 ** (-h / c(4))))) < 1e-15

@@ -292,6 +292,8 @@ MESSAGE_JOBS = [
     ("duplicate_deliveries", ref.DUPLICATE_DELIVERIES),
     ("late_arrivals", ref.LATE_ARRIVALS),
     ("vendor_rate_drift", ref.VENDOR_RATE_DRIFT),
+    ("import_trips_json", ref.IMPORT_TRIPS_JSON),
+    ("score_exported_trips", ref.SCORE_EXPORTED_TRIPS),
 ]
 
 
@@ -303,3 +305,17 @@ def test_message_jobs_match_reference(spark, base, duck, job, sql):
     theirs = Counter(tuple(_norm(v) for v in r) for r in duck.execute(sql).fetchall())
     assert sum(mine.values()) == sum(theirs.values())
     assert mine == theirs, (list((mine - theirs).items())[:3], list((theirs - mine).items())[:3])
+
+
+@pytest.mark.parametrize("job, sql", [("score_trips", ref.SCORE_TRIPS), ("forest_score", ref.FOREST_SCORE)])
+def test_odd_tables_match_reference(spark, data_dir, job, sql):
+    """Nulls, repeated rows and models with missing splits give the same results as the SQL."""
+    from collections import Counter
+
+    odd = os.path.join(data_dir, "odd")
+    con = duckdb.connect()
+    for t in TABLES:
+        con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{odd}/{t}.parquet')")
+    mine = Counter(tuple(_norm(v) for v in r) for r in getattr(q, job)(spark, odd).collect())
+    theirs = Counter(tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall())
+    assert mine == theirs
