@@ -598,3 +598,25 @@ SELECT v.file_name, v.position, v.raw_trip_id AS trip_id, s.anomaly_score,
        s.anomaly_score < (SELECT threshold FROM m) AS is_anomaly
 FROM valid v JOIN scores s USING (file_name, position)
 """
+
+# A saved copy of model 1 holds exactly its nodes.
+MODEL_SAVE = "SELECT tree_id, node_id, depth, size, feature, split FROM forest_nodes WHERE model_id = 1"
+
+# Scoring with a saved and reloaded model 1 gives the scores and flags of the model itself.
+MODEL_LOAD = f"WITH f AS ({FOREST_FLAG.strip()}) SELECT trip_id, anomaly_score, is_anomaly FROM f"
+
+# Reviewed trips exported as JSON Lines and read back: the same rows.
+EXPORT_TRIPS_JSON = "SELECT * FROM labelled_trips"
+
+# Export files whose body is not complete JSON, with their write time.
+UNREADABLE_EXPORTS = r"""
+SELECT file_name, written_at
+FROM (
+  SELECT file_name, written_at,
+         CASE WHEN file_name LIKE '%.jsonl'
+              THEN '[' || regexp_replace(regexp_replace(body, '^\s+|\s+$', '', 'g'), '\s*\n\s*', ',', 'g') || ']'
+              ELSE body END AS arr
+  FROM trip_exports
+)
+WHERE NOT coalesce(CASE WHEN json_valid(arr) THEN json_type(arr) = 'ARRAY' END, false)
+"""

@@ -294,6 +294,10 @@ MESSAGE_JOBS = [
     ("vendor_rate_drift", ref.VENDOR_RATE_DRIFT),
     ("import_trips_json", ref.IMPORT_TRIPS_JSON),
     ("score_exported_trips", ref.SCORE_EXPORTED_TRIPS),
+    ("model_save", ref.MODEL_SAVE),
+    ("model_load", ref.MODEL_LOAD),
+    ("export_trips_json", ref.EXPORT_TRIPS_JSON),
+    ("unreadable_exports", ref.UNREADABLE_EXPORTS),
 ]
 
 
