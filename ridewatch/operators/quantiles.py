@@ -24,14 +24,26 @@ def _bucket(c: Column, lo: float, hi: float, buckets: int) -> Column:
     return F.width_bucket(c, F.lit(lo), F.lit(hi), F.lit(buckets))
 
 
-def order_statistic(df: DataFrame, col: str, k: int, buckets: int = BUCKETS, final_rows: int = FINAL_ROWS) -> float:
-    """The value of 0-based rank ``k`` among the non-null values of ``col``."""
+def _stats(df: DataFrame):
+    return df.agg(F.count("*").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).first()
+
+
+def order_statistic(
+    df: DataFrame, col: str, k: int, buckets: int = BUCKETS, final_rows: int = FINAL_ROWS, first_stats=None
+) -> float:
+    """The value of 0-based rank ``k`` among the non-null values of ``col``.
+
+    ``first_stats`` (count, min and max of the column, as computed by
+    :func:`interpolated_quantile`) saves the first pass.
+    """
     c = F.col(col)
     current = df.select(c.alias("v")).filter(F.col("v").isNotNull())
     v = F.col("v")
     rank = int(k)
+    stats = first_stats
     while True:
-        stats = current.agg(F.count("*").alias("n"), F.min("v").alias("lo"), F.max("v").alias("hi")).first()
+        if stats is None:
+            stats = _stats(current)
         n, lo, hi = int(stats["n"]), stats["lo"], stats["hi"]
         if n == 0 or rank >= n or rank < 0:
             raise ValueError(f"rank {k} is outside the column")
@@ -55,6 +67,7 @@ def order_statistic(df: DataFrame, col: str, k: int, buckets: int = BUCKETS, fin
             seen += r["count"]
         rank -= seen
         current = current.filter(_bucket(v, lo, hi, buckets) == F.lit(chosen))
+        stats = None
 
 
 def interpolated_quantile(df: DataFrame, col: str, q: float) -> dict:
@@ -62,13 +75,14 @@ def interpolated_quantile(df: DataFrame, col: str, q: float) -> dict:
 
     Returns ``{"rows": n, "value": quantile}``; value is None for an empty column.
     """
-    n = df.filter(F.col(col).isNotNull()).count()
+    stats = _stats(df.select(F.col(col).alias("v")).filter(F.col("v").isNotNull()))
+    n = int(stats["n"])
     if n == 0:
         return {"rows": 0, "value": None}
     p = float(q) * (n - 1)
     lo_rank = int(math.floor(p))
     hi_rank = int(math.ceil(p))
-    low = order_statistic(df, col, lo_rank)
+    low = order_statistic(df, col, lo_rank, first_stats=stats)
     if hi_rank == lo_rank:
         return {"rows": n, "value": low}
     # The next rank is either a tie of the low value or the smallest value above it.
