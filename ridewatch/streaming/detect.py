@@ -93,7 +93,8 @@ def handle_batch(
             [(int(batch_id), m["total"], m["rejected"], m["anomalies"], m["normals"])],
             "batch_id long, total long, rejected long, anomalies long, normals long",
         ).withColumn("rate_pct", rate_percent(F.col("anomalies"), F.col("total")))
-        m["rate_pct"] = metrics.first()["rate_pct"]
+        # Python rounds the exact binary value half-even too, so this equals the written rate.
+        m["rate_pct"] = round(100.0 * m["anomalies"] / max(m["total"], 1), 1)
         metrics.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
             "batch_id"
         ).parquet(sinks.metrics_path)

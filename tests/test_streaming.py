@@ -63,6 +63,7 @@ def test_batch_handler_routes_every_message(spark, scratch):
     assert m["total"] == len(payloads())
     assert m["rejected"] == 5
     assert m["anomalies"] + m["normals"] + m["rejected"] == m["total"]
+    assert spark.read.parquet(sinks.metrics_path).first().rate_pct == m["rate_pct"]
     lake_rows = read_detection_lake(spark, sinks.lake_path)
     stored = lake_rows.count()
     batch = scored_messages(spark, env, model)
