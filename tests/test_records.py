@@ -245,3 +245,30 @@ def test_non_string_tokens_in_string_fields(spark):
     assert rows[0].payment_type == "42" and rows[0].payload_ok and not rows[0].decode_ok
     assert (rows[1].trip_id, rows[1].vendor_id, rows[1].payment_type) == ("123", "true", "[x]")
     assert rows[1].decode_ok
+
+
+def test_results_do_not_depend_on_ansi_mode(spark):
+    payloads = [
+        trip(),
+        trip(passenger_count=float("nan")),
+        trip(passenger_count=1e12),
+        trip(fare_amount="12.5"),
+        trip(pickup_datetime="2025-02-30T10:00:00"),
+        trip(dropoff_datetime="2024-06-15T16:50:00+02:00"),
+        None,
+        "[]",
+    ]
+
+    def run():
+        return sorted(tuple(r) for r in add_trip_features(typed_trips(envelopes(spark, payloads))).drop("violations").collect())
+
+    before = run()
+    old = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        spark.conf.set("spark.sql.ansi.enabled", "false")
+        after = run()
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", old)
+    assert [tuple("nan" if isinstance(v, float) and v != v else v for v in r) for r in before] == [
+        tuple("nan" if isinstance(v, float) and v != v else v for v in r) for r in after
+    ]
