@@ -311,7 +311,15 @@ def test_message_jobs_match_reference(spark, base, duck, job, sql):
     assert mine == theirs, (list((mine - theirs).items())[:3], list((theirs - mine).items())[:3])
 
 
-@pytest.mark.parametrize("job, sql", [("score_trips", ref.SCORE_TRIPS), ("forest_score", ref.FOREST_SCORE)])
+@pytest.mark.parametrize(
+    "job, sql",
+    [
+        ("score_trips", ref.SCORE_TRIPS),
+        ("forest_score", ref.FOREST_SCORE),
+        ("score_history", ref.SCORE_HISTORY),
+        ("model_integrity_check", ref.MODEL_INTEGRITY),
+    ],
+)
 def test_odd_tables_match_reference(spark, data_dir, job, sql):
     """Nulls, repeated rows and models with missing splits give the same results as the SQL."""
     from collections import Counter
