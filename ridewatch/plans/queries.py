@@ -779,6 +779,22 @@ def vendor_rate_drift(spark: SparkSession, base: str, trailing_days: int = 7) ->
     return daily.withColumn("trailing_rate", trailing).withColumn("drift", F.col("rate") - F.col("trailing_rate"))
 
 
+def daily_score_deciles(spark: SparkSession, base: str) -> DataFrame:
+    """Approximate score deciles per pickup day (UTC), to see the score distribution drift day by day.
+
+    One grouped aggregation of mergeable quantile sketches: each task keeps a
+    bounded sketch per day, so a busy day costs no more than a quiet one.
+    """
+    qs = F.array(*[F.lit(float(x)) for x in DECILES])
+    per_day = (
+        scored(spark, base)
+        .groupBy(F.col("pickup_datetime").cast("date").alias("day"))
+        .agg(F.count("*").alias("trips"), F.percentile_approx("anomaly_score", qs, F.lit(100_000)).alias("_s"))
+    )
+    exploded = per_day.select("day", "trips", F.posexplode("_s").alias("_i", "score"))
+    return exploded.select("day", "trips", F.element_at(qs, F.col("_i") + 1).alias("q"), "score")
+
+
 def score_exported_trips(spark: SparkSession, base: str) -> DataFrame:
     """Validate and score the trips held in export files, as a batch backfill."""
     trips, _ = parse_trip_files(balanced(spark, read_table(spark, base, "trip_exports")))

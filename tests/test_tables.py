@@ -331,3 +331,35 @@ def test_odd_tables_match_reference(spark, data_dir, job, sql):
     mine = Counter(tuple(_norm(v) for v in r) for r in getattr(q, job)(spark, odd).collect())
     theirs = Counter(tuple(_norm(v) for v in r) for r in con.execute(sql).fetchall())
     assert mine == theirs
+
+
+def test_daily_score_deciles_rank_error(spark, base):
+    import numpy as np
+
+    scores = q.score_trips(spark, base).select(F.col("pickup_datetime").cast("date").alias("day"), "anomaly_score").toPandas()
+    got = q.daily_score_deciles(spark, base).toPandas()
+    assert set(got["day"]) == set(scores["day"])
+    for (day, qv), grp in got.groupby(["day", "q"]):
+        values = np.sort(scores.loc[scores["day"] == day, "anomaly_score"].to_numpy())
+        n = len(values)
+        score = grp["score"].iloc[0]
+        # Tied scores (repeated deliveries) occupy a run of ranks; one of them must be close.
+        first = np.searchsorted(values, score, side="left") + 1
+        last = np.searchsorted(values, score, side="right")
+        assert score in set(values)
+        target, tol = qv * n, 0.001 * n + 1
+        assert first - tol <= target <= last + tol
+        assert grp["trips"].iloc[0] == n
+    ordered = got.sort_values(["day", "q"])
+    assert (ordered.groupby("day")["score"].apply(lambda s: s.is_monotonic_increasing)).all()
+
+
+def test_score_quantiles_rank_law(spark, base):
+    import numpy as np
+
+    values = np.sort(q.score_trips(spark, base).toPandas()["anomaly_score"].to_numpy())
+    n = len(values)
+    for r in q.score_quantiles_approx(spark, base).collect():
+        rank = np.searchsorted(values, r.score, side="right")
+        assert r.score in set(values)
+        assert abs(rank - r.q * n) <= 0.001 * n
