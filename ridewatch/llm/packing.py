@@ -29,7 +29,8 @@ TASK_SEQUENCES = 5_000
 #: White-space separated strings whose ids a Python worker remembers.
 REMEMBERED = 800_000
 
-PLAIN = re.compile("([a-zß-öø-ÿ]+)([.,;:!?]*)")
+#: A word of Latin letters and any ASCII punctuation after it, other than an apostrophe.
+PLAIN = re.compile(r"([a-zß-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
 
 
 class WordTokenizer:
@@ -49,37 +50,51 @@ class WordTokenizer:
         vocabulary = self.full.get_vocab()
         self.last = np.zeros(max(vocabulary.values()) + 1, bool)
         self.last[[i for t, i in vocabulary.items() if t.endswith("</w>")]] = True
-        self.known = known
+        self.known, self.stops = known, {}
 
     def _full(self, strings: list[str]) -> list[bytes]:
         found = self.full.encode_batch_fast(strings, add_special_tokens=False)
         return [np.array(e.ids, "<u4").tobytes() for e in found]
 
     def _learn(self, new: list[bytes]) -> None:
-        """Words of Latin letters, with stops after them or not, are encoded as one text; the rest one by one."""
-        plain, other = [], []
+        """Words of Latin letters are encoded as one text, each once however it is written; the rest one by one."""
+        known, plain, other = self.known, [], []
         for raw in new:
             found = PLAIN.fullmatch(raw.decode().lower())
             (plain.append((raw, *found.groups())) if found else other.append(raw))
-        if plain:
-            ids = np.array(self.words.encode_batch_fast([" ".join(p[1] for p in plain)])[0].ids, "<u4")
+        words = list({p[1] for p in plain if p[1].encode() not in known})
+        if words:
+            ids = np.array(self.words.encode_batch_fast([" ".join(words)])[0].ids, "<u4")
             ends = (4 * (np.flatnonzero(self.last[ids]) + 1)).tolist()
             data = ids.tobytes()
-            stops = sorted({p[2] for p in plain})
-            stops = dict(zip(stops, self._full(stops)))
-            for (raw, _, stop), a, b in zip(plain, [0, *ends], ends, strict=False):
-                self.known[raw] = data[a:b] + stops[stop]
+            known.update((w.encode(), data[a:b]) for w, a, b in zip(words, [0, *ends], ends))
+        stops = list({p[2] for p in plain}.difference(self.stops))
+        self.stops.update(zip(stops, self._full(stops)))
+        stops = self.stops
+        known.update((raw, known[word.encode()] + stops[stop]) for raw, word, stop in plain)
         if other:
-            self.known.update(zip(other, self._full([r.decode() for r in other])))
-
-    def encode(self, text: bytes) -> bytes:
-        strings = text.split()
-        if new := set(strings).difference(self.known):
-            if len(self.known) > REMEMBERED:
-                self.known.clear()
-                new = set(strings)
-            self._learn(list(new))
-        return b"".join(map(self.known.__getitem__, strings))
+            known.update(zip(other, self._full([r.decode() for r in other])))
+
+    def encode(self, texts: list[bytes]) -> list[bytes]:
+        """The ids of each text."""
+        strings = [t.split() for t in texts]
+        different = set().union(*strings)
+        if len(self.known) > REMEMBERED:
+            self.known.clear()
+        self._learn(list(different.difference(self.known)))
+        return [b"".join(map(self.known.__getitem__, s)) for s in strings]
+
+
+def _groups(texts: pa.Array, size: int = 1 << 20):
+    """The texts in lists of about ``size`` bytes; null is empty."""
+    group, total = [], 0
+    for t in texts:
+        group.append(t.as_py() or b"")
+        total += len(group[-1])
+        if total >= size:
+            yield group
+            group, total = [], 0
+    yield group
 
 
 def token_pieces(spark: SparkSession, text: Column, tokenizer: str | None = None, capacity: int = CAPACITY) -> Column:
@@ -102,8 +117,7 @@ def token_pieces(spark: SparkSession, text: Column, tokenizer: str | None = None
         encode = state["encoder"].encode
         end, step = np.array([END], "<u4").tobytes(), 4 * capacity
         offsets, starts, sizes, sums = [0], [], [], []
-        for text in texts:
-            ids = encode(text.as_py() or b"") + end
+        for ids in (ids + end for group in _groups(texts) for ids in encode(group)):
             for at in range(0, len(ids), step):
                 part = ids[at : at + step]
                 starts.append(at // 4)
