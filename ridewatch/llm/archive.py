@@ -182,6 +182,7 @@ def archive_pages(
     refers_to = F.when(F.col("page_id").eqNullSafe(F.col("last")), None).otherwise(F.col("last"))
     marked = rows.withColumn("digest", F.unhex(F.sha1("payload"))).join(twins, F.col("digest") == F.col("sum"), "left")
 
-    drawn = rows.select(F.xxhash64("page_id", "url").alias("draw"), "payload").orderBy("draw").limit(SAMPLE)
+    draw = F.pmod(F.xxhash64("page_id", "url"), F.lit(1 << 30)) / float(1 << 30)
+    drawn = rows.where(draw < 2 * SAMPLE / max(1, rows.count())).orderBy(draw).limit(SAMPLE).select("payload")
     dictionary = build_dictionary([bytes(r["payload"]) for r in drawn.collect()])
     return write_archives(marked.withColumn("refers_to", refers_to), folder, dictionary)
