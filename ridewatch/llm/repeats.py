@@ -148,19 +148,19 @@ def _settle(units: DataFrame) -> tuple[DataFrame, DataFrame]:
 
     Strings that are equal share their core, so a core seen once settles its run
     as unique. If all runs with a core are alike, or a run has an equal, its
-    strings occur again.
+    strings occur again. Both tables grow with the corpus, so they are joined by a shuffle.
     """
     cores = units.groupBy("core").agg(
         F.sum("copies").alias("seen"), (F.min("full") != F.max("full")).alias("mixed")
     )
     cores = stored(cores.where("seen > 1").select("core", "mixed"), "cores")
-    hits = stored(units.join(lookup(cores), "core"), "runs")
+    hits = stored(units.join(cores, "core"), "runs")
     mixed = hits.where("mixed")
     kinds = mixed.groupBy("core", "full").agg(
         F.sum("copies").alias("copies"), F.min(F.struct("key", "anchor", "start", "stop")).alias("at")
     )
     kinds = stored(kinds, "runs")
-    again = lookup(kinds.where("copies > 1").select("core", "full"))
+    again = kinds.where("copies > 1").select("core", "full")
     where = ["key", "start", "stop"]
     solved = hits.where("not mixed").select(where).unionByName(mixed.join(again, ["core", "full"], "left_semi").select(where))
     return solved, kinds.select("copies", "at.*")
