@@ -57,12 +57,12 @@ class SuffixAutomaton:
         """How many phrases cover ``text`` if each is the longest match from where the last one ended."""
         steps, n, state = self.steps, 0, 0
         for c in text:
-            state = steps[state].get(c)
-            if state is None:
-                n += 1
-                state = steps[0].get(c, 0)
-                if not state:
-                    n += 1
+            longer = steps[state].get(c)
+            if longer is None:
+                n += state > 0
+                longer = steps[0].get(c, 0)
+                n += not longer
+            state = longer
         return n + (state > 0)
 
 

@@ -125,7 +125,6 @@ def _parts(text: Column, runs: Column, step: int, length: int) -> Column:
     return run(text, runs)
 
 
-@F.arrow_udf(SPANS)
 def _merge(starts: pa.Array, stops: pa.Array) -> pa.Array:
     out = [merged(np.array(a), np.array(b)) for a, b in zip(starts.to_pylist(), stops.to_pylist())]
     offsets = pa.array(np.concatenate([[0], np.cumsum([len(a) for a, _ in out])]), pa.int32())
@@ -133,7 +132,6 @@ def _merge(starts: pa.Array, stops: pa.Array) -> pa.Array:
     return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, ["start", "stop"]))
 
 
-@F.arrow_udf("binary")
 def _cut(texts: pa.Array, spans: pa.Array) -> pa.Array:
     out = []
     for text, removed in zip(texts, spans.to_pylist()):
@@ -199,7 +197,7 @@ def drop_repeats(
 
     spans = solved.groupBy("key").agg(F.collect_list("start").alias("a"), F.collect_list("stop").alias("b"))
     reach = F.transform("b", lambda x: (x + (length - 1)).cast("int"))
-    spans = stored(spans.select("key", _merge(F.col("a"), reach).alias("removed")), "spans")
+    spans = stored(spans.select("key", F.arrow_udf(_merge, SPANS)("a", reach).alias("removed")), "spans")
     found = rows.join(lookup(spans, 500_000), "key", "left")
     removed = F.coalesce("removed", F.array().cast(SPANS))
-    return unpacked(found, docs.columns, kept=_cut(F.col("text"), removed), removed=removed)
+    return unpacked(found, docs.columns, kept=F.arrow_udf(_cut, "binary")("text", removed), removed=removed)
