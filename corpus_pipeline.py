@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ridewatch.llm.boilerplate import drop_boilerplate
-from ridewatch.llm.contamination import find_passages, without_passages
+from ridewatch.llm.contamination import find_passages
 from ridewatch.llm.packing import pack_documents
 from ridewatch.llm.quality import fit_quality, text_statistics
 from ridewatch.llm.simhash import keep_one
@@ -49,8 +49,7 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Cut passages of benchmark items out of the documents; documents that were nothing else are dropped."""
     found = find_passages(docs, read_table(spark, base_dir, "benchmark"))
-    hit = F.size("found.hits") > 0
-    found = found.withColumn("text", without_passages(F.col("text"), F.col("found"))).where(~hit | (F.col("text") != ""))
+    found = found.where("found.rest is null or found.rest <> ''").withColumn("text", F.coalesce("found.rest", "text"))
     return _with_text(found, docs.columns)
 
 

@@ -22,7 +22,7 @@ BLOCK_WORDS = 5_000_000
 #: UTF-8 of lower-cased text: digits, a-z and everything beyond ASCII.
 WORDS = re.compile(rb"[0-9a-z\x80-\xff]+")
 
-HITS = "struct<n_words:bigint,hits:array<struct<start:bigint,stop:bigint>>,items:array<string>>"
+HITS = "struct<n_words:bigint,hits:array<struct<start:bigint,stop:bigint>>,items:array<string>,rest:string>"
 
 
 def _merged(starts: np.ndarray, length: int) -> list[tuple[int, int]]:
@@ -75,6 +75,14 @@ class Windows:
         return len(words), _union(spans), items
 
 
+def without(text: bytes, spans: list[tuple[int, int]]) -> bytes:
+    """The text without these runs of words; what stood on both sides of one is parted by a line end."""
+    at = [m.span() for m in WORDS.finditer(text.lower())]
+    edges = [0, *(x for a, b in spans for x in (at[a][0], at[b - 1][1])), len(text)]
+    pieces = [text[a:b].strip(b" \n") for a, b in zip(edges[::2], edges[1::2])]
+    return b"\n".join(p for p in pieces if WORDS.search(p.lower()))
+
+
 def _blocks(items: DataFrame, item_col: str, text_col: str, window: int, block_words: int):
     """The benchmark's windows, in parts of about ``block_words`` words."""
     part, size = [], 0
@@ -97,7 +105,8 @@ def find_passages(
     window: int = WINDOW,
     block_words: int = BLOCK_WORDS,
 ) -> DataFrame:
-    """``docs`` with ``found``: the words of the text, the word runs hit, and the ids of the items found.
+    """``docs`` with ``found``: the words of the text, the word runs hit, the ids of the items found,
+    and in ``rest`` the text without the hits, null if there are none.
 
     A-Z count as a-z; a word is a run of digits, a-z and characters beyond
     ASCII. A word is hit if it lies in any occurrence of ``window`` words in a row
@@ -133,26 +142,12 @@ def _scan(shared, rows: DataFrame) -> Column:
                 old = old.as_py()
                 spans = _union([*spans, *((s["start"], s["stop"]) for s in old["hits"])])
                 items |= set(old["items"])
-            out.append({"n_words": n, "hits": [{"start": a, "stop": b} for a, b in spans], "items": sorted(items)})
+            rest = without(text.as_py(), spans).decode() if spans else None
+            hits = [{"start": a, "stop": b} for a, b in spans]
+            out.append({"n_words": n, "hits": hits, "items": sorted(items), "rest": rest})
         span = pa.struct([("start", pa.int64()), ("stop", pa.int64())])
-        return pa.array(out, pa.struct([("n_words", pa.int64()), ("hits", pa.list_(span)), ("items", pa.list_(pa.string()))]))
-
-    return run(rows["text"].cast("binary"), rows["found"])
+        fields = [("n_words", pa.int64()), ("hits", pa.list_(span)), ("items", pa.list_(pa.string())), ("rest", pa.string())]
+        return pa.array(out, pa.struct(fields))
 
-
-def without_passages(text: Column, found: Column) -> Column:
-    """The text without the word runs of :func:`find_passages`; what stood on both sides is parted by a line end."""
-
-    @F.arrow_udf("string")
-    def run(texts: pa.Array, hits: pa.Array) -> pa.Array:
-        out = []
-        for text, spans in zip(texts.to_pylist(), hits.to_pylist()):
-            if spans:
-                at = [m.span() for m in WORDS.finditer(text.lower())]
-                edges = [0, *(x for s in spans for x in (at[s["start"]][0], at[s["stop"] - 1][1])), len(text)]
-                pieces = [text[a:b].strip(b" \n") for a, b in zip(edges[::2], edges[1::2])]
-                text = b"\n".join(p for p in pieces if WORDS.search(p.lower()))
-            out.append(text)
-        return pa.array(out, pa.binary()).cast(pa.string())
-
-    return F.when(F.size(found["hits"]) > 0, run(text.cast("binary"), found["hits"])).otherwise(text)
+    # Evaluated once, though several expressions use parts of the result.
+    return run.asNondeterministic()(rows["text"].cast("binary"), rows["found"])

@@ -27,7 +27,7 @@ TRIES = 300
 #: Full sequences that one task packs; the last of each task may be partly empty.
 TASK_SEQUENCES = 5_000
 #: White-space separated strings whose ids a Python worker remembers.
-REMEMBERED = 800_000
+REMEMBERED = 600_000
 
 #: A word of Latin letters and any ASCII punctuation after it, other than an apostrophe.
 PLAIN = re.compile(r"([a-zß-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
