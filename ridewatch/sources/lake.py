@@ -1,9 +1,12 @@
 """The scored-trip lake: Parquet partitioned by payment type.
 
-Appends never touch other data. Micro-batch writes go one level deeper, to
-``payment_type=*/batch_id=*``, with dynamic partition overwrite: writing a
-batch again replaces exactly that batch's folders, so a replayed micro-batch
-leaves the lake as after one write.
+All rows lie in ``payment_type=*/run_id=*/batch_id=*``. Batch ids start anew with
+every stream, so a run's id keeps its batches apart from those of other runs.
+Writing a batch again replaces exactly that batch's folders: a replayed
+micro-batch leaves the lake as after one write. An append is a run of its own.
+
+A payment type that is too long for a folder name has a folder named by its
+hash; the exact text is kept beside the row.
 
 Spark stores an empty partition value in the same default folder as null.
 Lake rows are validated, so ``payment_type`` is never null there, and the
@@ -13,26 +16,41 @@ exactly as written, including empty, upper-case and space-padded text.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import uuid
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 PARTITION = "payment_type"
+RUN = "run_id"
 BATCH = "batch_id"
+EXACT = "payment_text"
+#: Bytes of a payment type that fit a folder name even if each is escaped.
+FOLDER_BYTES = 60
+HASHED = "sha256-"
+
+
+def _folder(payment_type: Column) -> Column:
+    long = F.octet_length(payment_type) > FOLDER_BYTES
+    return F.when(long, F.concat(F.lit(HASHED), F.sha2(payment_type, 256))).otherwise(payment_type)
 
 
 def append(scored: DataFrame, path: str) -> None:
-    """Append rows to the lake, one folder per payment_type value."""
-    scored.write.mode("append").partitionBy(PARTITION).parquet(path)
+    """Append rows to the lake, whatever wrote to it before."""
+    write_batch(scored, path, 0, run_id=f"append-{uuid.uuid4().hex}")
 
 
-def write_batch(scored: DataFrame, path: str, batch_id: int) -> None:
-    """Write one micro-batch replay-safely: its earlier output, if any, is replaced."""
+def write_batch(scored: DataFrame, path: str, batch_id: int, run_id: str = "batch") -> None:
+    """Write one micro-batch of a run replay-safely: its earlier output, if any, is replaced."""
     (
-        scored.withColumn(BATCH, F.lit(int(batch_id)).cast("long"))
+        scored.withColumn(EXACT, F.when(_folder(F.col(PARTITION)) != F.col(PARTITION), F.col(PARTITION)))
+        .withColumn(PARTITION, _folder(F.col(PARTITION)))
+        .withColumn(RUN, F.lit(run_id))
+        .withColumn(BATCH, F.lit(int(batch_id)).cast("long"))
         .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(PARTITION, BATCH)
+        .partitionBy(PARTITION, RUN, BATCH)
         .parquet(path)
     )
 
@@ -40,12 +58,14 @@ def write_batch(scored: DataFrame, path: str, batch_id: int) -> None:
 def read(spark: SparkSession, path: str, schema: T.StructType, batched: bool = False) -> DataFrame:
     """Read the lake back with its schema (no partition type guessing).
 
-    ``schema`` lists the data columns; the partition columns are added. A
-    filter on ``payment_type`` prunes folders.
+    ``schema`` lists the data columns; ``payment_type`` is added and, if
+    ``batched``, ``run_id`` and ``batch_id``. A filter on ``payment_type`` prunes folders.
     """
-    fields = [f for f in schema.fields if f.name not in (PARTITION, BATCH)]
-    fields.append(T.StructField(PARTITION, T.StringType()))
-    if batched:
-        fields.append(T.StructField(BATCH, T.LongType()))
+    fields = [f for f in schema.fields if f.name not in (PARTITION, RUN, BATCH)]
+    names = [f.name for f in fields] + [PARTITION] + [RUN, BATCH] * batched
+    fields += [T.StructField(c, T.StringType()) for c in (EXACT, PARTITION, RUN)] + [T.StructField(BATCH, T.LongType())]
     df = spark.read.schema(T.StructType(fields)).parquet(path)
-    return df.withColumn(PARTITION, F.coalesce(F.col(PARTITION), F.lit("")))
+    # Two scans, so that in the first one the payment type is the folder's name alone.
+    named = df.where(F.col(EXACT).isNull()).withColumn(PARTITION, F.coalesce(F.col(PARTITION), F.lit("")))
+    hashed = df.where(F.col(PARTITION).startswith(HASHED) & F.col(EXACT).isNotNull()).withColumn(PARTITION, F.col(EXACT))
+    return named.select(names).unionByName(hashed.select(names))

@@ -80,9 +80,12 @@ def batch_metrics(classified: DataFrame) -> dict:
 
 
 def handle_batch(
-    spark: SparkSession, envelopes: DataFrame, batch_id: int, model: ForestModel, sinks: Sinks
+    spark: SparkSession, envelopes: DataFrame, batch_id: int, model: ForestModel, sinks: Sinks, run_id: str = "batch"
 ) -> dict | None:
-    """Process one micro-batch; returns its metrics, or None when it was empty."""
+    """Process one micro-batch; returns its metrics, or None when it was empty.
+
+    The same ``run_id`` and ``batch_id`` replace earlier output; other runs' is never touched.
+    """
     classified = classify(spark, envelopes, model).persist()
     try:
         m = batch_metrics(classified)
@@ -95,21 +98,22 @@ def handle_batch(
         ).withColumn("rate_pct", rate_percent(F.col("anomalies"), F.col("total")))
         # Python rounds the exact binary value half-even too, so this equals the written rate.
         m["rate_pct"] = round(100.0 * m["anomalies"] / max(m["total"], 1), 1)
-        metrics.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(
-            "batch_id"
-        ).parquet(sinks.metrics_path)
+        metrics.withColumn("run_id", F.lit(run_id)).write.mode("overwrite").option(
+            "partitionOverwriteMode", "dynamic"
+        ).partitionBy("run_id", "batch_id").parquet(sinks.metrics_path)
 
         valid = classified.filter(F.col("is_valid")).select(*SCORED_COLUMNS)
         if m["anomalies"] + m["normals"] > 0:
-            lake.write_batch(valid, sinks.lake_path, batch_id)
+            lake.write_batch(valid, sinks.lake_path, batch_id, run_id)
         if m["rejected"] > 0:
             (
                 classified.filter(~F.col("is_valid"))
                 .select(*QUARANTINE_COLUMNS)
+                .withColumn("run_id", F.lit(run_id))
                 .withColumn("batch_id", F.lit(int(batch_id)).cast("long"))
                 .write.mode("overwrite")
                 .option("partitionOverwriteMode", "dynamic")
-                .partitionBy("batch_id")
+                .partitionBy("run_id", "batch_id")
                 .parquet(sinks.quarantine_path)
             )
         anomalies = encode_messages(valid.filter(F.col("is_anomaly")))
@@ -137,10 +141,13 @@ def start_detection(
     Offsets are committed to ``checkpoint`` after each micro-batch, so a
     restart with the same checkpoint continues where the last run stopped.
     The model is loaded (and checked) by the caller before the stream starts.
+    Output is kept by the query's id, which the checkpoint holds, so streams
+    with other checkpoints can share the same sinks.
     """
 
     def run(batch: DataFrame, batch_id: int) -> None:
-        handle_batch(spark, batch, batch_id, model, sinks)
+        query_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        handle_batch(spark, batch, batch_id, model, sinks, run_id=query_id)
 
     writer = stream.writeStream.foreachBatch(run).option("checkpointLocation", checkpoint)
     if query_name:
@@ -155,14 +162,14 @@ def start_detection(
 
 
 def run_backfill(
-    spark: SparkSession, envelopes: DataFrame, model: ForestModel, sinks: Sinks, batch_id: int = 0
+    spark: SparkSession, envelopes: DataFrame, model: ForestModel, sinks: Sinks, batch_id: int = 0, run_id: str = "backfill"
 ) -> dict | None:
     """Run the detection job once over a bounded table of envelopes, as one batch.
 
-    Re-running with the same ``batch_id`` (the run identity) replaces the
+    Re-running with the same ``run_id`` and ``batch_id`` replaces the
     earlier lake and quarantine output rather than adding to it.
     """
-    return handle_batch(spark, envelopes, batch_id, model, sinks)
+    return handle_batch(spark, envelopes, batch_id, model, sinks, run_id)
 
 
 def lake_schema() -> T.StructType:

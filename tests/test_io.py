@@ -54,6 +54,18 @@ def test_batch_replay_is_idempotent(spark, scratch):
     assert counts == {3: len(ODD_PAYMENTS), 4: 3}
 
 
+def test_runs_and_appends_share_a_lake(spark, scratch):
+    schema, path = T.StructType([T.StructField("id", T.IntegerType())]), f"{scratch}/lake"
+    texts = ["card", "x" * 300, "ü" * 300]
+    df = spark.createDataFrame(list(enumerate(texts)), "id int, payment_type string")
+    lake.write_batch(df, path, 0, run_id="first")
+    lake.write_batch(df.limit(1), path, 0, run_id="second")
+    lake.append(df, path)
+    lake.write_batch(df, path, 0, run_id="first")
+    rows = lake.read(spark, path, schema).collect()
+    assert sorted((r.id, r.payment_type) for r in rows) == sorted([*enumerate(texts)] * 2 + [(0, "card")])
+
+
 def test_file_topics_write_read_and_offsets(spark, scratch):
     topics = FileTopics(root=scratch)
     msgs = spark.createDataFrame([("k1", "v1"), ("k2", "v2")], "msg_key string, msg_value string")
