@@ -264,6 +264,22 @@ def training_pool(
     return dealt, psi, n
 
 
+def _drawn_copies(data: DataFrame, wanted: int, seed: int) -> tuple[DataFrame, int]:
+    """About twice ``wanted`` rows of a table without a key, each numbered among its equals, and the table's size.
+
+    Equal rows are counted, then each distinct row gets its share of the draw,
+    rounded up or down by a hash, so that repeated values are neither all drawn
+    nor all left out. The result does not depend on partitioning.
+    """
+    n = data.count()
+    kinds = data.groupBy(*data.columns).agg(F.count("*").alias("_n"))
+    share = min(1.0, (2 * wanted + 1000) / max(n, 1))
+    chance = F.pmod(F.xxhash64(F.lit(int(seed)), F.lit("copies"), *data.columns), F.lit(1 << 40)) / float(1 << 40)
+    copies = F.floor(F.col("_n") * share + (chance if share < 1 else 0)).cast("long")
+    drawn = kinds.where(copies > 0).withColumn("_copy", F.explode(F.sequence(F.lit(1).cast("long"), copies)))
+    return drawn.drop("_n"), n
+
+
 def fit_forest(
     spark: SparkSession,
     df: DataFrame,
@@ -289,7 +305,10 @@ def fit_forest(
     # re-expand) the caller's feature expressions.
     picked = fence(df.select(*[F.col(k) for k in keys], *feature_columns(names)))
     train = picked.filter(all_finite(names))
-    dealt, psi, n = training_pool(train, names, n_trees, sample_size, seed)
+    n_rows = None
+    if not keys:
+        train, n_rows = _drawn_copies(train, n_trees * sample_size, seed)
+    dealt, psi, n = training_pool(train, names, n_trees, sample_size, seed, n_rows)
     max_depth = kernels.depth_limit(psi)
     grow = kernels.tree_grower(names, seed, max_depth)
     node_df = dealt.groupBy("tree_id").applyInPandas(grow, NODE_SCHEMA)

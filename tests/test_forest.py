@@ -252,3 +252,12 @@ def test_inner_node_without_split_sends_rows_right():
     # Tree 0 now ends in node 3 (depth 1 + c(1)); tree 1 as before (depth 2 + c(1)).
     h = ((1 + 0.0) + (2 + 0.0)) / 2
     assert abs(got[0] - (-(2 ** (-h / c(4))))) < 1e-15
+
+
+def test_repeated_rows_without_a_key_are_drawn_by_their_share(spark):
+    rows = spark.range(60_000).select((F.col("id") % 30).cast("double").alias("a"), (F.col("id") % 2).cast("double").alias("b"))
+    model = fo.fit_forest(spark, rows, ["a", "b"], n_trees=10, sample_size=64, contamination=None)
+    again = fo.fit_forest(spark, rows.repartition(7), ["a", "b"], n_trees=10, sample_size=64, contamination=None)
+    splits = model.nodes[model.nodes["feature"].notna()].groupby("tree_id").size()
+    assert len(splits) == 10 and splits.min() > 10
+    assert model.nodes.equals(again.nodes)
