@@ -89,13 +89,15 @@ _LOOSE_SCHEMA = T.StructType(
     [T.StructField(f, T.StringType()) for f in WIRE_FIELDS] + [T.StructField(_CORRUPT, T.StringType())]
 )
 
+_JSON = {"allowSingleQuotes": "false"}
+
 # Text the JSON reader produces for a non-string token in a string field:
 # a number, true, false, or an object or array.
 _LITERAL_TEXT = r"(?s)^(-?\d+(\.\d+)?([eE][-+]?\d+)?|true|false|\{.*|\[.*)$"
 
 # ISO-8601 date, T or one space, time, optional 1-6 fraction digits, optional Z or +HH:MM offset.
 ISO_TIME_PATTERN = (
-    r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)(Z|[+-]\d{2}:\d{2})?$"
+    r"^(\d{4}-\d{2}-\d{2})[T ](\d{2}:\d{2}:\d{2}(?:\.\d{1,6})?)(Z|[+-]\d{2}:\d{2})?\z"
 )
 
 
@@ -104,6 +106,18 @@ def is_finite(c: Column) -> Column:
     return ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
 
 
+def _one_object(raw: Column) -> Column:
+    """Whether text that the reader takes for an object is nothing but that object.
+
+    The reader stops after the first object. Outside of strings, valid JSON never
+    has one brace close and the next open, so only payloads with that somewhere
+    are parsed again, inside an object of their own.
+    """
+    doubtful = raw.rlike(r"\}\s*\{")
+    whole = F.from_json(F.concat(F.lit('{"doc":'), raw, F.lit("}")), f"doc map<string,string>, {_CORRUPT} string", _JSON)
+    return raw.rlike(r"\}[ \t\r\n]*\z") & (~doubtful | (whole[_CORRUPT].isNull() & whole["doc"].isNotNull()))
+
+
 def decode_trips(df: DataFrame, value_col: str = "msg_value") -> DataFrame:
     """Parse the JSON payload into the fourteen wire fields.
 
@@ -117,14 +131,14 @@ def decode_trips(df: DataFrame, value_col: str = "msg_value") -> DataFrame:
     # The parse is produced by a generator (one element per row). Filters on
     # decoded fields cannot be pushed below a generator, so each payload is
     # parsed once instead of once per field reference in later predicates.
-    out = df.withColumn("_wire", F.explode(F.array(F.struct(F.from_json(raw, _STRICT_SCHEMA).alias("doc")))))
+    out = df.withColumn("_wire", F.explode(F.array(F.struct(F.from_json(raw, _STRICT_SCHEMA, _JSON).alias("doc")))))
     # A type mismatch and a broken document both set the corrupt-record field.
     # Re-reading only the rows whose parse failed, with every field as text,
     # tells them apart: a complete JSON object parses cleanly then.
     corrupt = F.col(f"_wire.doc.{_CORRUPT}")
-    complete = F.when(corrupt.isNotNull(), F.from_json(raw, _LOOSE_SCHEMA)[_CORRUPT].isNull())
+    complete = F.when(corrupt.isNotNull(), F.from_json(raw, _LOOSE_SCHEMA, _JSON)[_CORRUPT].isNull())
     payload_ok = F.col("_wire.doc").isNotNull() & (corrupt.isNull() | complete)
-    out = out.withColumn("payload_ok", F.coalesce(payload_ok, F.lit(False)))
+    out = out.withColumn("payload_ok", F.coalesce(payload_ok & _one_object(raw), F.lit(False)))
     # The JSON reader also accepts the quoted texts "NaN" and "Infinity" for a
     # number, and turns a number, boolean, object or array into text for a
     # string field. Neither is the wire type. Such values are rare, so the raw

@@ -159,8 +159,11 @@ def validate_trips_query(spark: SparkSession, base: str) -> DataFrame:
 
 
 def quarantine_rejects(spark: SparkSession, base: str) -> DataFrame:
-    """Rejected messages with their raw envelope and reasons, kept instead of stopping the job."""
-    return typed_trips(messages(spark, base)).filter(~F.col("is_valid")).select(*QUARANTINE_COLUMNS)
+    """Rejected messages with their raw envelope and reasons, written to a quarantine table and read back."""
+    rejected = typed_trips(messages(spark, base)).filter(~F.col("is_valid")).select(*QUARANTINE_COLUMNS)
+    path = run_dir(spark, "quarantine")
+    rejected.write.parquet(path)
+    return spark.read.schema(rejected.schema).parquet(path)
 
 
 def rejection_summary(spark: SparkSession, base: str) -> DataFrame:
@@ -708,7 +711,7 @@ def duplicate_deliveries(spark: SparkSession, base: str) -> DataFrame:
         "kafka_offset",
         "msg_key",
         F.xxhash64(F.lit(1), "msg_key", "msg_value").alias("_h1"),
-        F.hash("msg_key", "msg_value").alias("_h2"),
+        F.xxhash64(F.lit(2), "msg_key", "msg_value").alias("_h2"),
     )
     first = (
         keyed.groupBy("_h1", "_h2")
@@ -774,7 +777,7 @@ def vendor_rate_drift(spark: SparkSession, base: str, trailing_days: int = 7) ->
         .agg(F.count("*").alias("trips"), F.count_if("is_anomaly").alias("anomalies"))
         .withColumn("rate", F.col("anomalies") / F.col("trips"))
     )
-    w = Window.partitionBy("vendor_id").orderBy("day").rowsBetween(-int(trailing_days), -1)
+    w = Window.partitionBy("vendor_id").orderBy(F.unix_date("day")).rangeBetween(-int(trailing_days), -1)
     trailing = F.sum("anomalies").over(w) / F.sum("trips").over(w)
     return daily.withColumn("trailing_rate", trailing).withColumn("drift", F.col("rate") - F.col("trailing_rate"))
 

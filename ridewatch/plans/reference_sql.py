@@ -579,7 +579,7 @@ d AS (
 ), t AS (
   SELECT *, anomalies / trips AS rate,
          sum(anomalies) OVER w / sum(trips) OVER w AS trailing_rate
-  FROM d WINDOW w AS (PARTITION BY vendor_id ORDER BY day ROWS BETWEEN 7 PRECEDING AND 1 PRECEDING)
+  FROM d WINDOW w AS (PARTITION BY vendor_id ORDER BY day RANGE BETWEEN INTERVAL 7 DAYS PRECEDING AND INTERVAL 1 DAY PRECEDING)
 )
 SELECT vendor_id, day, trips, anomalies, rate, trailing_rate, rate - trailing_rate AS drift FROM t
 """

@@ -272,3 +272,19 @@ def test_results_do_not_depend_on_ansi_mode(spark):
     assert [tuple("nan" if isinstance(v, float) and v != v else v for v in r) for r in before] == [
         tuple("nan" if isinstance(v, float) and v != v else v for v in r) for r in after
     ]
+
+
+# Payloads made up for the test: each looks like an object at first sight.
+NOT_ONE_OBJECT = ['{"vendor_id": "A"} tail', '{"vendor_id": "A"} {"vendor_id": "B"}', "{'vendor_id': 'A'}", '{"a": {}}{}', "null"]
+ONE_OBJECT = ['{"vendor_id": "} {"}', ' {"vendor_id": "A", "meta": {"a": {}}} \n', '{"notes": [{"a": 1}, {"b": 2}]}']
+
+
+def test_only_single_json_objects_are_trips(spark):
+    rows = spark.createDataFrame([(v,) for v in NOT_ONE_OBJECT + ONE_OBJECT], "msg_value string")
+    got = {r["msg_value"]: r["payload_ok"] for r in decode_trips(rows).collect()}
+    assert got == {v: v in ONE_OBJECT for v in NOT_ONE_OBJECT + ONE_OBJECT}
+
+
+def test_times_with_a_line_break_after_them_are_rejected(spark):
+    rows = spark.createDataFrame([("2025-03-01T10:00:00",), ("2025-03-01T10:00:00\n",)], "t string")
+    assert [r[0] is None for r in rows.select(parse_iso_time(F.col("t"))).collect()] == [False, True]

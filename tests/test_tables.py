@@ -237,8 +237,8 @@ def test_vendor_rate_drift_matches_brute_force(spark, base):
     expected = {}
     for vendor, part in daily.reset_index().groupby("vendor_id"):
         part = part.sort_values("day").reset_index(drop=True)
-        for i, r in part.iterrows():
-            prev = part.iloc[max(0, i - 7) : i]
+        for _, r in part.iterrows():
+            prev = part[[0 < (r["day"] - d).days <= 7 for d in part["day"]]]
             trailing = prev["anomalies"].sum() / prev["trips"].sum() if len(prev) else None
             expected[(vendor, r["day"])] = (int(r["trips"]), int(r["anomalies"]), trailing)
     got = {(r.vendor_id, r.day): (r.trips, r.anomalies, r.trailing_rate) for r in q.vendor_rate_drift(spark, base).collect()}
