@@ -60,3 +60,9 @@ def all_finite(names: list[str] | None = None) -> Column:
     for c in feature_columns(names):
         cond = cond & c.isNotNull() & ~F.isnan(c) & (F.abs(c) != F.lit(float("inf")))
     return cond
+
+
+def finite_vector(name: str, width: int) -> Column:
+    """True when the array column has ``width`` elements, all non-null and finite."""
+    finite = F.forall(name, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) != F.lit(float("inf"))))
+    return F.coalesce((F.size(name) == width) & finite, F.lit(False))

@@ -33,12 +33,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from ridewatch.functions.features import TRIP_FEATURES, all_finite, feature_columns
+from ridewatch.functions.features import TRIP_FEATURES, all_finite, feature_columns, finite_vector
 from ridewatch.functions.records import fence
 from ridewatch.operators import kernels
 from ridewatch.operators.kernels import forest_scores
 from ridewatch.operators.quantiles import interpolated_quantile
-from ridewatch.session import materialize
+from ridewatch.session import stored
 
 cloudpickle.register_pickle_by_value(kernels)
 
@@ -130,11 +130,16 @@ class ForestModel:
             self._broadcast = spark.sparkContext.broadcast(self.packed())
         return self._broadcast
 
-    def score_column(self, spark: SparkSession, columns: list[Column] | None = None) -> Column:
+    def score_column(
+        self, spark: SparkSession, columns: list[Column] | None = None, vector: str | None = None
+    ) -> Column:
         """Column expression of the anomaly score (in [-1, 0), lower is more anomalous).
 
-        ``columns`` default to the model's feature names, cast to double.
+        ``columns`` default to the model's feature names, cast to double. With
+        ``vector``, the features are the elements of that array column, in order.
         """
+        if vector is not None:
+            return _vector_scorer(self.broadcast(spark), self.sample_size, len(self.features))(F.col(vector))
         cols = columns if columns is not None else feature_columns(self.features)
         scorer = _scorer(self.broadcast(spark), self.sample_size, len(cols))
         return scorer(F.struct(*[c.alias(f"f{i}") for i, c in enumerate(cols)]))
@@ -170,13 +175,25 @@ def _scorer(bc, sample_size: int, width: int):
     return score.asNondeterministic()
 
 
+def _vector_scorer(bc, sample_size: int, width: int):
+    """An Arrow-batched pandas UDF scoring an array column of ``width`` doubles."""
+
+    @F.pandas_udf(T.DoubleType())
+    def score(vectors: pd.Series) -> pd.Series:
+        x = np.concatenate(vectors.to_list()).reshape(-1, width) if len(vectors) else np.empty((0, width))
+        return pd.Series(forest_scores(x, bc.value, sample_size))
+
+    return score.asNondeterministic()
+
+
 # ---------------------------------------------------------------------- loading
 def load_model(models: DataFrame, nodes: DataFrame, model_id: int = 1) -> ForestModel:
     """Load one saved model from a models table and a node table, and check it.
 
     Fails at once when the model id is unknown, has no nodes or is malformed,
     so a job never starts scoring with a broken model. The node read is
-    bounded by the model's own tree count and depth cap.
+    bounded by the model's own tree count and sample size, and by the size that
+    may be broadcast.
     """
     meta_rows = models.filter(F.col("model_id") == F.lit(model_id)).limit(2).collect()
     if not meta_rows:
@@ -184,13 +201,11 @@ def load_model(models: DataFrame, nodes: DataFrame, model_id: int = 1) -> Forest
     if len(meta_rows) > 1:
         raise ModelError(f"model_id {model_id} is not unique")
     meta = meta_rows[0].asDict()
-    bound = int(meta["n_trees"]) * (2 * int(meta["sample_size"]) - 1)
-    if bound > MAX_MODEL_NODES:
-        raise ModelError(f"model {model_id} is too large to broadcast ({bound} nodes)")
+    bound = min(int(meta["n_trees"]) * (2 * int(meta["sample_size"]) - 1), MAX_MODEL_NODES)
     picked = nodes.filter(F.col("model_id") == F.lit(model_id)).select(*NODE_COLUMNS)
     pdf = picked.limit(bound + 1).toPandas()
     if len(pdf) > bound:
-        raise ModelError(f"model {model_id} has more nodes than its trees can hold")
+        raise ModelError(f"model {model_id} has more than {bound} nodes, the most its trees or a broadcast can hold")
     model = ForestModel(
         features=list(meta["features"]),
         n_trees=int(meta["n_trees"]),
@@ -290,6 +305,7 @@ def fit_forest(
     contamination: float | None = DEFAULT_CONTAMINATION,
     key_cols: list[str] | None = None,
     model_id: int | None = None,
+    vector: str | None = None,
 ) -> ForestModel:
     """Fit an unsupervised isolation forest on the feature columns of ``df``.
 
@@ -297,20 +313,23 @@ def fit_forest(
     example a trip id) join the features in the sampling hash so that equal
     feature rows of different records are drawn independently. With a
     ``contamination``, the threshold is set to that exact quantile of the
-    training scores (see :func:`set_threshold`).
+    training scores (see :func:`set_threshold`). With ``vector``, the features
+    are the elements of that array column, named in order by ``features``; it
+    stays one column throughout.
     """
     names = list(features or TRIP_FEATURES)
     keys = list(key_cols or [])
+    columns = [F.col(vector).cast("array<double>").alias(vector)] if vector else feature_columns(names)
     # Fenced so the finite-feature filter is not pushed into (and does not
     # re-expand) the caller's feature expressions.
-    picked = fence(df.select(*[F.col(k) for k in keys], *feature_columns(names)))
-    train = picked.filter(all_finite(names))
+    picked = fence(df.select(*[F.col(k) for k in keys], *columns))
+    train = picked.filter(finite_vector(vector, len(names)) if vector else all_finite(names))
     n_rows = None
     if not keys:
         train, n_rows = _drawn_copies(train, n_trees * sample_size, seed)
-    dealt, psi, n = training_pool(train, names, n_trees, sample_size, seed, n_rows)
+    dealt, psi, n = training_pool(train, [vector] if vector else names, n_trees, sample_size, seed, n_rows)
     max_depth = kernels.depth_limit(psi)
-    grow = kernels.tree_grower(names, seed, max_depth)
+    grow = kernels.tree_grower(names, seed, max_depth, vector)
     node_df = dealt.groupBy("tree_id").applyInPandas(grow, NODE_SCHEMA)
     pdf = node_df.toPandas().sort_values(["tree_id", "node_id"], kind="mergesort").reset_index(drop=True)
     model = ForestModel(
@@ -325,7 +344,7 @@ def fit_forest(
         model_id=model_id,
     ).check()
     if contamination is not None:
-        set_threshold(spark, model, train, contamination)
+        set_threshold(spark, model, train, contamination, vector)
     return model
 
 
@@ -339,14 +358,16 @@ def node_table(spark: SparkSession, model: ForestModel) -> DataFrame:
 
 
 # -------------------------------------------------------------------- threshold
-def set_threshold(spark: SparkSession, model: ForestModel, train: DataFrame, contamination: float) -> dict:
+def set_threshold(
+    spark: SparkSession, model: ForestModel, train: DataFrame, contamination: float, vector: str | None = None
+) -> dict:
     """Set the cut-off to the ``contamination`` quantile of the training scores.
 
     Linear interpolation between order statistics at p = q (n - 1), found
-    exactly without gathering all scores in one task. Returns rows, threshold
-    and the number of training rows strictly below it.
+    exactly without gathering all scores in one task. Only the scores are
+    cached. Returns rows, threshold and the number of training rows strictly below it.
     """
-    scores = train.select(model.score_column(spark).alias("s")).persist()
+    scores = train.select(model.score_column(spark, vector=vector).alias("s")).persist()
     try:
         q = float(contamination)
         result = interpolated_quantile(scores, "s", q)
@@ -359,19 +380,24 @@ def set_threshold(spark: SparkSession, model: ForestModel, train: DataFrame, con
 
 
 def score_and_calibrate(
-    spark: SparkSession, model: ForestModel, rows: DataFrame, contamination: float | None = None, score_col: str = "anomaly_score"
+    spark: SparkSession,
+    model: ForestModel,
+    rows: DataFrame,
+    keep: list[str],
+    contamination: float | None = None,
+    vector: str | None = None,
 ) -> DataFrame:
     """Score ``rows`` once, set the model's threshold from those scores and flag them.
 
-    The scored rows are materialized (checkpointed to the shared folder) so the
-    quantile passes and the returned rows reuse one forest walk.
+    Returns the ``keep`` columns with ``anomaly_score`` and ``is_anomaly``. Only
+    these are written, once, to the shared folder, so that the quantile passes
+    and the returned rows reuse one forest walk.
     """
     q = model.contamination if contamination is None else float(contamination)
-    scored = materialize(spark, rows.withColumn(score_col, model.score_column(spark)))
-    result = interpolated_quantile(scored, score_col, q)
+    scored = stored(spark, rows.select(*keep, model.score_column(spark, vector=vector).alias("anomaly_score")), "scored")
     model.contamination = q
-    model.threshold = result["value"]
-    return scored.withColumn("is_anomaly", model.flag_column(F.col(score_col)))
+    model.threshold = interpolated_quantile(scored, "anomaly_score", q)["value"]
+    return scored.withColumn("is_anomaly", model.flag_column(F.col("anomaly_score")))
 
 
 def approximate_threshold(scores: DataFrame, col: str, q: float, accuracy: int = 100_000) -> float:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridewatch.functions.features import TRIP_FEATURES, add_trip_features, feature_vector
@@ -285,3 +285,48 @@ def training_mix(spark: SparkSession, n_normal: int = 5000, n_anomaly: int = 250
         *[c for c in TRIP_FEATURES if c not in TRIP_FIELDS],
         feature_vector(TRIP_FEATURES).alias("features"),
     )
+
+
+def draw_exactly(rows: DataFrame, count: int, seed: int, key: str) -> DataFrame:
+    """Exactly ``count`` rows at random (all, if there are fewer), by a seeded hash of a unique key.
+
+    Rows are counted in 65,536 hash ranges. Whole ranges are taken up to the
+    wanted count; only the last one, a small share of the table, is sorted.
+    """
+    drawn = F.xxhash64(F.lit(int(seed)), F.lit("draw"), F.col(key))
+    span = F.shiftrightunsigned(drawn, 48)
+    taken = 0
+    for r in rows.groupBy(span.alias("span")).count().orderBy("span").collect():
+        if taken + r["count"] > count:
+            rest = rows.where(span == r["span"]).orderBy(drawn, key).limit(count - taken)
+            return rows.where(span < r["span"]).unionByName(rest)
+        taken += r["count"]
+    return rows
+
+
+def random_order(df: DataFrame, seed: int, keys: list[str], name: str = "shuffle_key") -> DataFrame:
+    """Add a distinct 64-bit key that puts the rows in random order, whatever their partitioning.
+
+    ``keys`` identify a row. The upper 48 bits are hashed; rows that share them are numbered.
+    """
+    hashed = F.xxhash64(F.lit(int(seed)), F.lit("order"), *keys)
+    equals = Window.partitionBy("_high").orderBy(*keys)
+    return (
+        df.withColumn("_high", F.shiftright(hashed, 16))
+        .withColumn(name, F.shiftleft("_high", 16) + F.row_number().over(equals) - 1)
+        .drop("_high")
+    )
+
+
+def history_mix(trips: DataFrame, seed: int = 42, normals_per_outlier: int = 20) -> DataFrame:
+    """A labelled training set from reviewed trips: the normal ones and, for every twenty, one made an outlier.
+
+    ``trips`` has one row per trip id with a ``label``. Each outlier is made from
+    another normal trip, which also stays as it was.
+    """
+    normal = trips.where(F.col("label") == NORMAL).select(*TRIP_FIELDS, "label")
+    chosen = draw_exactly(normal, normal.count() // normals_per_outlier, seed, "trip_id")
+    outliers = inject_patterns(chosen, seed, F.lit(True), label_col="label")
+    mixed = add_trip_features(normal.unionByName(outliers))
+    mixed = mixed.select("trip_id", "label", feature_vector(TRIP_FEATURES).alias("features"))
+    return random_order(mixed, seed, ["trip_id", "label"])

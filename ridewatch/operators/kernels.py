@@ -69,18 +69,18 @@ def grow_tree(x: np.ndarray, rng: np.random.Generator, max_depth: int):
     return node_ids, depths, sizes, feats, splits
 
 
-def tree_grower(feature_names, seed: int, max_depth: int):
+def tree_grower(feature_names, seed: int, max_depth: int, vector: str | None = None):
     """A function for ``groupBy('tree_id').applyInPandas``: one group in, its node rows out.
 
-    Rows arrive with ``tree_id``, ``pool_rank`` and the feature columns. They are
-    sorted by rank first, so the tree depends only on (seed, tree_id, sample).
+    Rows arrive with ``tree_id``, ``pool_rank`` and the feature columns, or one
+    array column ``vector`` that holds all features. They are sorted by rank first, so the tree depends only on (seed, tree_id, sample).
     """
     names = list(feature_names)
 
     def grow(pdf: pd.DataFrame) -> pd.DataFrame:
         pdf = pdf.sort_values("pool_rank", kind="mergesort")
         tree_id = int(pdf["tree_id"].iloc[0])
-        x = pdf[names].to_numpy(dtype=np.float64)
+        x = np.stack(pdf[vector].to_list()) if vector else pdf[names].to_numpy(dtype=np.float64)
         rng = np.random.default_rng([int(seed) & 0xFFFFFFFF, tree_id])
         node_ids, depths, sizes, feats, splits = grow_tree(x, rng, max_depth)
         return pd.DataFrame(

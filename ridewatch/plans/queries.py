@@ -24,6 +24,7 @@ from ridewatch.functions.features import (
     fare_per_mile,
     fare_per_minute,
     feature_vector,
+    finite_vector,
     trip_duration,
 )
 from ridewatch.functions.records import (
@@ -52,6 +53,7 @@ from ridewatch.operators.scoring import (
     scored_messages,
     valid_trips,
 )
+from ridewatch.operators.store import ModelStore
 from ridewatch.session import run_dir
 from ridewatch.sources import lake
 from ridewatch.sources.json_files import (
@@ -548,32 +550,36 @@ def forest_fit(spark: SparkSession, base: str) -> DataFrame:
     return fo.node_table(spark, model)
 
 
-def train_on_history(spark: SparkSession, base: str) -> DataFrame:
-    """Fit a new model version on reviewed trips and save it beside the existing versions."""
-    existing = fo.model_ids(read_table(spark, base, "forest_models"))
-    new_id = (max(existing) + 1) if existing else 1
+def model_store(spark: SparkSession, base: str) -> ModelStore:
+    """A fresh model store that starts with the saved versions of the deployment's tables."""
+    store = ModelStore(spark, run_dir(spark, "models"))
+    store.add(read_table(spark, base, "forest_models"), read_table(spark, base, "forest_nodes"))
+    return store
+
+
+def train_on_history(spark: SparkSession, base: str, store: ModelStore | None = None) -> DataFrame:
+    """Fit a new model version on reviewed trips and save it in the store, beside the existing versions."""
+    store = store or model_store(spark, base)
     rows = training_rows(spark, base)
-    model = fo.fit_forest(spark, rows, TRIP_FEATURES, key_cols=["trip_id"], model_id=new_id, contamination=None)
-    flagged = fo.score_and_calibrate(spark, model, rows.select("trip_id", *TRIP_FEATURES), fo.DEFAULT_CONTAMINATION)
-    agg = flagged.agg(F.count("*").alias("n"), F.count_if("is_anomaly").alias("f")).first()
-    fo.save_model(spark, model, f"{run_dir(spark, 'models')}/model_id={new_id}")
+    model = fo.fit_forest(spark, rows, TRIP_FEATURES, key_cols=["trip_id"], contamination=None)
+    fit = fo.set_threshold(spark, model, rows, fo.DEFAULT_CONTAMINATION)
+    new_id = store.publish(model)
     return spark.createDataFrame(
-        [(new_id, model.n_trees, model.sample_size, model.seed, model.contamination, model.threshold, int(agg["n"]), int(agg["f"]))],
+        [(new_id, model.n_trees, model.sample_size, model.seed, model.contamination, model.threshold, fit["rows"], fit["flagged"])],
         "model_id int, n_trees int, sample_size int, seed long, contamination double, threshold double, "
         "training_rows long, flagged_training_rows long",
     )
 
 
 def fit_and_flag(
-    spark: SparkSession, rows: DataFrame, features: list[str], key_cols: list[str], keep: list[str]
+    spark: SparkSession, rows: DataFrame, features: list[str], key_cols: list[str], vector: str | None = None
 ) -> DataFrame:
-    """Fit a forest on ``rows`` (100 trees, seed 42), calibrate at 5 % and flag the same rows.
+    """Fit a forest on ``rows`` (100 trees, seed 42), calibrate at 5 % and flag the same rows by their key.
 
     The rows are scored once; the threshold passes and the result reuse those scores.
     """
-    model = fo.fit_forest(spark, rows, features, key_cols=key_cols, contamination=None)
-    flagged = fo.score_and_calibrate(spark, model, rows, fo.DEFAULT_CONTAMINATION)
-    return flagged.select(*keep, "anomaly_score", "is_anomaly")
+    model = fo.fit_forest(spark, rows, features, key_cols=key_cols, contamination=None, vector=vector)
+    return fo.score_and_calibrate(spark, model, rows, key_cols, fo.DEFAULT_CONTAMINATION, vector)
 
 
 def lineitem_outliers(spark: SparkSession, base: str) -> DataFrame:
@@ -581,7 +587,7 @@ def lineitem_outliers(spark: SparkSession, base: str) -> DataFrame:
     feats = ["l_quantity", "l_extendedprice", "l_discount", "l_tax"]
     items = balanced(spark, read_table(spark, base, "lineitem"))
     rows = items.select("l_orderkey", "l_linenumber", *feats).filter(all_finite(feats))
-    return fit_and_flag(spark, rows, feats, ["l_orderkey", "l_linenumber"], ["l_orderkey", "l_linenumber"])
+    return fit_and_flag(spark, rows, feats, ["l_orderkey", "l_linenumber"])
 
 
 def embedding_outliers(spark: SparkSession, base: str) -> DataFrame:
@@ -592,12 +598,9 @@ def embedding_outliers(spark: SparkSession, base: str) -> DataFrame:
     if not top:
         return spark.createDataFrame([], "vec_id long, anomaly_score double, is_anomaly boolean")
     dim = int(top[0]["_len"])
-    feats = [f"e{i}" for i in range(dim)]
-    rows = emb.filter(F.col("_len") == dim).select(
-        "vec_id", *[F.element_at("embedding", i + 1).cast("double").alias(f) for i, f in enumerate(feats)]
-    )
-    rows = fence(rows).filter(all_finite(feats))
-    return fit_and_flag(spark, rows, feats, ["vec_id"], ["vec_id"])
+    rows = emb.select("vec_id", F.col("embedding").cast("array<double>").alias("embedding"))
+    rows = rows.filter(finite_vector("embedding", dim))
+    return fit_and_flag(spark, rows, [f"e{i}" for i in range(dim)], ["vec_id"], vector="embedding")
 
 
 # ---------------------------------------------------------------- generators
@@ -652,11 +655,10 @@ def train_detector(spark: SparkSession, base: str, seed: int = 42) -> DataFrame:
     write_json_array(spark, sample_trips(spark, 50, seed), "row_id", f"{root}/sample", TRIP_FIELDS)
     mix = gen.training_mix(spark, 5000, 250, seed)
     model = fo.fit_forest(spark, mix, TRIP_FEATURES, seed=seed, key_cols=["row_id"], contamination=None)
-    flagged = fo.score_and_calibrate(spark, model, mix.select("row_id", *TRIP_FEATURES), fo.DEFAULT_CONTAMINATION)
-    agg = flagged.agg(F.count("*").alias("n"), F.count_if("is_anomaly").alias("f")).first()
+    fit = fo.set_threshold(spark, model, mix, fo.DEFAULT_CONTAMINATION)
     fo.save_model(spark, model, f"{root}/model")
     return spark.createDataFrame(
-        [(model.n_trees, model.sample_size, model.max_depth, model.seed, model.contamination, model.threshold, int(agg["n"]), int(agg["f"]))],
+        [(model.n_trees, model.sample_size, model.max_depth, model.seed, model.contamination, model.threshold, fit["rows"], fit["flagged"])],
         "n_trees int, sample_size int, max_depth int, seed long, contamination double, threshold double, "
         "training_rows long, flagged_training_rows long",
     )
@@ -682,9 +684,13 @@ def export_trips_json(spark: SparkSession, base: str) -> DataFrame:
     return read_json_lines(spark, path, schema)
 
 
-def import_trips_json(spark: SparkSession, base: str) -> DataFrame:
-    """Trip objects of the export files (arrays or JSON Lines), typed; cut-off files yield no rows."""
-    trips, _ = parse_trip_files(balanced(spark, read_table(spark, base, "trip_exports")))
+def import_trips_json(spark: SparkSession, base: str, report: str | None = None) -> DataFrame:
+    """Trip objects of the export files (arrays or JSON Lines), typed.
+
+    Cut-off files yield no rows; their names are written to the table ``report``.
+    """
+    trips, unreadable = parse_trip_files(balanced(spark, read_table(spark, base, "trip_exports")))
+    unreadable.write.parquet(report or f"{run_dir(spark, 'import')}/unreadable")
     return trips
 
 

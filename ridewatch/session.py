@@ -4,7 +4,7 @@ from __future__ import annotations
 
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
@@ -29,23 +29,11 @@ def run_dir(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark)}/{name}-{uuid.uuid4().hex[:12]}"
 
 
-def materialize(spark: SparkSession, df):
-    """Compute ``df`` once and cut its lineage, for results read several times.
+def stored(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """``df`` written once as Parquet in the shared folder and read back, for results read several times.
 
-    Uses a reliable checkpoint in the shared folder (it survives the loss of
-    the executors that computed it). Without a configured folder the rows are
-    persisted instead, which recomputes lost partitions from lineage.
+    The written rows survive the loss of the executors that computed them.
     """
-    sc = spark.sparkContext
-    if not sc.getCheckpointDir():
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if configured:
-            sc.setCheckpointDir(configured)
-    if sc.getCheckpointDir():
-        # The checkpoint is written by a job of its own; caching first keeps
-        # that job from computing the rows a second time.
-        cached = df.persist()
-        out = cached.checkpoint(eager=True)
-        cached.unpersist()
-        return out
-    return df.persist()
+    path = run_dir(spark, name)
+    df.write.parquet(path)
+    return spark.read.schema(df.schema).parquet(path)

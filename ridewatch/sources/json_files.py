@@ -44,7 +44,8 @@ def parse_trip_files(files: DataFrame, name_col: str = "file_name", body_col: st
     """Trip objects of each readable file, typed as decoded trips.
 
     Returns (trips, unreadable): ``trips`` has ``file_name``, ``position`` (0-based
-    order in the file) and the typed trip fields; ``unreadable`` lists files
+    order in the file) and the typed trip fields, elements that are no objects
+    left out; ``unreadable`` lists files
     whose body is not complete JSON. An empty array yields no rows and no error.
     """
     arr = F.from_json(body_as_array(F.col(body_col), F.col(name_col)), T.ArrayType(T.StringType()))
@@ -52,7 +53,7 @@ def parse_trip_files(files: DataFrame, name_col: str = "file_name", body_col: st
     unreadable = parsed.filter(F.col("_objects").isNull()).select("file_name")
     objects = parsed.select("file_name", F.posexplode("_objects").alias("position", "_object"))
     trips = coerce_trips(decode_trips(objects.withColumn("position", F.col("position").cast("int")), "_object"))
-    return trips.select("file_name", "position", *TRIP_FIELDS), unreadable
+    return trips.where("payload_ok").select("file_name", "position", *TRIP_FIELDS), unreadable
 
 
 def write_json_array(spark: SparkSession, rows: DataFrame, order_col: str, path: str, columns: list[str]) -> None:

@@ -16,7 +16,6 @@ written once and run against either.
 
 from __future__ import annotations
 
-import json
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame, SparkSession
@@ -144,10 +143,11 @@ class KafkaTopics:
     bootstrap_servers: str
     options: dict = field(default_factory=dict)
 
-    def _starting(self, topic: str, starting: str | dict) -> str:
-        if isinstance(starting, dict):
-            return json.dumps({topic: {str(k): int(v) for k, v in starting.items()}})
-        return starting
+    def _from(self, envelopes: DataFrame, starting: str | dict) -> DataFrame:
+        """The messages at or after a starting position, among those present when a batch read starts."""
+        if starting == LATEST:
+            return envelopes.filter(F.lit(False))
+        return envelopes.filter(offsets_predicate(starting)) if isinstance(starting, dict) else envelopes
 
     def _envelopes(self, df: DataFrame) -> DataFrame:
         return df.select(
@@ -159,17 +159,21 @@ class KafkaTopics:
         )
 
     def read(self, spark: SparkSession, topic: str, starting: str | dict = EARLIEST) -> DataFrame:
-        """Batch read of a topic from a starting position up to its current end."""
+        """Batch read of a topic from a starting position up to its current end.
+
+        The connector reads batches from ``earliest`` only or from offsets that
+        name every partition, so offsets are applied as a filter, and ``latest`` gives no rows.
+        """
         reader = (
             spark.read.format("kafka")
             .option("kafka.bootstrap.servers", self.bootstrap_servers)
             .option("subscribe", topic)
-            .option("startingOffsets", self._starting(topic, starting))
+            .option("startingOffsets", EARLIEST)
             .option("endingOffsets", "latest")
         )
         for k, v in self.options.items():
             reader = reader.option(k, v)
-        return self._envelopes(reader.load())
+        return self._from(self._envelopes(reader.load()), starting)
 
     def read_stream(
         self,
@@ -183,14 +187,15 @@ class KafkaTopics:
             spark.readStream.format("kafka")
             .option("kafka.bootstrap.servers", self.bootstrap_servers)
             .option("subscribe", topic)
-            .option("startingOffsets", self._starting(topic, starting))
+            .option("startingOffsets", LATEST if starting == LATEST else EARLIEST)
             .option("failOnDataLoss", "true")
         )
         if max_offsets_per_trigger:
             reader = reader.option("maxOffsetsPerTrigger", int(max_offsets_per_trigger))
         for k, v in self.options.items():
             reader = reader.option(k, v)
-        return self._envelopes(reader.load())
+        envelopes = self._envelopes(reader.load())
+        return envelopes if starting == LATEST else self._from(envelopes, starting)
 
     def write(self, messages: DataFrame, topic: str, batch_id: int | None = None) -> None:
         """Send ``(msg_key, msg_value)`` rows to a topic."""

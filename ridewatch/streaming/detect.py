@@ -50,6 +50,11 @@ class Sinks:
     anomaly_topic: str = ANOMALY_TOPIC
     normal_topic: str = NORMAL_TOPIC
 
+    @property
+    def recovered_path(self) -> str:
+        """Where the messages that have left the quarantine are listed."""
+        return f"{self.quarantine_path.rstrip('/')}-recovered"
+
 
 def classify(spark: SparkSession, envelopes: DataFrame, model: ForestModel) -> DataFrame:
     """Every message typed and validated in one pass; valid ones scored and flagged.
@@ -68,6 +73,12 @@ def classify(spark: SparkSession, envelopes: DataFrame, model: ForestModel) -> D
     return out.select(*SCORED_COLUMNS, "broker_ts", "msg_key", "msg_value", "violations", "is_valid")
 
 
+def with_version(scored: DataFrame, model: ForestModel) -> DataFrame:
+    """Scored trips with the id and threshold of the model version that scored them."""
+    version = {"model_id": F.lit(model.model_id).cast("int"), "threshold": F.lit(model.threshold).cast("double")}
+    return scored.withColumns(version)
+
+
 def batch_metrics(classified: DataFrame) -> dict:
     """Counts of one batch in one aggregation."""
     row = classified.agg(
@@ -104,7 +115,7 @@ def handle_batch(
 
         valid = classified.filter(F.col("is_valid")).select(*SCORED_COLUMNS)
         if m["anomalies"] + m["normals"] > 0:
-            lake.write_batch(valid, sinks.lake_path, batch_id, run_id)
+            lake.write_batch(with_version(valid, model), sinks.lake_path, batch_id, run_id)
         if m["rejected"] > 0:
             (
                 classified.filter(~F.col("is_valid"))
@@ -190,7 +201,14 @@ def lake_schema() -> T.StructType:
     )
 
 
-def read_detection_lake(spark: SparkSession, path: str) -> DataFrame:
-    """The lake of a detection run, in scored-trip column order plus ``batch_id``."""
-    df = lake.read(spark, path, lake_schema(), batched=True)
-    return df.select(*POSITION, *TRIP_FIELDS, "duration_seconds", "anomaly_score", "is_anomaly", "batch_id")
+def read_detection_lake(spark: SparkSession, path: str, version: bool = False) -> DataFrame:
+    """The lake of a detection run, in scored-trip column order plus ``batch_id``.
+
+    With ``version``, ``model_id`` and ``threshold`` tell which model scored each trip.
+    """
+    extra = ["model_id", "threshold"] if version else []
+    schema = T.StructType(lake_schema().fields)
+    if version:
+        schema = schema.add("model_id", T.IntegerType()).add("threshold", T.DoubleType())
+    df = lake.read(spark, path, schema, batched=True)
+    return df.select(*POSITION, *TRIP_FIELDS, "duration_seconds", "anomaly_score", "is_anomaly", "batch_id", *extra)

@@ -141,8 +141,6 @@ def test_kafka_adapter_options_and_envelope(spark):
     from ridewatch.sources.topic import KafkaTopics
 
     kafka = KafkaTopics("broker:9092", options={"kafka.security.protocol": "SSL"})
-    assert kafka._starting("rides.inbound", "earliest") == "earliest"
-    assert json.loads(kafka._starting("rides.inbound", {"0": 1000, 3: 50000})) == {"rides.inbound": {"0": 1000, "3": 50000}}
     # Rows shaped as the connector delivers them, made up for this test.
     raw = spark.createDataFrame(
         [(bytearray(b"TXN-1"), bytearray(b'{"a": 1}'), "rides.inbound", 2, 17, dt.datetime(2025, 3, 1, 10, 0))],
@@ -150,3 +148,5 @@ def test_kafka_adapter_options_and_envelope(spark):
     )
     (env,) = kafka._envelopes(raw).collect()
     assert (env.kafka_partition, env.kafka_offset, env.msg_key, env.msg_value) == (2, 17, "TXN-1", '{"a": 1}')
+    for starting, rows in [(EARLIEST, 1), (LATEST, 0), ({"2": 17}, 1), ({"2": 18}, 0), ({"0": 99}, 1)]:
+        assert kafka._from(kafka._envelopes(raw), starting).count() == rows
