@@ -12,6 +12,12 @@ Spark stores an empty partition value in the same default folder as null.
 Lake rows are validated, so ``payment_type`` is never null there, and the
 reader maps that folder back to the empty string: every value reads back
 exactly as written, including empty, upper-case and space-padded text.
+
+A compaction writes all rows anew into few large files below ``_compacted`` and
+then lists the batches they hold in ``_compactions``. From then on readers take
+those batches from there and later ones from their own folders. Nothing is
+deleted: the folders of listed batches may be removed by whoever runs the lake
+once no reader that started earlier is left.
 """
 
 from __future__ import annotations
@@ -21,6 +27,9 @@ import uuid
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
+from pyspark.sql.window import Window
+
+from ridewatch.sources.tables import read_if_present
 
 PARTITION = "payment_type"
 RUN = "run_id"
@@ -29,6 +38,16 @@ EXACT = "payment_text"
 #: Bytes of a payment type that fit a folder name even if each is escaped.
 FOLDER_BYTES = 60
 HASHED = "sha256-"
+#: The file that holds a row, and its size.
+FILE = "file_name"
+SIZE = "file_size"
+#: Bytes a compacted file should have.
+TARGET_BYTES = 128 << 20
+COMPACTIONS = "version long, folder string, run_id string, first long, last long"
+
+
+class CompactionError(RuntimeError):
+    """Compacted files do not hold the rows of the lake."""
 
 
 def _folder(payment_type: Column) -> Column:
@@ -55,17 +74,100 @@ def write_batch(scored: DataFrame, path: str, batch_id: int, run_id: str = "batc
     )
 
 
-def read(spark: SparkSession, path: str, schema: T.StructType, batched: bool = False) -> DataFrame:
+def _newest(spark: SparkSession, path: str) -> list:
+    """The last compaction: its folder and, for each run, the ranges of batches it holds."""
+    log = read_if_present(spark, f"{path}/_compactions", COMPACTIONS)
+    version = log.agg(F.max("version")).first()[0]
+    return [] if version is None else log.where(F.col("version") == version).collect()
+
+
+def _held(ranges: list) -> Column:
+    """Whether a row's batch lies in one of the ranges; needs only folder names, so files are skipped by it."""
+    runs: dict[str, list] = {}
+    for r in ranges:
+        runs.setdefault(r["run_id"], []).append([r["first"], r["last"]])
+    known = F.create_map(*(F.lit(x) for item in runs.items() for x in item))
+    found = F.exists(F.try_element_at(known, F.col(RUN)), lambda r: F.col(BATCH).between(r[0], r[1]))
+    return F.coalesce(found, F.lit(False))
+
+
+def _files(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    return spark.read.schema(schema).parquet(path).select(
+        *schema.names, F.col("_metadata.file_path").alias(FILE), F.col("_metadata.file_size").alias(SIZE)
+    )
+
+
+def _rows(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
+    """Every row once, as stored: those of the last compaction and of all batches it does not hold."""
+    fields = [f for f in schema.fields if f.name not in (PARTITION, RUN, BATCH)]
+    fields += [T.StructField(c, T.StringType()) for c in (EXACT, PARTITION, RUN)] + [T.StructField(BATCH, T.LongType())]
+    stored, rows = T.StructType(fields), _files(spark, path, T.StructType(fields))
+    ranges = _newest(spark, path)
+    if not ranges:
+        return rows
+    return rows.where(~_held(ranges)).unionByName(_files(spark, f"{path}/_compacted/{ranges[0]['folder']}", stored))
+
+
+def read(spark: SparkSession, path: str, schema: T.StructType, batched: bool = False, files: bool = False) -> DataFrame:
     """Read the lake back with its schema (no partition type guessing).
 
     ``schema`` lists the data columns; ``payment_type`` is added and, if
-    ``batched``, ``run_id`` and ``batch_id``. A filter on ``payment_type`` prunes folders.
+    ``batched``, ``run_id`` and ``batch_id``, and if ``files``, ``file_name``. A
+    filter on ``payment_type`` prunes folders.
     """
-    fields = [f for f in schema.fields if f.name not in (PARTITION, RUN, BATCH)]
-    names = [f.name for f in fields] + [PARTITION] + [RUN, BATCH] * batched
-    fields += [T.StructField(c, T.StringType()) for c in (EXACT, PARTITION, RUN)] + [T.StructField(BATCH, T.LongType())]
-    df = spark.read.schema(T.StructType(fields)).parquet(path)
+    names = [f.name for f in schema.fields if f.name not in (PARTITION, RUN, BATCH)]
+    names += [PARTITION] + [RUN, BATCH] * batched + [FILE] * files
+    df = _rows(spark, path.rstrip("/"), schema)
     # Two scans, so that in the first one the payment type is the folder's name alone.
     named = df.where(F.col(EXACT).isNull()).withColumn(PARTITION, F.coalesce(F.col(PARTITION), F.lit("")))
     hashed = df.where(F.col(PARTITION).startswith(HASHED) & F.col(EXACT).isNotNull()).withColumn(PARTITION, F.col(EXACT))
     return named.select(names).unionByName(hashed.select(names))
+
+
+def _content(rows: DataFrame) -> tuple:
+    """A count and a sum of hashes, equal for tables of equal rows in any order."""
+    columns = [c for c in sorted(rows.columns) if c not in (FILE, SIZE)]
+    return tuple(rows.agg(F.count("*"), F.sum(F.xxhash64(*columns).cast("decimal(38,0)"))).first())
+
+
+def compact(spark: SparkSession, path: str, schema: T.StructType, target_bytes: int = TARGET_BYTES) -> None:
+    """Rewrite the lake's rows into files of about ``target_bytes``, each of one payment type.
+
+    ``schema`` must name all data columns. One compaction may run at a time, and
+    none while a batch is being written: the files are compared with the lake as
+    it is after they were written, and are not used if a row differs. A compaction
+    that fails or is stopped leaves the lake as it was. A batch that is replayed
+    after its compaction counts as stored already.
+    """
+    path = path.rstrip("/")
+    rows = _rows(spark, path, schema)
+    files = rows.groupBy(PARTITION, FILE).agg(F.count("*").alias("n"), F.max(SIZE).alias("size"))
+    # The file with the most rows shows best what a row takes in a large file.
+    size = F.sum("n") * F.max_by(F.col("size") / F.col("n"), "n")
+    sizes = files.groupBy(F.col(PARTITION).alias("of")).agg(size.alias("bytes"))
+    total = sizes.agg(F.sum("bytes")).first()[0]
+    if total is None:
+        return
+    columns = [c for c in rows.columns if c not in (FILE, SIZE)]
+    part = F.pmod(F.xxhash64(*columns), F.ceil(F.col("bytes") / target_bytes))
+    tasks = int(total // target_bytes) + spark.sparkContext.defaultParallelism
+    folder = uuid.uuid4().hex
+    target = f"{path}/_compacted/{folder}"
+    (
+        rows.join(sizes, F.col(PARTITION).eqNullSafe(F.col("of")))
+        .withColumn("part", part)
+        .repartition(tasks, PARTITION, "part")
+        .select(columns)
+        .write.partitionBy(PARTITION)
+        .parquet(target)
+    )
+
+    written = _files(spark, target, rows.select(columns).schema)
+    gap = F.col(BATCH) - F.row_number().over(Window.partitionBy(RUN).orderBy(BATCH))
+    ranges = written.select(RUN, BATCH).distinct().withColumn("gap", gap).groupBy(RUN, "gap")
+    ranges = ranges.agg(F.min(BATCH).alias("first"), F.max(BATCH).alias("last")).collect()
+    if _content(written) != _content(_rows(spark, path, schema).where(_held(ranges))):
+        raise CompactionError(f"{target} differs from the lake; was a batch being written?")
+    version = max((r["version"] for r in _newest(spark, path)), default=0) + 1
+    log = [(version, folder, r[RUN], r["first"], r["last"]) for r in ranges]
+    spark.createDataFrame(log, COMPACTIONS).coalesce(1).write.mode("append").parquet(f"{path}/_compactions")

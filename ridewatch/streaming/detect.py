@@ -13,8 +13,8 @@ One handler processes a micro-batch (or any bounded table of envelopes):
 Lake, quarantine and metrics are written with dynamic partition overwrite
 keyed by ``batch_id``, so a micro-batch replayed after a failure replaces its
 own earlier output instead of doubling it. Topic writes are at-least-once.
-The same handler runs inside ``foreachBatch`` for streams and once for
-backfills.
+The same handler runs inside ``foreachBatch`` for streams and for each part
+of a backfill.
 """
 
 from __future__ import annotations
@@ -38,6 +38,9 @@ from ridewatch.sources.topic import write_if_any
 ANOMALY_TOPIC = "rides.anomalies"
 NORMAL_TOPIC = "rides.normal"
 INPUT_TOPIC = "rides.inbound"
+#: Offsets of each topic partition that a backfill handles at a time.
+BACKFILL_OFFSETS = 2_000_000
+
 
 @dataclass
 class Sinks:
@@ -173,14 +176,27 @@ def start_detection(
 
 
 def run_backfill(
-    spark: SparkSession, envelopes: DataFrame, model: ForestModel, sinks: Sinks, batch_id: int = 0, run_id: str = "backfill"
-) -> dict | None:
-    """Run the detection job once over a bounded table of envelopes, as one batch.
-
-    Re-running with the same ``run_id`` and ``batch_id`` replaces the
-    earlier lake and quarantine output rather than adding to it.
+    spark: SparkSession,
+    envelopes: DataFrame,
+    model: ForestModel,
+    sinks: Sinks,
+    run_id: str = "backfill",
+    batch_offsets: int = BACKFILL_OFFSETS,
+) -> None:
+    """Run the detection job once over a bounded table of envelopes.
+
+    Batch n holds offsets from n x ``batch_offsets`` of every partition, so what
+    is cached at a time does not grow with the table, and a scan skips files of
+    other offsets. Re-running with the same ``run_id`` and ``batch_offsets``
+    replaces the earlier lake and quarantine output rather than adding to it.
     """
-    return handle_batch(spark, envelopes, batch_id, model, sinks, run_id)
+    offset = F.col("kafka_offset")
+    first, last = envelopes.agg(F.min(offset), F.max(offset)).first()
+    if last is None:
+        return
+    for n in range(first // batch_offsets, last // batch_offsets + 1):
+        part = envelopes.where((offset >= n * batch_offsets) & (offset < (n + 1) * batch_offsets))
+        handle_batch(spark, part, n, model, sinks, run_id)
 
 
 def lake_schema() -> T.StructType:
@@ -201,14 +217,21 @@ def lake_schema() -> T.StructType:
     )
 
 
-def read_detection_lake(spark: SparkSession, path: str, version: bool = False) -> DataFrame:
+def _versioned_schema() -> T.StructType:
+    return lake_schema().add("model_id", T.IntegerType()).add("threshold", T.DoubleType())
+
+
+def compact_detection_lake(spark: SparkSession, path: str, target_bytes: int = lake.TARGET_BYTES) -> None:
+    """Rewrite the small files of a detection lake's micro-batches into large ones; see :func:`lake.compact`."""
+    lake.compact(spark, path, _versioned_schema(), target_bytes)
+
+
+def read_detection_lake(spark: SparkSession, path: str, version: bool = False, files: bool = False) -> DataFrame:
     """The lake of a detection run, in scored-trip column order plus ``batch_id``.
 
-    With ``version``, ``model_id`` and ``threshold`` tell which model scored each trip.
+    With ``version``, ``model_id`` and ``threshold`` tell which model scored each
+    trip; with ``files``, ``file_name`` tells which file holds it.
     """
-    extra = ["model_id", "threshold"] if version else []
-    schema = T.StructType(lake_schema().fields)
-    if version:
-        schema = schema.add("model_id", T.IntegerType()).add("threshold", T.DoubleType())
-    df = lake.read(spark, path, schema, batched=True)
+    extra = ["model_id", "threshold"] * version + [lake.FILE] * files
+    df = lake.read(spark, path, _versioned_schema() if version else lake_schema(), batched=True, files=files)
     return df.select(*POSITION, *TRIP_FIELDS, "duration_seconds", "anomaly_score", "is_anomaly", "batch_id", *extra)

@@ -1,6 +1,7 @@
 import datetime as dt
 import json
 
+import pytest
 from helpers import envelopes, trip
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -66,6 +67,54 @@ def test_runs_and_appends_share_a_lake(spark, scratch):
     assert sorted((r.id, r.payment_type) for r in rows) == sorted([*enumerate(texts)] * 2 + [(0, "card")])
 
 
+def test_compaction_keeps_rows_and_takes_later_batches(spark, scratch):
+    schema, path = T.StructType([T.StructField("id", T.IntegerType())]), f"{scratch}/lake"
+    df = spark.createDataFrame(list(enumerate([*ODD_PAYMENTS, "x" * 300])), "id int, payment_type string")
+
+    def rows(**options):
+        return sorted(tuple(r) for r in lake.read(spark, path, schema, batched=True, **options).collect())
+
+    for batch in (0, 1, 3):
+        lake.write_batch(df.unionByName(df), path, batch, run_id="first")
+    lake.append(df, path)
+    before = rows()
+    lake.compact(spark, path, schema)
+    assert rows() == before
+    files = {(r[1], r[4]) for r in rows(files=True)}
+    assert len(files) == len({f for _, f in files}) == len({p for p, _ in files})
+
+    # A batch stored before is replayed, then new ones come, one of them between compacted ones.
+    lake.write_batch(df.unionByName(df), path, 1, run_id="first")
+    assert rows() == before
+    for batch in (2, 4):
+        lake.write_batch(df.limit(2), path, batch, run_id="first")
+    after = rows()
+    assert len(after) == len(before) + 4
+    lake.compact(spark, path, schema, target_bytes=100)
+    assert rows() == after
+
+
+def test_unfinished_compaction_changes_nothing(spark, scratch, monkeypatch):
+    schema, path = T.StructType([T.StructField("id", T.IntegerType())]), f"{scratch}/lake"
+    df = spark.createDataFrame([(i, "card") for i in range(50)], "id int, payment_type string")
+    lake.write_batch(df, path, 0)
+    content = lake._content
+
+    def late(rows):
+        # Another writer changes the batch while it is being compacted.
+        found = content(rows)
+        lake.write_batch(df.limit(40), path, 0)
+        return found
+
+    monkeypatch.setattr(lake, "_content", late)
+    with pytest.raises(lake.CompactionError):
+        lake.compact(spark, path, schema)
+    monkeypatch.undo()
+    assert lake.read(spark, path, schema).count() == 40
+    lake.compact(spark, path, schema)
+    assert lake.read(spark, path, schema).count() == 40
+
+
 def test_file_topics_write_read_and_offsets(spark, scratch):
     topics = FileTopics(root=scratch)
     msgs = spark.createDataFrame([("k1", "v1"), ("k2", "v2")], "msg_key string, msg_value string")

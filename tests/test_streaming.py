@@ -16,6 +16,7 @@ from ridewatch.streaming.detect import (
     Sinks,
     handle_batch,
     read_detection_lake,
+    run_backfill,
     start_detection,
 )
 
@@ -85,6 +86,18 @@ def test_batch_handler_routes_every_message(spark, scratch):
     assert spark.read.parquet(sinks.quarantine_path).count() == 5
 
 
+def test_backfill_in_parts_equals_one_batch_and_replaces_itself(spark, scratch):
+    model, env, sinks = small_model(spark), envelopes(spark, payloads()), sinks_under(scratch)
+    expected = sorted(scored_messages(spark, env, model).select(*SCORED_COLUMNS).collect())
+    for _ in range(2):
+        run_backfill(spark, env, model, sinks, batch_offsets=7)
+        rows = read_detection_lake(spark, sinks.lake_path)
+        assert sorted(rows.select(*SCORED_COLUMNS).collect()) == expected
+        assert spark.read.parquet(sinks.quarantine_path).count() == 5
+    assert rows.select("batch_id").distinct().count() > 3
+    run_backfill(spark, env.limit(0), model, sinks)
+
+
 def test_empty_batch_writes_nothing(spark, scratch):
     import os
 
