@@ -26,24 +26,26 @@ def drop_boilerplate(
 ) -> DataFrame:
     """Remove from each text the lines that its site shows on more than ``ratio`` of its pages.
 
-    Lines are compared without surrounding blanks; a line counts once a page.
-    All rows stay, with their columns, the shortened text, and ``lines`` and
-    ``lines_removed`` (which replace columns of those names). Empty lines stay.
-    A null text stays null with no lines; rows without a site form one site.
-    Repeated rows are pages of their own.
+    Lines are compared without surrounding blanks; a line counts once a page, and
+    pages of one text count as one page: the content of a page that is copied
+    often is no boilerplate. All rows stay, with their columns, the shortened
+    text, and ``lines`` and ``lines_removed`` (which replace columns of those
+    names). Empty lines stay. A null text stays null with no lines; rows without a
+    site form one site. Repeated rows are copies of one page.
 
     Counts are summed before they are shuffled. On a site with k lines a page at
     most k / ratio lines can pass, so each site's list is short; the lists are
     broadcast while they are few and joined by a shuffle beyond that.
     """
     pages = packed(docs, site=F.col(site_col), text=F.col(text_col))
-    total = pages.groupBy("site").agg(F.count("*").alias("pages"))
+    page = F.xxhash64("text").alias("page")
+    total = pages.select("site", page).groupBy("site").agg(F.count_distinct("page").alias("pages"))
     blank = F.xxhash64(F.lit(""))
     counts = (
-        pages.select("site", F.explode(F.array_distinct(_keys(F.col("text")))).alias("line"))
+        pages.select("site", page, F.explode(_keys(F.col("text"))).alias("line"))
         .where(F.col("line") != blank)
         .groupBy("site", "line")
-        .agg(F.count("*").alias("seen"))
+        .agg(F.count_distinct("page").alias("seen"))
         .where(F.col("seen") >= least_pages)
     )
     common = counts.alias("c").join(total.alias("t"), F.col("c.site").eqNullSafe(F.col("t.site")))

@@ -142,6 +142,12 @@ def test_boilerplate_lines_go_only_where_their_site_repeats_them(spark):
     assert found.columns[:5] == docs.columns and found.count() == len(rows)
 
 
+def test_a_page_that_is_copied_often_keeps_its_content(spark):
+    pages = [f"Menu\nstory {i}" for i in range(10)] + ["Menu\nthe copied story\nand its end"] * 40
+    found = drop_boilerplate(documents(spark, [p for p in pages for _ in range(2)]), ratio=0.5)
+    assert {r["text"] for r in found.collect()} == {*(f"story {i}" for i in range(10)), "the copied story\nand its end"}
+
+
 # ------------------------------------------------------------ contamination
 @pytest.mark.parametrize("block_words", [10, 10**6])
 def test_benchmark_passages_match_plain_search(spark, block_words):
