@@ -54,8 +54,12 @@ def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, base_dir: str)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
-    """Place the tokens of all documents left in sequences of 4096."""
-    return pack_documents(docs)
+    """Place the tokens of all documents left in sequences of 4096.
+
+    Fewer strings are remembered than by default, as the Python workers still hold
+    what the stages before have loaded.
+    """
+    return pack_documents(docs, remembered=250_000)
 
 
 STAGES = [

@@ -41,7 +41,8 @@ class WordTokenizer:
     ids as little-endian 32-bit numbers.
     """
 
-    def __init__(self, definition: str, known: dict[bytes, bytes]):
+    def __init__(self, definition: str, known: dict[bytes, bytes], remembered: int = REMEMBERED):
+        self.remembered = remembered
         self.full = Tokenizer.from_str(definition)
         self.words = Tokenizer(self.full.model)
         self.words.pre_tokenizer = pre_tokenizers.Sequence(
@@ -79,7 +80,7 @@ class WordTokenizer:
         """The ids of each text."""
         strings = [t.split() for t in texts]
         different = set().union(*strings)
-        if len(self.known) > REMEMBERED:
+        if len(self.known) > self.remembered:
             self.known.clear()
         self._learn(list(different.difference(self.known)))
         return [b"".join(map(self.known.__getitem__, s)) for s in strings]
@@ -97,7 +98,9 @@ def _groups(texts: pa.Array, size: int = 1 << 20):
     yield group
 
 
-def token_pieces(spark: SparkSession, text: Column, tokenizer: str | None = None, capacity: int = CAPACITY) -> Column:
+def token_pieces(
+    spark: SparkSession, text: Column, tokenizer: str | None = None, capacity: int = CAPACITY, remembered: int = REMEMBERED
+) -> Column:
     """``array<struct(piece, start, length, ids_crc32)>``: a document's ids and its end mark, cut where too long.
 
     ``tokenizer`` is the path of a tokenizers file, by default ``word_bpe_49k.json``
@@ -113,7 +116,7 @@ def token_pieces(spark: SparkSession, text: Column, tokenizer: str | None = None
         state = shared.value
         if "encoder" not in state:
             os.environ["TOKENIZERS_PARALLELISM"] = "false"
-            state["encoder"] = WordTokenizer(state["definition"], {})
+            state["encoder"] = WordTokenizer(state["definition"], {}, remembered)
         encode = state["encoder"].encode
         end, step = np.array([END], "<u4").tobytes(), 4 * capacity
         offsets, starts, sizes, sums = [0], [], [], []
@@ -235,6 +238,7 @@ def pack_documents(
     tokenizer: str | None = None,
     capacity: int = CAPACITY,
     tries: int = TRIES,
+    remembered: int = REMEMBERED,
 ) -> DataFrame:
     """One row a piece: ``(id, piece, start, length, ids_crc32, sequence_id, offset)``.
 
@@ -243,10 +247,12 @@ def pack_documents(
     an empty table gives no sequences.
 
     Only lengths travel, not ids. They are dealt round to tasks of about
-    ``TASK_SEQUENCES`` sequences, and each task packs its own.
+    ``TASK_SEQUENCES`` sequences, and each task packs its own. ``remembered``
+    strings stay in each Python worker's memory with their ids, about 200 bytes
+    each; fewer cost time, not results.
     """
     spark = docs.sparkSession
-    pieces = F.explode(token_pieces(spark, F.col(text_col), tokenizer, capacity)).alias("p")
+    pieces = F.explode(token_pieces(spark, F.col(text_col), tokenizer, capacity, remembered)).alias("p")
     pieces = stored(docs.select(F.col(id_col).alias("id"), pieces).select("id", "p.*"), "pieces")
     total = pieces.agg(F.sum("length")).first()[0] or 0
     dealt = pieces.repartition(1 + total // (capacity * TASK_SEQUENCES))
