@@ -7,6 +7,7 @@ import re
 import sys
 import zlib
 from bisect import bisect_right
+from math import gcd
 
 import numpy as np
 import pyarrow as pa
@@ -161,43 +162,43 @@ def complete(shelf: Shelf, room: int, tries: int = TRIES) -> list[int]:
 
     Fillings are tried depth first, longest documents first, so the first is the
     best-fit one; it stays until another wastes less. Skipped are fillings that
-    leave room for a document still on the shelf, since adding it is never worse,
-    and branches in which even all documents left cannot beat the best waste.
-    The search ends with a full sequence or after ``tries`` fillings.
+    leave room for a document still on the shelf, since adding it is never worse.
+    The search ends with the least waste that the sum and the common divisor of the
+    lengths left allow, or after ``tries`` fillings. A sequence may hold thousands
+    of short documents, so the search keeps its own stack.
     """
+    lengths, rows = shelf.lengths, shelf.rows
+    if room in rows:
+        return [room]
     best: list[int] = []
     waste, left = room, tries
-    lengths, rows = shelf.lengths, shelf.rows
+    least = max(room - shelf.total, room % (gcd(*lengths) or 1))
     used: dict[int, int] = {}
     chosen: list[int] = []
-
-    def fill(room: int, longest: int) -> None:
-        nonlocal best, waste, left
-        if room in rows and room <= longest and len(rows[room]) > used.get(room, 0):
-            best, waste = [*chosen, room], 0
-            return
-        i = bisect_right(lengths, min(room, longest)) - 1
-        leaf = True
-        if room - (shelf.total - sum(chosen)) >= waste:
-            return
-        while i >= 0 and waste and left > 0:
-            n = lengths[i]
+    # For each length chosen, the room before it and the next shorter length to try in its place.
+    above: list[tuple[int, int]] = []
+    i, leaf = bisect_right(lengths, room) - 1, True
+    while waste > least and left > 0:
+        while i >= 0 and len(rows[lengths[i]]) == used.get(lengths[i], 0):
             i -= 1
-            free = len(rows[n]) - used.get(n, 0)
-            if not free:
-                continue
-            leaf = False
+        if i >= 0:
+            n = lengths[i]
             used[n] = used.get(n, 0) + 1
             chosen.append(n)
-            fill(room - n, n)
-            chosen.pop()
-            used[n] -= 1
+            above.append((room, i - 1))
+            room -= n
+            if room <= n and len(rows.get(room, ())) > used.get(room, 0):
+                return [*chosen, room]
+            i, leaf = bisect_right(lengths, min(room, n)) - 1, True
+            continue
         if leaf:
             left -= 1
             if room < waste:
                 best, waste = list(chosen), room
-
-    fill(room, room)
+        if not above:
+            break
+        used[chosen.pop()] -= 1
+        (room, i), leaf = above.pop(), False
     return best
 
 

@@ -211,6 +211,11 @@ def test_packing_finds_perfect_fillings():
     assert pack([], 100) == []
 
 
+def test_sequences_hold_thousands_of_short_documents():
+    assert pack([1] * 10_000, 4096) == [divmod(i, 4096) for i in range(10_000)]
+    assert len({s for s, _ in pack([3] * 5_000, 4096)}) == 4
+
+
 # ------------------------------------------------------------------ archive
 def test_archives_read_back_as_written(spark, scratch):
     texts = odd_texts()
