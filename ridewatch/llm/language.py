@@ -159,17 +159,19 @@ def fit_languages(
 ) -> LanguageModel:
     """Learn languages from labelled texts; rows without a text or a label are ignored.
 
-    Of each language about ``sample_texts`` whole texts are drawn by a hash of
-    the text, and ``sample_chars`` characters of their distinct words kept. The
-    sample is all that reaches the driver; it does not grow with the table.
+    Of each language about ``sample_texts`` different texts are drawn by a hash of
+    the text, and ``sample_chars`` characters of their distinct words kept. Copies
+    of a text count once. The sample is all that reaches the driver; it does not
+    grow with the table.
     """
     rows = docs.select(F.col(text_col).alias("text"), F.col(lang_col).alias("lang")).dropna()
-    sizes = {r["lang"]: r["count"] for r in rows.groupBy("lang").count().collect()}
-    draw = F.pmod(F.xxhash64("text", F.lit("draw")), F.lit(1 << 30)) / float(1 << 30)
+    code = F.xxhash64("text", F.lit("draw"))
+    sizes = dict(rows.groupBy("lang").agg(F.count_distinct(code)).collect())
+    draw = F.pmod(code, F.lit(1 << 30)) / float(1 << 30)
     texts: dict[str, list[str]] = {}
     if sizes:
         share = F.create_map(*(F.lit(x) for k, n in sizes.items() for x in (k, sample_texts / n)))
-        drawn = rows.where(draw < F.try_element_at(share, "lang")).withColumn("draw", draw)
-        for r in drawn.orderBy("draw", "text").limit(2 * sample_texts * len(sizes)).collect():
+        drawn = rows.where(draw < F.try_element_at(share, "lang")).distinct().withColumn("draw", draw)
+        for r in sorted(drawn.collect(), key=lambda r: (r["draw"], r["text"])):
             texts.setdefault(r["lang"], []).append(r["text"])
     return LanguageModel(docs.sparkSession, learn(texts, sample_chars))

@@ -312,6 +312,18 @@ def test_languages_of_unseen_texts(spark):
     assert found.select(empty.predict(F.col("text"))["lang"]).distinct().collect() == [("und",)]
 
 
+def test_languages_with_a_text_copied_often_are_learned(spark):
+    draw, letters = random.Random(10), {"xx": "abcdefg", "yy": "hijklmn", "zz": "opqrstu"}
+    rows = [(words(draw, 20, letters[k]), k, 1) for k in ("xx", "yy") for _ in range(200)]
+    rows += [(words(draw, 20, letters[k]), k, 200_000) for k in ("yy", "zz")]
+    docs = spark.createDataFrame(rows, "text string, lang string, copies int")
+    docs = docs.withColumn("copy", F.explode(F.sequence(F.lit(1), "copies")))
+    model = fit_languages(docs, sample_texts=20)
+    assert model.langs == ["xx", "yy", "zz"]
+    texts = spark.createDataFrame([(words(draw, 30, letters[k]), k) for k in letters for _ in range(10)], "text string, lang string")
+    assert texts.where(model.predict(F.col("text"))["lang"] != F.col("lang")).count() == 0
+
+
 def test_quality_of_unseen_texts(spark):
     draw = random.Random(9)
 
