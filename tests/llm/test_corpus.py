@@ -269,6 +269,30 @@ def test_blocks_spread_over_aliases_unless_one_is_allowed(spark):
     assert got[9][2:] == (None, "allow") and got[10] == ("net", "", None, "allow")
 
 
+def test_blocks_reach_aliases_that_are_written_otherwise(spark):
+    def link(to):
+        return f'<link rel="canonical" href="{to}">'
+
+    bad = link("https://bad.net/")
+    rows = [
+        (1, "https://a.com/p?x=1&y=2", bad),
+        (2, "https://b.com/1", link("https://a.com/p?x=1&amp;y=2")),
+        (3, "https://b.com/2", link("HTTPS://A.com/p?x=1&#038;y=2")),
+        (4, "https://b.com/u/v/w", link("../../t/./s/..")),
+        (5, "HTTPS://B.com/t/", bad),
+        (6, "https://b.com/3", link("https://C.com")),
+        (7, "https://c.com/../", bad),
+        (8, "https://b.com/P", None),
+        (9, "https://b.com/4", link("https://b.com/p")),
+        (10, "https://b.com/p", bad),
+        (11, "https://d.com/x", None),
+        (12, "https://b.com/5", link("https://a.com/p?x=1")),
+    ]
+    edges = spark.createDataFrame([("https://D.com/y/../x", "https://BAD.net/")], "a string, b string")
+    found = judge_urls(spark.createDataFrame(rows, "page_id int, url string, html string"), edges=edges)
+    assert {r["page_id"] for r in found.collect() if r["verdict"] == "allow"} == {8, 12}
+
+
 # ------------------------------------------------------------------- search
 @pytest.mark.parametrize("block", [3, 1000])
 def test_search_matches_all_products(spark, block):
