@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from ridewatch.llm import archive
 from ridewatch.llm.boilerplate import drop_boilerplate
 from ridewatch.llm.contamination import find_passages
+from ridewatch.llm.infilling import rearrange, restored
 from ridewatch.llm.language import fit_languages
 from ridewatch.llm.packing import pack_documents
 from ridewatch.llm.quality import fit_quality, text_statistics
@@ -104,3 +105,18 @@ def document_quality(spark: SparkSession, base_dir: str) -> DataFrame:
     model = fit_quality(docs.where("not held_out").join(labels, "doc_id"))
     scored = docs.select("doc_id", "held_out", model.score(F.col("stats")).alias("score"))
     return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
+
+
+def infilling_documents(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document rearranged for infilling, with digests of the output and of the text restored from it."""
+    docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
+    made = rearrange(docs).select("doc_id", "infilling.*")
+    return made.select(
+        "doc_id",
+        "n",
+        "form",
+        "prefix_chars",
+        "middle_chars",
+        F.sha2(F.encode("output", "UTF-8"), 256).alias("output_sha256"),
+        F.sha2(F.encode(restored(F.col("output"), F.col("form")), "UTF-8"), 256).alias("restored_sha256"),
+    )
