@@ -10,6 +10,7 @@ from ridewatch.llm.boilerplate import drop_boilerplate
 from ridewatch.llm.contamination import find_passages
 from ridewatch.llm.infilling import rearrange, restored
 from ridewatch.llm.language import fit_languages
+from ridewatch.llm.overlap import overlapping_documents
 from ridewatch.llm.packing import pack_documents
 from ridewatch.llm.quality import fit_quality, text_statistics
 from ridewatch.llm.repeats import drop_repeats
@@ -120,3 +121,8 @@ def infilling_documents(spark: SparkSession, base_dir: str) -> DataFrame:
         F.sha2(F.encode("output", "UTF-8"), 256).alias("output_sha256"),
         F.sha2(F.encode(restored(F.col("output"), F.col("form")), "UTF-8"), 256).alias("restored_sha256"),
     )
+
+
+def overlapping_texts(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Every document's number of word triples and its group of documents that share nine tenths of them."""
+    return overlapping_documents(read_table(spark, base_dir, "documents"))
