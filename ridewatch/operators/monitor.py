@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ridewatch.operators.forest import ForestModel
-from ridewatch.operators.quantiles import interpolated_quantile
+from ridewatch.operators.quantiles import interpolated_quantiles
 
 #: Scores this close to the highest count as equal to it.
 SCORE_TIE = 1e-9
@@ -21,7 +21,8 @@ def usual_values(rows: DataFrame, features: list[str]) -> dict[str, float | None
     """The exact median of each feature; null for a table without rows."""
     values = rows.select(*[F.col(f).cast("double").alias(f) for f in features]).persist()
     try:
-        return {f: interpolated_quantile(values, f, 0.5)["value"] for f in features}
+        found = interpolated_quantiles(values, {f: [0.5] for f in features})
+        return {f: found[f]["values"][0] for f in features}
     finally:
         values.unpersist()
 

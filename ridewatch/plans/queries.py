@@ -42,7 +42,7 @@ from ridewatch.functions.records import (
 from ridewatch.operators import forest as fo
 from ridewatch.operators import generate as gen
 from ridewatch.operators import metrics as mx
-from ridewatch.operators.quantiles import interpolated_quantile
+from ridewatch.operators.quantiles import interpolated_quantile, interpolated_quantiles
 from ridewatch.operators.scoring import (
     POSITION,
     QUARANTINE_COLUMNS,
@@ -345,7 +345,11 @@ def score_quantiles_approx(spark: SparkSession, base: str) -> DataFrame:
 def lake_append(spark: SparkSession, base: str) -> DataFrame:
     """Scored trips appended to an empty lake folder partitioned by payment_type, read back."""
     path = run_dir(spark, "lake")
-    lake.append(scored(spark, base), path)
+    rows = scored(spark, base).persist()
+    try:
+        lake.append(rows, path)
+    finally:
+        rows.unpersist()
     return lake.read(spark, path, lake_schema()).select(*SCORED_COLUMNS)
 
 
@@ -419,19 +423,17 @@ def contamination_sweep(spark: SparkSession, base: str, model_id: int = DEFAULT_
     model = saved_model(spark, base, model_id)
     rows = history_rows(reviewed_trips(spark, base))
     scores = rows.select("label", model.score_column(spark).alias("s")).persist()
-    out = []
     try:
-        for q in CONTAMINATION_LEVELS:
-            res = interpolated_quantile(scores, "s", q)
-            t = res["value"]
-            c = scores.filter(F.col("s") < F.lit(t)).agg(
-                F.count("*").alias("flagged"),
-                F.count_if(F.col("label").isNotNull() & (F.col("label") != "normal")).alias("outliers"),
-                F.count_if(F.col("label") == "normal").alias("normals"),
-            ).first()
-            out.append((float(q), t, int(c["flagged"]), int(c["outliers"]), int(c["normals"])))
+        thresholds = interpolated_quantiles(scores, {"s": CONTAMINATION_LEVELS})["s"]["values"]
+        counts = []
+        for t in thresholds:
+            below = F.col("s") < F.lit(t)
+            outlier = F.col("label") != "normal"
+            counts += [F.count_if(below), F.count_if(below & outlier), F.count_if(below & (F.col("label") == "normal"))]
+        flagged = scores.agg(*(c.alias(f"n{i}") for i, c in enumerate(counts))).first()
     finally:
         scores.unpersist()
+    out = [(q, t, *flagged[3 * i : 3 * i + 3]) for i, (q, t) in enumerate(zip(CONTAMINATION_LEVELS, thresholds))]
     return spark.createDataFrame(
         out, "contamination double, threshold double, flagged long, flagged_outliers long, flagged_normals long"
     )

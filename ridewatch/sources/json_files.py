@@ -10,13 +10,17 @@ either layout, is unreadable as a whole.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from functools import reduce
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from ridewatch.functions.encode import JSON_OPTIONS, row_json
 from ridewatch.functions.records import TRIP_FIELDS, coerce_trips, decode_trips, fence
 
+#: Numbers that stand for the bare tokens of JSON writers without a number for them, while an array is split.
+TOKENS = {"NaN": "7" * 41, "Infinity": "8" * 41}
 READ_OPTIONS = {"timestampNTZFormat": "yyyy-MM-dd'T'HH:mm:ss[.SSSSSS]"}
 
 
@@ -40,6 +44,18 @@ def body_as_array(body, name):
     return F.when(name.endswith(".jsonl"), lines).otherwise(body)
 
 
+def split_objects(array: Column) -> Column:
+    """The elements of a JSON array as texts, or null if it is not complete.
+
+    Splitting writes each element anew, which would turn a bare ``NaN`` or
+    ``Infinity`` into text; so these travel as numbers that no export holds.
+    """
+    for token, number in TOKENS.items():
+        array = F.regexp_replace(array, rf"(?<=[:\[,\s-]){token}(?=\s*[,}}\]])", number)
+    objects = F.from_json(array, T.ArrayType(T.StringType()))
+    return F.transform(objects, lambda o: reduce(lambda text, t: F.replace(text, F.lit(t[1]), F.lit(t[0])), TOKENS.items(), o))
+
+
 def parse_trip_files(files: DataFrame, name_col: str = "file_name", body_col: str = "body"):
     """Trip objects of each readable file, typed as decoded trips.
 
@@ -48,7 +64,7 @@ def parse_trip_files(files: DataFrame, name_col: str = "file_name", body_col: st
     left out; ``unreadable`` lists files
     whose body is not complete JSON. An empty array yields no rows and no error.
     """
-    arr = F.from_json(body_as_array(F.col(body_col), F.col(name_col)), T.ArrayType(T.StringType()))
+    arr = split_objects(body_as_array(F.col(body_col), F.col(name_col)))
     parsed = fence(files.select(F.col(name_col).alias("file_name"), arr.alias("_objects")))
     unreadable = parsed.filter(F.col("_objects").isNull()).select("file_name")
     objects = parsed.select("file_name", F.posexplode("_objects").alias("position", "_object"))

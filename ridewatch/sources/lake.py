@@ -55,15 +55,40 @@ def _folder(payment_type: Column) -> Column:
     return F.when(long, F.concat(F.lit(HASHED), F.sha2(payment_type, 256))).otherwise(payment_type)
 
 
-def append(scored: DataFrame, path: str) -> None:
+def _row_bytes(rows: DataFrame) -> Column:
+    """About the bytes a row takes in a file: its texts, and eight for each other value."""
+    texts = [F.coalesce(F.octet_length(f.name), F.lit(0)) for f in rows.schema.fields if isinstance(f.dataType, T.StringType)]
+    return sum(texts, F.lit(8 * (len(rows.columns) - len(texts))))
+
+
+def spread(rows: DataFrame, target_bytes: int = TARGET_BYTES) -> DataFrame:
+    """``rows`` dealt out so that a write has one file per payment type, and more for types above ``target_bytes``.
+
+    There are at most as many large types as the rows hold target sizes, so their
+    list is small. ``rows`` are read twice.
+    """
+    sizes = rows.groupBy(F.col(PARTITION).alias("of")).agg(F.sum(_row_bytes(rows)).alias("bytes"))
+    large = F.broadcast(sizes.where(F.col("bytes") > target_bytes))
+    part = F.pmod(F.xxhash64(*rows.columns), F.coalesce(F.ceil(F.col("bytes") / target_bytes), F.lit(1)))
+    dealt = rows.join(large, F.col(PARTITION).eqNullSafe(F.col("of")), "left").withColumn("part", part)
+    return dealt.repartition(PARTITION, "part").select(rows.columns)
+
+
+def append(scored: DataFrame, path: str, target_bytes: int = TARGET_BYTES) -> None:
     """Append rows to the lake, whatever wrote to it before."""
-    write_batch(scored, path, 0, run_id=f"append-{uuid.uuid4().hex}")
+    write_batch(scored, path, 0, f"append-{uuid.uuid4().hex}", target_bytes)
 
 
-def write_batch(scored: DataFrame, path: str, batch_id: int, run_id: str = "batch") -> None:
-    """Write one micro-batch of a run replay-safely: its earlier output, if any, is replaced."""
+def write_batch(
+    scored: DataFrame, path: str, batch_id: int, run_id: str = "batch", target_bytes: int = TARGET_BYTES
+) -> None:
+    """Write one micro-batch of a run replay-safely: its earlier output, if any, is replaced.
+
+    The rows are read twice, so cache them if they are costly to make.
+    """
     (
-        scored.withColumn(EXACT, F.when(_folder(F.col(PARTITION)) != F.col(PARTITION), F.col(PARTITION)))
+        spread(scored, target_bytes)
+        .withColumn(EXACT, F.when(_folder(F.col(PARTITION)) != F.col(PARTITION), F.col(PARTITION)))
         .withColumn(PARTITION, _folder(F.col(PARTITION)))
         .withColumn(RUN, F.lit(run_id))
         .withColumn(BATCH, F.lit(int(batch_id)).cast("long"))

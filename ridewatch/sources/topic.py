@@ -16,12 +16,17 @@ written once and run against either.
 
 from __future__ import annotations
 
+import json
+import uuid
+from collections.abc import Iterable
 from dataclasses import dataclass, field
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from ridewatch.sources.tables import read_if_present
+
 ENVELOPE_SCHEMA = T.StructType(
     [
         T.StructField("topic", T.StringType()),
@@ -36,6 +41,14 @@ ENVELOPE_COLUMNS = ["kafka_partition", "kafka_offset", "broker_ts", "msg_key", "
 
 EARLIEST = "earliest"
 LATEST = "latest"
+#: The offset that means a Kafka partition's earliest message.
+FROM_EARLIEST = -2
+#: Rows that :func:`monotonically_increasing_id` numbers within a task.
+TASK_ROWS = 1 << 33
+POSITIONS = "run_id string, next long"
+
+#: Landed files lie in a topic's folder itself, written messages in folders by run and batch.
+ALL_FOLDERS = ("recursiveFileLookup", "true")
 
 
 def offsets_predicate(starting: dict | None):
@@ -70,7 +83,7 @@ class FileTopics:
         self, spark: SparkSession, topic: str, starting: str | dict = EARLIEST
     ) -> DataFrame:
         """Batch read of one topic from ``earliest``, ``latest`` or per-partition offsets."""
-        df = spark.read.schema(ENVELOPE_SCHEMA).parquet(self.path(topic))
+        df = spark.read.schema(ENVELOPE_SCHEMA).option(*ALL_FOLDERS).parquet(self.path(topic))
         df = df.filter(F.col("topic") == F.lit(topic))
         if starting == LATEST:
             # Nothing already landed lies at or after the end of the topic.
@@ -93,7 +106,7 @@ class FileTopics:
         """
         if starting == LATEST:
             raise ValueError("file topics stream from the earliest file; use offsets or Kafka for latest")
-        reader = spark.readStream.schema(ENVELOPE_SCHEMA)
+        reader = spark.readStream.schema(ENVELOPE_SCHEMA).option(*ALL_FOLDERS)
         if max_files_per_trigger:
             reader = reader.option("maxFilesPerTrigger", int(max_files_per_trigger))
         df = reader.parquet(self.path(topic)).filter(F.col("topic") == F.lit(topic))
@@ -112,24 +125,47 @@ class FileTopics:
             writer = writer.option("maxRecordsPerFile", int(self.max_records_per_file))
         writer.parquet(self.path(topic))
 
-    def write(self, messages: DataFrame, topic: str, batch_id: int | None = None) -> None:
-        """Append ``(msg_key, msg_value)`` rows to a topic folder.
+    def _positions(self, topic: str) -> str:
+        return f"{self.root.rstrip('/')}/_positions/{topic}"
+
+    def _note(self, spark: SparkSession, topic: str, run_id: str, following: int) -> None:
+        """Keep the first offset free after a run's latest write."""
+        row = spark.range(0, 1, 1, 1).select(F.lit(run_id).alias("run_id"), F.lit(following).cast("long").alias("next"))
+        row.write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy("run_id").parquet(
+            self._positions(topic)
+        )
+
+    def write(self, messages: DataFrame, topic: str, batch_id: int | None = None, run_id: str | None = None) -> None:
+        """Add ``(msg_key, msg_value)`` rows to a topic; the same run and batch again replace their messages.
 
-        The file transport has no broker to assign positions: partition is the
-        writing task and offset a per-write increasing number.
+        The partition is the writing task. Offsets follow on the highest given so
+        far, so no two messages ever share a position. One writer at a time may
+        write to a topic. Without a batch, the rows are a run of their own.
         """
+        spark = messages.sparkSession
+        run_id = run_id or (f"write-{uuid.uuid4().hex}" if batch_id is None else "batch")
+        known = read_if_present(spark, self._positions(topic), POSITIONS)
+        first = known.agg(F.max("next")).first()[0] or 0
+        if batch_id is None:
+            # If this write stops before its messages are counted, no later one replaces them. So it
+            # takes as many offsets as a task can give until then.
+            self._note(spark, topic, run_id, first + TASK_ROWS)
+        count = Observation()
         out = messages.select(
             F.lit(topic).alias("topic"),
             F.spark_partition_id().alias("kafka_partition"),
-            F.monotonically_increasing_id().alias("kafka_offset"),
+            (F.monotonically_increasing_id() % TASK_ROWS + first).alias("kafka_offset"),
             F.current_timestamp().alias("broker_ts"),
             F.col("msg_key").cast("string"),
             F.col("msg_value").cast("string"),
-        )
-        writer = out.write.mode("append")
+        ).observe(count, F.max("kafka_offset").alias("last"))
+        keyed = out.withColumn("run_id", F.lit(run_id)).withColumn("batch_id", F.lit(int(batch_id or 0)))
+        writer = keyed.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
         if self.max_records_per_file:
             writer = writer.option("maxRecordsPerFile", int(self.max_records_per_file))
-        writer.parquet(self.path(topic))
+        writer.partitionBy("run_id", "batch_id").parquet(self.path(topic))
+        last = count.get.get("last")
+        self._note(spark, topic, run_id, first if last is None else last + 1)
 
 
 @dataclass
@@ -143,12 +179,6 @@ class KafkaTopics:
     bootstrap_servers: str
     options: dict = field(default_factory=dict)
 
-    def _from(self, envelopes: DataFrame, starting: str | dict) -> DataFrame:
-        """The messages at or after a starting position, among those present when a batch read starts."""
-        if starting == LATEST:
-            return envelopes.filter(F.lit(False))
-        return envelopes.filter(offsets_predicate(starting)) if isinstance(starting, dict) else envelopes
-
     def _envelopes(self, df: DataFrame) -> DataFrame:
         return df.select(
             F.col("partition").alias("kafka_partition"),
@@ -158,22 +188,34 @@ class KafkaTopics:
             F.col("value").cast("string").alias("msg_value"),
         )
 
-    def read(self, spark: SparkSession, topic: str, starting: str | dict = EARLIEST) -> DataFrame:
+    def read_options(self, topic: str, starting: str | dict, partitions: Iterable[int] = ()) -> dict[str, str]:
+        """Connector options of a read that fetches only messages from ``starting`` on.
+
+        The connector wants an offset for every partition of the topic, so with
+        offsets, ``partitions`` must name them all; those without one start at their earliest message.
+        """
+        if isinstance(starting, dict):
+            named = {int(p): int(o) for p, o in starting.items()}
+            if not set(named) <= set(partitions):
+                raise ValueError(f"name all partitions of {topic} to read from offsets")
+            starting = json.dumps({topic: {str(p): named.get(p, FROM_EARLIEST) for p in sorted(partitions)}})
+        return {
+            "kafka.bootstrap.servers": self.bootstrap_servers,
+            "subscribe": topic,
+            "startingOffsets": starting,
+            **self.options,
+        }
+
+    def read(
+        self, spark: SparkSession, topic: str, starting: str | dict = EARLIEST, partitions: Iterable[int] = ()
+    ) -> DataFrame:
         """Batch read of a topic from a starting position up to its current end.
 
-        The connector reads batches from ``earliest`` only or from offsets that
-        name every partition, so offsets are applied as a filter, and ``latest`` gives no rows.
+        Offsets need the ids of all ``partitions``. Nothing lies at or after ``latest`` yet, so it gives no rows.
         """
-        reader = (
-            spark.read.format("kafka")
-            .option("kafka.bootstrap.servers", self.bootstrap_servers)
-            .option("subscribe", topic)
-            .option("startingOffsets", EARLIEST)
-            .option("endingOffsets", "latest")
-        )
-        for k, v in self.options.items():
-            reader = reader.option(k, v)
-        return self._from(self._envelopes(reader.load()), starting)
+        options = self.read_options(topic, EARLIEST if starting == LATEST else starting, partitions)
+        df = self._envelopes(spark.read.format("kafka").options(**options, endingOffsets=LATEST).load())
+        return df.filter(F.lit(False)) if starting == LATEST else df
 
     def read_stream(
         self,
@@ -181,24 +223,16 @@ class KafkaTopics:
         topic: str,
         starting: str | dict = LATEST,
         max_offsets_per_trigger: int | None = None,
+        partitions: Iterable[int] = (),
     ) -> DataFrame:
-        """Streaming read; ``max_offsets_per_trigger`` bounds each micro-batch."""
-        reader = (
-            spark.readStream.format("kafka")
-            .option("kafka.bootstrap.servers", self.bootstrap_servers)
-            .option("subscribe", topic)
-            .option("startingOffsets", LATEST if starting == LATEST else EARLIEST)
-            .option("failOnDataLoss", "true")
-        )
+        """Streaming read; ``max_offsets_per_trigger`` bounds each micro-batch, offsets need all ``partitions``."""
+        options = {"failOnDataLoss": "true"} | self.read_options(topic, starting, partitions)
         if max_offsets_per_trigger:
-            reader = reader.option("maxOffsetsPerTrigger", int(max_offsets_per_trigger))
-        for k, v in self.options.items():
-            reader = reader.option(k, v)
-        envelopes = self._envelopes(reader.load())
-        return envelopes if starting == LATEST else self._from(envelopes, starting)
+            options["maxOffsetsPerTrigger"] = str(int(max_offsets_per_trigger))
+        return self._envelopes(spark.readStream.format("kafka").options(**options).load())
 
-    def write(self, messages: DataFrame, topic: str, batch_id: int | None = None) -> None:
-        """Send ``(msg_key, msg_value)`` rows to a topic."""
+    def write(self, messages: DataFrame, topic: str, batch_id: int | None = None, run_id: str | None = None) -> None:
+        """Send ``(msg_key, msg_value)`` rows to a topic; the broker gives positions, and a batch sent again repeats."""
         writer = (
             messages.select(F.col("msg_key").alias("key"), F.col("msg_value").alias("value"))
             .write.format("kafka")
@@ -212,7 +246,14 @@ class KafkaTopics:
         writer.save()
 
 
-def write_if_any(transport, messages: DataFrame, topic: str, rows: int | None = None) -> bool:
+def write_if_any(
+    transport,
+    messages: DataFrame,
+    topic: str,
+    rows: int | None = None,
+    batch_id: int | None = None,
+    run_id: str | None = None,
+) -> bool:
     """Write to ``topic`` only when there is at least one message; returns whether it wrote.
 
     ``rows`` (a count already known, such as a micro-batch metric) avoids an
@@ -220,5 +261,5 @@ def write_if_any(transport, messages: DataFrame, topic: str, rows: int | None =
     """
     has_rows = (rows > 0) if rows is not None else bool(messages.limit(1).count())
     if has_rows:
-        transport.write(messages, topic)
+        transport.write(messages, topic, batch_id, run_id)
     return has_rows

@@ -12,7 +12,8 @@ One handler processes a micro-batch (or any bounded table of envelopes):
 
 Lake, quarantine and metrics are written with dynamic partition overwrite
 keyed by ``batch_id``, so a micro-batch replayed after a failure replaces its
-own earlier output instead of doubling it. Topic writes are at-least-once.
+own earlier output instead of doubling it. So do topics kept in files; on Kafka
+messages may repeat.
 The same handler runs inside ``foreachBatch`` for streams and for each part
 of a backfill.
 """
@@ -131,9 +132,9 @@ def handle_batch(
                 .parquet(sinks.quarantine_path)
             )
         anomalies = encode_messages(valid.filter(F.col("is_anomaly")))
-        write_if_any(sinks.topics, anomalies, sinks.anomaly_topic, rows=m["anomalies"])
+        write_if_any(sinks.topics, anomalies, sinks.anomaly_topic, m["anomalies"], batch_id, run_id)
         normals = encode_messages(valid.filter(~F.col("is_anomaly")))
-        write_if_any(sinks.topics, normals, sinks.normal_topic, rows=m["normals"])
+        write_if_any(sinks.topics, normals, sinks.normal_topic, m["normals"], batch_id, run_id)
         return m
     finally:
         classified.unpersist()

@@ -23,7 +23,8 @@ def start_feed(
     messages = encode_messages(inject_fare_spikes(trips, seed).select(*TRIP_FIELDS))
 
     def publish(batch: DataFrame, batch_id: int) -> None:
-        topics.write(batch, topic)
+        run_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+        topics.write(batch, topic, batch_id, run_id)
 
     writer = messages.writeStream.foreachBatch(publish).option("checkpointLocation", checkpoint)
     return (writer.trigger(availableNow=True) if available_now else writer).start()

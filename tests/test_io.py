@@ -174,6 +174,18 @@ def test_import_both_layouts_and_cut_off_files(spark):
     assert typed.passenger_count == 2 and typed.pickup_datetime == dt.datetime(2024, 6, 15, 14, 30)
 
 
+def test_bare_tokens_survive_the_import(spark):
+    rows = [trip(trip_id="A", tip_amount=float("nan")), trip(trip_id="B", fare_amount=float("-inf"), vendor_id="NaN")]
+    rows += [trip(trip_id="C", tip_amount="NaN", vendor_id="x: NaN, Infinity]")]
+    bodies = [("a.json", json.dumps(rows, indent=1)), ("b.jsonl", "\n".join(map(json.dumps, rows)))]
+    trips, bad = parse_trip_files(spark.createDataFrame(bodies, "file_name string, body string"))
+    assert bad.count() == 0
+    for name in ("a.json", "b.jsonl"):
+        a, b, c = trips.where(F.col("file_name") == name).orderBy("position").collect()
+        assert str(a.tip_amount) == "nan" and b.fare_amount == float("-inf") and b.vendor_id == "NaN"
+        assert c.tip_amount is None and c.vendor_id == "x: NaN, Infinity]"
+
+
 def test_json_array_file_written_in_order(spark, scratch):
     df = spark.createDataFrame([(i, f"T{i}") for i in range(12)], "row_id long, trip_id string")
     path = f"{scratch}/sample"
@@ -197,5 +209,47 @@ def test_kafka_adapter_options_and_envelope(spark):
     )
     (env,) = kafka._envelopes(raw).collect()
     assert (env.kafka_partition, env.kafka_offset, env.msg_key, env.msg_value) == (2, 17, "TXN-1", '{"a": 1}')
-    for starting, rows in [(EARLIEST, 1), (LATEST, 0), ({"2": 17}, 1), ({"2": 18}, 0), ({"0": 99}, 1)]:
-        assert kafka._from(kafka._envelopes(raw), starting).count() == rows
+    options = kafka.read_options("t", {"2": 18, 0: 5}, partitions=range(4))
+    assert json.loads(options["startingOffsets"]) == {"t": {"0": 5, "1": -2, "2": 18, "3": -2}}
+    assert options["kafka.security.protocol"] == "SSL" and options["subscribe"] == "t"
+    for starting in (EARLIEST, LATEST):
+        assert kafka.read_options("t", starting)["startingOffsets"] == starting
+    with pytest.raises(ValueError):
+        kafka.read_options("t", {"2": 18}, partitions=[0, 1])
+
+
+def test_messages_never_share_a_position(spark, scratch):
+    topics = FileTopics(root=scratch)
+    rows = spark.range(40).select(F.concat(F.lit("k"), "id").alias("msg_key"), F.lit("v").alias("msg_value")).repartition(3)
+
+    def messages():
+        return [(r.kafka_partition, r.kafka_offset, r.msg_key) for r in topics.read(spark, "t").collect()]
+
+    topics.write(rows, "t")
+    topics.write(rows, "t", batch_id=0, run_id="first")
+    topics.write(rows.limit(10), "t", batch_id=0, run_id="second")
+    before = messages()
+    assert len({m[:2] for m in before}) == len(before) == 90
+    assert max(m[1] for m in before) < 90
+    # The second batch of a run, and then a replay of it with other rows.
+    topics.write(rows, "t", batch_id=1, run_id="first")
+    assert len({m[:2] for m in messages()}) == 130
+    topics.write(rows.where("msg_key < 'k2'"), "t", batch_id=1, run_id="first")
+    after = messages()
+    assert len({m[:2] for m in after}) == len(after) == 90 + 12
+    assert set(before) < set(after)
+    topics.write(rows.where("msg_key = ''"), "t", batch_id=2, run_id="first")
+    assert sorted(messages()) == sorted(after)
+
+
+def test_a_batch_has_few_files(spark, scratch):
+    path, schema = f"{scratch}/lake", T.StructType([T.StructField("id", T.LongType())])
+    kind = F.when(F.col("id") % 10 == 0, F.concat(F.lit("type "), F.col("id") % 7)).otherwise("card")
+    rows = spark.range(20_000).withColumn("payment_type", kind).repartition(8)
+    lake.write_batch(rows, path, 0, target_bytes=60_000)
+    back = lake.read(spark, path, schema, files=True)
+    files = back.groupBy("payment_type", "file_name").count().collect()
+    size = sum(8 + len(r.payment_type) for r in rows.collect())
+    assert back.count() == 20_000
+    assert 8 < len(files) <= 8 + size / 60_000
+    assert max(r["count"] for r in files) < 9_000

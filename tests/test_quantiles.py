@@ -1,7 +1,13 @@
 import numpy as np
 import pandas as pd
 
-from ridewatch.operators.quantiles import interpolated_quantile, order_statistic
+from ridewatch.operators import quantiles
+from ridewatch.operators.quantiles import (
+    group_quantiles,
+    interpolated_quantile,
+    interpolated_quantiles,
+    order_statistic,
+)
 
 
 def test_order_statistics_match_sorting_with_ties(spark):
@@ -27,3 +33,24 @@ def test_interpolated_quantile_matches_numpy(spark):
 def test_empty_column(spark):
     df = spark.createDataFrame([(None,)], "v double")
     assert interpolated_quantile(df, "v", 0.05) == {"rows": 0, "value": None}
+
+
+def test_many_quantiles_share_their_passes(spark, monkeypatch):
+    rng = np.random.default_rng(3)
+    data = {c: rng.normal(size=4000) * 10**i for i, c in enumerate("abc")}
+    data["c"][:100] = None
+    df = spark.createDataFrame(pd.DataFrame(data | {"g": [f"g{i % 5}" for i in range(4000)]})).replace(float("nan"), None)
+    passes, opened = [], quantiles._open
+    monkeypatch.setattr(quantiles, "_open", lambda *a: passes.append(1) or opened(*a))
+    monkeypatch.setattr(quantiles, "FINAL_ROWS", 500)
+    interpolated_quantile(df, "a", 0.3)
+    one, shares = len(passes), [0.01, 0.3, 0.31, 1.0]
+    got = interpolated_quantiles(df, {c: shares for c in "abc"})
+    assert len(passes) == 2 * one
+    for c in "abc":
+        values = data[c][~np.isnan(data[c])]
+        assert got[c]["rows"] == len(values)
+        assert np.allclose(got[c]["values"], np.quantile(values, shares), rtol=1e-12)
+    groups = group_quantiles(df, "g", "a", 0.05)
+    for i in range(5):
+        assert groups[f"g{i}"]["rows"] == 800 and np.isclose(groups[f"g{i}"]["value"], np.quantile(data["a"][i::5], 0.05))
