@@ -42,7 +42,10 @@ def site_boilerplate(spark: SparkSession, base_dir: str) -> DataFrame:
 
 
 def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
-    """What is left of every document without strings of 400 bytes that occur more than once."""
+    """What is left of every document without strings of 400 bytes that occur more than once.
+
+    A character that a cut has split shows as the replacement character in ``text``.
+    """
     docs = read_table(spark, base_dir, "documents").select("doc_id", "text")
     left = drop_repeats(docs)
     size = F.coalesce(F.octet_length("text"), F.lit(0)).cast("bigint")
@@ -52,6 +55,7 @@ def repeated_passages(spark: SparkSession, base_dir: str) -> DataFrame:
         (size - F.octet_length("kept")).alias("n_removed"),
         F.size("removed").cast("bigint").alias("n_spans"),
         F.sha2("kept", 256).alias("kept_sha256"),
+        F.make_valid_utf8(F.col("kept").cast("string")).alias("text"),
     )
 
 
