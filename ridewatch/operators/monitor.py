@@ -83,6 +83,43 @@ def feature_gaps(spark: SparkSession, old: DataFrame, new: DataFrame, features:
     )
 
 
+def best_cutoffs(scored: DataFrame, by: str) -> DataFrame:
+    """The cut-off that agrees best with reviewers, per value of ``by``: ``(by, threshold, f1)``.
+
+    ``scored`` has ``anomaly_score`` and ``is_outlier``; a cut-off flags the rows
+    that score strictly below it. Every place between two scores is tried; of
+    equals the one that flags fewest rows wins. The threshold lies halfway between
+    the scores on both sides, or is 0 if all rows are flagged. Both are null
+    without outliers. Running counts go over narrow bins of scores first and then
+    over the scores of each bin, so no task holds all scores.
+    """
+    counts = F.count_if("is_outlier").alias("outliers"), F.count_if(~F.col("is_outlier")).alias("normals")
+    values = scored.groupBy(by, F.floor(F.col("anomaly_score") * SCORE_BINS).alias("bin"), "anomaly_score").agg(*counts)
+    bins = values.groupBy(by, "bin").agg(F.sum("outliers").alias("o"), F.sum("normals").alias("n"))
+    lower = Window.partitionBy(by).orderBy("bin").rowsBetween(Window.unboundedPreceding, -1)
+    whole = Window.partitionBy(by)
+    bins = bins.select(
+        by,
+        "bin",
+        F.coalesce(F.sum("o").over(lower), F.lit(0)).alias("o"),
+        F.coalesce(F.sum("n").over(lower), F.lit(0)).alias("n"),
+        F.sum("o").over(whole).alias("all"),
+    )
+    within = Window.partitionBy(by, "bin").orderBy("anomaly_score")
+    caught = F.col("o") + F.sum("outliers").over(within)
+    flagged = caught + F.col("n") + F.sum("normals").over(within)
+    # 2 tp + fp + fn is the number of flagged rows plus that of all outliers.
+    tried = values.join(bins, [by, "bin"]).select(
+        by, "anomaly_score", flagged.alias("flagged"), F.when(F.col("all") > 0, 2 * caught / (flagged + F.col("all"))).alias("f1")
+    )
+    best = tried.groupBy(by).agg(F.max(F.struct("f1", -F.col("flagged"), "anomaly_score")).alias("best"))
+    best = best.select(by, "best.f1", F.col("best.anomaly_score").alias("last"))
+    above = F.min(F.when(F.col("anomaly_score") > F.col("last"), F.col("anomaly_score")))
+    ends = values.join(F.broadcast(best), by).groupBy(by, "f1", "last").agg(above.alias("above"))
+    threshold = F.when(F.col("f1").isNotNull(), F.coalesce((F.col("last") + F.col("above")) / 2, F.lit(0.0)))
+    return ends.select(by, threshold.alias("threshold"), "f1")
+
+
 def separation(scored: DataFrame, by: str) -> DataFrame:
     """How well scores separate outliers, per value of ``by``: the share of pairs in which the outlier scores lower.
 

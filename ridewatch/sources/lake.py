@@ -23,6 +23,7 @@ once no reader that started earlier is left.
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable, Collection
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -149,9 +150,14 @@ def read(spark: SparkSession, path: str, schema: T.StructType, batched: bool = F
     return named.select(names).unionByName(hashed.select(names))
 
 
-def _content(rows: DataFrame) -> tuple:
-    """A count and a sum of hashes, equal for tables of equal rows in any order."""
-    columns = [c for c in sorted(rows.columns) if c not in (FILE, SIZE)]
+def with_exact_types(rows: DataFrame) -> DataFrame:
+    """Rows as stored, with each payment type as it was written."""
+    return rows.withColumn(PARTITION, F.coalesce(EXACT, PARTITION, F.lit("")))
+
+
+def _content(rows: DataFrame, changed: Collection[str]) -> tuple:
+    """A count and a sum of hashes, equal for tables of equal rows in any order but for the columns ``changed``."""
+    columns = [c for c in sorted(rows.columns) if c not in (FILE, SIZE, *changed)]
     return tuple(rows.agg(F.count("*"), F.sum(F.xxhash64(*columns).cast("decimal(38,0)"))).first())
 
 
@@ -164,6 +170,23 @@ def compact(spark: SparkSession, path: str, schema: T.StructType, target_bytes:
     that fails or is stopped leaves the lake as it was. A batch that is replayed
     after its compaction counts as stored already.
     """
+    rewrite(spark, path, schema, target_bytes=target_bytes)
+
+
+def rewrite(
+    spark: SparkSession,
+    path: str,
+    schema: T.StructType,
+    change: Callable[[DataFrame], DataFrame] = lambda rows: rows,
+    changed: Collection[str] = (),
+    before_use: Callable[[DataFrame], None] = lambda rows: None,
+    target_bytes: int = TARGET_BYTES,
+) -> None:
+    """:func:`compact`, with new values for the columns ``changed``.
+
+    ``change`` gets the rows as stored and returns them in the same order of
+    columns; it may add further ones. ``before_use`` gets the written rows before readers do.
+    """
     path = path.rstrip("/")
     rows = _rows(spark, path, schema)
     files = rows.groupBy(PARTITION, FILE).agg(F.count("*").alias("n"), F.max(SIZE).alias("size"))
@@ -178,21 +201,22 @@ def compact(spark: SparkSession, path: str, schema: T.StructType, target_bytes:
     tasks = int(total // target_bytes) + spark.sparkContext.defaultParallelism
     folder = uuid.uuid4().hex
     target = f"{path}/_compacted/{folder}"
-    (
+    dealt = (
         rows.join(sizes, F.col(PARTITION).eqNullSafe(F.col("of")))
         .withColumn("part", part)
         .repartition(tasks, PARTITION, "part")
         .select(columns)
-        .write.partitionBy(PARTITION)
-        .parquet(target)
     )
+    new = change(dealt)
+    new.write.partitionBy(PARTITION).parquet(target)
 
-    written = _files(spark, target, rows.select(columns).schema)
+    written = _files(spark, target, new.schema)
     gap = F.col(BATCH) - F.row_number().over(Window.partitionBy(RUN).orderBy(BATCH))
     ranges = written.select(RUN, BATCH).distinct().withColumn("gap", gap).groupBy(RUN, "gap")
     ranges = ranges.agg(F.min(BATCH).alias("first"), F.max(BATCH).alias("last")).collect()
-    if _content(written) != _content(_rows(spark, path, schema).where(_held(ranges))):
+    if _content(written.select(columns), changed) != _content(_rows(spark, path, schema).where(_held(ranges)), changed):
         raise CompactionError(f"{target} differs from the lake; was a batch being written?")
+    before_use(written)
     version = max((r["version"] for r in _newest(spark, path)), default=0) + 1
     log = [(version, folder, r[RUN], r["first"], r["last"]) for r in ranges]
     spark.createDataFrame(log, COMPACTIONS).coalesce(1).write.mode("append").parquet(f"{path}/_compactions")

@@ -218,13 +218,14 @@ def lake_schema() -> T.StructType:
     )
 
 
-def _versioned_schema() -> T.StructType:
+def versioned_schema() -> T.StructType:
+    """The data columns of a lake whose rows tell which model scored them."""
     return lake_schema().add("model_id", T.IntegerType()).add("threshold", T.DoubleType())
 
 
 def compact_detection_lake(spark: SparkSession, path: str, target_bytes: int = lake.TARGET_BYTES) -> None:
     """Rewrite the small files of a detection lake's micro-batches into large ones; see :func:`lake.compact`."""
-    lake.compact(spark, path, _versioned_schema(), target_bytes)
+    lake.compact(spark, path, versioned_schema(), target_bytes)
 
 
 def read_detection_lake(spark: SparkSession, path: str, version: bool = False, files: bool = False) -> DataFrame:
@@ -234,5 +235,5 @@ def read_detection_lake(spark: SparkSession, path: str, version: bool = False, f
     trip; with ``files``, ``file_name`` tells which file holds it.
     """
     extra = ["model_id", "threshold"] * version + [lake.FILE] * files
-    df = lake.read(spark, path, _versioned_schema() if version else lake_schema(), batched=True, files=files)
+    df = lake.read(spark, path, versioned_schema() if version else lake_schema(), batched=True, files=files)
     return df.select(*POSITION, *TRIP_FIELDS, "duration_seconds", "anomaly_score", "is_anomaly", "batch_id", *extra)

@@ -100,9 +100,9 @@ def test_unfinished_compaction_changes_nothing(spark, scratch, monkeypatch):
     lake.write_batch(df, path, 0)
     content = lake._content
 
-    def late(rows):
+    def late(rows, changed):
         # Another writer changes the batch while it is being compacted.
-        found = content(rows)
+        found = content(rows, changed)
         lake.write_batch(df.limit(40), path, 0)
         return found
 
@@ -246,7 +246,10 @@ def test_a_batch_has_few_files(spark, scratch):
     path, schema = f"{scratch}/lake", T.StructType([T.StructField("id", T.LongType())])
     kind = F.when(F.col("id") % 10 == 0, F.concat(F.lit("type "), F.col("id") % 7)).otherwise("card")
     rows = spark.range(20_000).withColumn("payment_type", kind).repartition(8)
+    # Spark would merge tasks as small as these, and with them the files of the large type.
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
     lake.write_batch(rows, path, 0, target_bytes=60_000)
+    spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
     back = lake.read(spark, path, schema, files=True)
     files = back.groupBy("payment_type", "file_name").count().collect()
     size = sum(8 + len(r.payment_type) for r in rows.collect())
