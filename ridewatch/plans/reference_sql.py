@@ -620,3 +620,38 @@ FROM (
 )
 WHERE NOT coalesce(CASE WHEN json_valid(arr) THEN json_type(arr) = 'ARRAY' END, false)
 """
+
+# Fares of live trips against the median of normal reviewed trips on the same route.
+_AREAS = ", ".join(
+    f"floor(50 * {c}) AS {c}_area" for c in ("pickup_longitude", "pickup_latitude", "dropoff_longitude", "dropoff_latitude")
+)
+_SAME_ROUTE = "pickup_longitude_area, pickup_latitude_area, dropoff_longitude_area, dropoff_latitude_area"
+ROUTE_FARE_CHECK = f"""
+WITH st AS ({SCORE_TRIPS.strip()}),
+reviewed AS (SELECT DISTINCT ON (trip_id) * FROM labelled_trips WHERE label = 'normal'),
+usual AS (SELECT {_AREAS}, fare_amount FROM reviewed
+          WHERE isfinite(pickup_longitude) AND isfinite(pickup_latitude) AND isfinite(dropoff_longitude)
+            AND isfinite(dropoff_latitude) AND isfinite(fare_amount)),
+routes AS (SELECT {_SAME_ROUTE}, count(*) AS n, median(fare_amount) AS fare FROM usual GROUP BY {_SAME_ROUTE}),
+live AS (SELECT kafka_partition, kafka_offset, fare_amount, {_AREAS} FROM st)
+SELECT kafka_partition, kafka_offset, fare_amount, coalesce(n, 0) AS reviewed_trips, fare AS usual_fare,
+       fare_amount / nullif(fare, 0) AS ratio
+FROM live LEFT JOIN routes USING ({_SAME_ROUTE})
+"""
+
+# Every place between two scores of each model tried as its cut-off.
+PROMOTE_MODEL = f"""
+WITH s AS (SELECT model_id, anomaly_score, is_anomaly, label <> 'normal' AS outlier FROM ({SCORE_HISTORY.strip()}) WHERE label IS NOT NULL),
+old AS (SELECT model_id, count(*) FILTER (outlier) AS outliers,
+               2 * count(*) FILTER (outlier AND is_anomaly) / (count(*) FILTER (outlier) + count(*) FILTER (is_anomaly)) AS old_f1
+        FROM s GROUP BY model_id),
+steps AS (SELECT model_id, anomaly_score, count(*) AS n, count(*) FILTER (outlier) AS o FROM s GROUP BY ALL),
+tried AS (SELECT model_id, anomaly_score, lead(anomaly_score) OVER w AS above, sum(n) OVER w AS flagged, sum(o) OVER w AS tp
+          FROM steps WINDOW w AS (PARTITION BY model_id ORDER BY anomaly_score)),
+best AS (SELECT DISTINCT ON (model_id) model_id, coalesce((anomaly_score + above) / 2, 0) AS threshold,
+                2 * tp / (flagged + outliers) AS f1
+         FROM tried JOIN old USING (model_id) ORDER BY model_id, 2 * tp / (flagged + outliers) DESC, flagged)
+SELECT model_id, m.threshold AS old_threshold, old_f1, best.threshold, f1,
+       row_number() OVER (ORDER BY f1 DESC, model_id) = 1 AS chosen
+FROM forest_models m JOIN old USING (model_id) JOIN best USING (model_id)
+"""
