@@ -14,7 +14,7 @@ import pyarrow as pa
 import zstandard
 from pyarrow import fs
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ridewatch.llm.tables import lookup, stored
@@ -25,6 +25,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 MAGIC = 0x184D2A5D
 #: Payloads the dictionary is built from, and its size in bytes.
 SAMPLE, DICTIONARY = 400, 100_000
+#: Bytes of each of them that the dictionary is built from.
+SAMPLE_BYTES = 50_000
 DATE = "2025-01-01T00:00:00Z"
 PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-digest"
 RECORDS = "page_id bigint, payload_bytes bigint, payload_digest string, record_type string, refers_to bigint, payload binary"
@@ -39,7 +41,10 @@ def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int
     http = f"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: {len(payload)}\r\n\r\n".encode()
     revisit = refers_to is not None
     block = http if revisit else http + payload
-    name = f"urn:page:{page_id}" if page_id is not None else f"urn:uuid:{uuid.uuid4()}"
+    # A response is named by its page and payload, so that revisits can refer to it.
+    name = f"urn:page:{page_id}:{digest(payload)}" if page_id is not None else "urn:page:"
+    if revisit or page_id is None:
+        name += f":{uuid.uuid4()}"
     head = [
         "WARC/1.1",
         f"WARC-Type: {'revisit' if revisit else 'response'}",
@@ -52,7 +57,7 @@ def record(page_id: int | None, url: str | None, payload: bytes, refers_to: int
     if url is not None:
         head.append(f"WARC-Target-URI: {quote(url, safe=':/?#[]@!$&()*+,;=%~')}")
     if revisit:
-        head += [f"WARC-Refers-To: <urn:page:{refers_to}>", f"WARC-Profile: {PROFILE}"]
+        head += [f"WARC-Refers-To: <urn:page:{refers_to}:{digest(payload)}>", f"WARC-Profile: {PROFILE}"]
     return "\r\n".join([*head, "", ""]).encode() + block + b"\r\n\r\n"
 
 
@@ -69,11 +74,16 @@ def _headers(stream) -> dict[str, str] | None:
 
 
 def _page(name: str | None) -> int | None:
-    return int(name[10:-1]) if name and name.startswith("<urn:page:") else None
+    page = name.removeprefix("<urn:page:").split(":")[0] if name else ""
+    return int(page) if page else None
 
 
 def read_archive(file) -> iter:
-    """The records of an archive as tuples of the fields in ``RECORDS``; revisits have no payload."""
+    """The records of an archive as tuples of the fields in ``RECORDS``.
+
+    A response's length and digest are those of the payload read; a revisit has
+    no payload, and they are what its header says.
+    """
     magic, size = struct.unpack("<II", file.read(8))
     if magic != MAGIC:
         raise ValueError("the archive does not begin with a dictionary frame")
@@ -88,8 +98,8 @@ def read_archive(file) -> iter:
         stream.read(4)
         yield (
             _page(head["warc-record-id"]),
-            int(http["content-length"]),
-            head["warc-payload-digest"].removeprefix("sha1:"),
+            int(http["content-length"]) if payload is None else len(payload),
+            head["warc-payload-digest"].removeprefix("sha1:") if payload is None else digest(payload),
             head["warc-type"],
             _page(head.get("warc-refers-to")),
             payload,
@@ -165,10 +175,11 @@ def archive_pages(
 ) -> DataFrame:
     """Archive every page below ``folder``; the archives, as :func:`write_archives` lists them.
 
-    Of pages with equal payloads, those with the largest id are responses and the
-    others revisit them; a null payload is empty, and empty payloads are equal too.
-    Pages without an id revisit the largest id of their payload, if there is one.
-    Repeated rows are archived repeatedly.
+    Of pages with equal payloads, the one with the largest id is a response and the
+    others revisit it; a null payload is empty, and empty payloads are equal too.
+    If that id is repeated, one of its rows (the first by URL) is the response.
+    Pages without an id revisit the largest id of their payload, or are all
+    responses if there is none. Every row is archived.
 
     Equal payloads are found by SHA-1, so payloads are not shuffled while the
     list of repeated ones is small. The dictionary is built from ``SAMPLE``
@@ -176,13 +187,29 @@ def archive_pages(
     """
     payload = F.coalesce(F.col(html_col), F.lit("")).cast("binary")
     rows = pages.select(F.col(id_col).cast("bigint").alias("page_id"), F.col(url_col).alias("url"), payload.alias("payload"))
-    sums = rows.select("page_id", F.unhex(F.sha1("payload")).alias("sum"))
-    twins = sums.groupBy("sum").agg(F.count("*").alias("n"), F.max("page_id").alias("last")).where("n > 1")
-    twins = lookup(stored(twins.select("sum", "last"), "twins"))
+    sums = rows.select("page_id", F.coalesce("url", F.lit("")).alias("url"), F.unhex(F.sha1("payload")).alias("sum"))
+    pages_of = sums.groupBy("sum", "page_id").agg(F.count("*").alias("same"), F.min("url").alias("url"))
+    last = F.max_by(F.struct("page_id", "same", "url"), "page_id").alias("last")
+    twins = pages_of.groupBy("sum").agg(F.sum("same").alias("n"), last).where("n > 1")
+    twins = stored(twins.select("sum", F.col("last.page_id").alias("last"), "last.same", F.col("last.url").alias("least")), "twins")
     refers_to = F.when(F.col("page_id").eqNullSafe(F.col("last")), None).otherwise(F.col("last"))
-    marked = rows.withColumn("digest", F.unhex(F.sha1("payload"))).join(twins, F.col("digest") == F.col("sum"), "left")
+    marked = rows.withColumn("digest", F.unhex(F.sha1("payload"))).join(lookup(twins), F.col("digest") == F.col("sum"), "left")
+    marked = marked.withColumn("refers_to", refers_to)
+    if not twins.where("same > 1").isEmpty():
+        repeated = F.coalesce((F.col("same") > 1) & (F.col("page_id") == F.col("last")), F.lit(False))
+        kinds = marked.where(repeated).groupBy("page_id", "url", "digest", "least")
+        kinds = kinds.agg(F.first("payload").alias("payload"), F.count("*").alias("copies"))
+        # Null and empty URLs are alike here; the null one comes first.
+        one = F.row_number().over(Window.partitionBy("page_id", "digest").orderBy(F.asc_nulls_first("url")))
+        first = kinds.where(F.coalesce("url", F.lit("")) == F.col("least")).select("page_id", "digest", F.col("url").alias("of"), one.alias("one"))
+        first = first.where("one = 1").drop("one")
+        copies = kinds.join(first, ["page_id", "digest"]).withColumn("copy", F.explode(F.sequence(F.lit(1).cast("bigint"), "copies")))
+        response = F.col("url").eqNullSafe(F.col("of")) & (F.col("copy") == 1)
+        again = copies.withColumn("refers_to", F.when(~response, F.col("page_id")))
+        columns = ["page_id", "url", "payload", "refers_to"]
+        marked = marked.where(~repeated).select(columns).unionByName(again.select(columns))
 
     draw = F.pmod(F.xxhash64("page_id", "url"), F.lit(1 << 30)) / float(1 << 30)
-    drawn = rows.where(draw < 2 * SAMPLE / max(1, rows.count())).orderBy(draw).limit(SAMPLE).select("payload")
+    drawn = rows.where(draw < 2 * SAMPLE / max(1, rows.count())).orderBy(draw).limit(SAMPLE).select(F.substring("payload", 1, SAMPLE_BYTES).alias("payload"))
     dictionary = build_dictionary([bytes(r["payload"]) for r in drawn.collect()])
-    return write_archives(marked.withColumn("refers_to", refers_to), folder, dictionary)
+    return write_archives(marked, folder, dictionary)

@@ -33,6 +33,9 @@ def drop_boilerplate(
     names). Empty lines stay. A null text stays null with no lines; rows without a
     site form one site. Repeated rows are copies of one page.
 
+    A site of a few pages would show every line on more than ``ratio`` of them, so a
+    line also has to be on ``least_pages`` different pages. Smaller sites keep all their lines.
+
     Counts are summed before they are shuffled. On a site with k lines a page at
     most k / ratio lines can pass, so each site's list is short; the lists are
     broadcast while they are few and joined by a shuffle beyond that.

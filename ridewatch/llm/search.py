@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import sys
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -11,13 +10,16 @@ from pyspark import cloudpickle
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from ridewatch.llm.tables import stored
+from ridewatch.session import run_dir
+
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 #: Queries that are broadcast at a time.
 BLOCK = 4096
 #: Numbers of segments, coarse to fine.
 LEVELS = (4, 16)
-MATCHES = "query_id bigint, vec_id bigint, score bigint"
+MATCHES = "key bigint, query_id bigint, vec_id bigint, score bigint"
 
 
 def whole_numbers(vector: Column, scale: int = 256) -> Column:
@@ -57,8 +59,9 @@ class Segments:
 
 
 def best_matches(queries, query_ids, ids, x, k: int, width: int):
-    """``(query_id, id, score)`` of each query's ``k`` highest inner products in ``x``, ties to smaller ids.
+    """``(query, id, score)`` of each query's ``k`` highest inner products in ``x``, ties to smaller ids.
 
+    ``query`` is its place in ``queries``. Rows with both its id and its vector are left out.
     After the first rows have set a mark for each query, segment bounds rule out
     most others, level by level, and only the rest are multiplied out.
     """
@@ -67,7 +70,9 @@ def best_matches(queries, query_ids, ids, x, k: int, width: int):
     own, other = Segments(queries), Segments(x)
     first = min(len(x), 16 * k)
     start = queries @ x[:first].T
-    start[query_ids[:, None] == ids[None, :first]] = -np.inf
+    for q, i in zip(*np.nonzero(query_ids[:, None] == ids[None, :first])):
+        if (queries[q] == x[i]).all():
+            start[q, i] = -np.inf
     marks = np.sort(start, axis=1)[:, -k] if first > k else np.full(len(queries), -np.inf)
     out = []
     for at in range(0, len(queries), 256):
@@ -76,18 +81,20 @@ def best_matches(queries, query_ids, ids, x, k: int, width: int):
         for level in range(1, len(LEVELS)):
             may &= own.bound(level, rows, other) >= marks[rows, None]
         for q, left in zip(rows.tolist(), may):
-            left = np.flatnonzero(left & (ids != query_ids[q]))
+            own_rows = np.flatnonzero(ids == query_ids[q])
+            left[own_rows[(x[own_rows] == queries[q]).all(axis=1)]] = False
+            left = np.flatnonzero(left)
             scores = x[left] @ queries[q]
             if width * np.abs(queries[q]).max(initial=0) * np.abs(x[left]).max(initial=0) > 2**52:
                 scores = np.array([sum(int(a) * int(b) for a, b in zip(v, queries[q])) for v in x[left]], object)
             top = np.argsort(-scores, kind="stable")[:k]
-            out += [(int(query_ids[q]), int(ids[left[i]]), int(scores[i])) for i in top]
+            out += [(q, int(ids[left[i]]), min(max(int(scores[i]), -(2**63)), 2**63 - 1)) for i in top]
     return out
 
 
 def _search(shared, k: int):
     def run(batches):
-        query_ids, vectors = shared.value
+        query_ids, vectors, keys = shared.value
         for batch in batches:
             if not batch.num_rows:
                 continue
@@ -95,23 +102,25 @@ def _search(shared, k: int):
             width = max(1, *map(len, rows), *map(len, vectors))
             queries, x = _matrix(vectors, width), _matrix(rows, width)
             found = best_matches(queries, query_ids, batch["id"].to_numpy(), x, k, width)
-            columns = [pa.array(c, pa.int64()) for c in (zip(*found) if found else ((), (), ()))]
-            yield pa.RecordBatch.from_arrays(columns, ["query_id", "vec_id", "score"])
+            found = [(keys[q], int(query_ids[q]), i, score) for q, i, score in found]
+            columns = [pa.array(c, pa.int64()) for c in (zip(*found) if found else ((), (), (), ()))]
+            yield pa.RecordBatch.from_arrays(columns, ["key", "query_id", "vec_id", "score"])
 
     return run
 
 
 def _blocks(queries: DataFrame, size: int):
-    """The queries in blocks; one block at a time is held by the driver."""
-    ids, vectors = [], []
+    """The queries ``(id, numbers, key)`` in blocks; one block at a time is held by the driver."""
+    ids, vectors, keys = [], [], []
     for row in queries.toLocalIterator():
-        ids.append(row[0])
-        vectors.append(np.array(row[1], np.float64))
+        ids.append(row["id"])
+        vectors.append(np.array(row["numbers"], np.float64))
+        keys.append(row["key"])
         if len(ids) == size:
-            yield np.array(ids, np.int64), vectors
-            ids, vectors = [], []
+            yield np.array(ids, np.int64), vectors, keys
+            ids, vectors, keys = [], [], []
     if ids:
-        yield np.array(ids, np.int64), vectors
+        yield np.array(ids, np.int64), vectors, keys
 
 
 def top_matches(
@@ -121,19 +130,36 @@ def top_matches(
 
     Vectors are compared as :func:`whole_numbers`, those it gives null for and
     rows without an id take no part; shorter vectors count as ending in zeros. A
-    query is matched with every row of another id, ties go to the smaller one.
-    Fewer rows than ``k`` give fewer matches; repeated rows match repeatedly.
-
-    Each block of queries is broadcast to all rows, so rows are never shuffled;
-    a task returns ``k`` matches a query, and these are ranked together.
+    query is matched with every row but its own, ties go to the smaller id. Fewer
+    other rows than ``k`` give fewer matches. A repeated row is a match each time,
+    also of its own copy; as a query it is searched and returned once. A product
+    beyond the range of a long counts as the end of that range.
+
+    Each block of queries is broadcast to all rows, so rows are never shuffled.
+    The block's matches, ``k`` a query and batch of rows, are stored before the
+    next one starts, and ranked together at the end.
     """
     rows = vectors.select(F.col(id_col).cast("bigint").alias("id"), whole_numbers(F.col(vector_col)).alias("numbers"), is_query.alias("asks"))
     rows = rows.dropna(subset=["id", "numbers"])
     spark = vectors.sparkSession
-    found = [
-        rows.select("id", "numbers").mapInArrow(_search(spark.sparkContext.broadcast(b), k), MATCHES)
-        for b in _blocks(rows.where("asks").select("id", "numbers"), block)
-    ]
-    matches = reduce(DataFrame.unionByName, found) if found else spark.createDataFrame([], MATCHES)
-    rank = F.row_number().over(Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id"))
-    return matches.withColumn("rank", rank).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
+    queries = rows.where("asks").groupBy("id", "numbers").agg(F.count("*").alias("copies"))
+    queries = stored(queries.withColumn("key", F.xxhash64("id", "numbers")), "queries")
+    # Searches leave out all rows like the query; its copies are matches with its own product.
+    square = F.aggregate("numbers", F.lit(0.0), lambda s, x: s + x.cast("double") * x)
+    exact = F.aggregate(F.when(square < 2.0**62, F.col("numbers")), F.lit(0).cast("bigint"), lambda s, x: s + x * x)
+    own = queries.where("copies > 1").select(
+        "key",
+        F.col("id").alias("query_id"),
+        F.col("id").alias("vec_id"),
+        F.coalesce(exact, F.lit(2**63 - 1)).alias("score"),
+        F.explode(F.sequence(F.lit(2).cast("bigint"), F.least("copies", F.lit(k + 1)))).alias("copy"),
+    )
+    path = run_dir(spark, "matches")
+    own.drop("copy").write.parquet(path)
+    for found in _blocks(queries.select("id", "numbers", "key"), block):
+        shared = spark.sparkContext.broadcast(found)
+        rows.select("id", "numbers").mapInArrow(_search(shared, k), MATCHES).write.mode("append").parquet(path)
+        shared.unpersist()
+    rank = F.row_number().over(Window.partitionBy("query_id", "key").orderBy(F.desc("score"), "vec_id"))
+    matches = spark.read.schema(MATCHES).parquet(path).withColumn("rank", rank)
+    return matches.where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")

@@ -237,6 +237,26 @@ def test_archives_read_back_as_written(spark, scratch):
         assert r["payload"] == (data if first else None)
 
 
+def test_a_repeated_page_has_one_response(spark, scratch):
+    rows = [(7, "u", "same"), (7, "u", "same"), (7, None, "same"), (7, "t", "same"), (3, "u", "same"), (7, "u", "other")]
+    rows += [(None, "u", "same"), (9, None, "twice"), (9, None, "twice")]
+    pages = spark.createDataFrame([(*r, "x") for r in rows], "page_id bigint, url string, html string, last string")
+    archives = archive.archive_pages(pages, f"{scratch}/warc")
+    got = archive.read_archives(archives).collect()
+    kinds = Counter((r["page_id"], r["payload_bytes"], r["record_type"], r["refers_to"]) for r in got)
+    assert kinds == {
+        (7, 4, "response", None): 1,
+        (7, 4, "revisit", 7): 3,
+        (3, 4, "revisit", 7): 1,
+        (7, 5, "response", None): 2 - 1,
+        (None, 4, "revisit", 7): 1,
+        (9, 5, "response", None): 1,
+        (9, 5, "revisit", 9): 1,
+    }
+    names = [archive.record(7, "u", b"same", to).split(b"Record-ID: ")[1].split(b"\r")[0] for to in (None, 7, 7)]
+    assert len(set(names)) == 3
+
+
 def test_archives_of_an_empty_table(spark, scratch):
     pages = spark.createDataFrame([], "page_id bigint, url string, html string")
     assert archive.read_archives(archive.archive_pages(pages, f"{scratch}/warc")).count() == 0
@@ -310,6 +330,18 @@ def test_search_matches_all_products(spark, block):
     assert got == expected
 
 
+def test_repeated_vectors_match_each_time(spark):
+    rows = [(0, [1.0, 1.0], "a"), (0, [1.0, 1.0], "a"), (0, [0.5, 0.0], "b"), (1, [2.0, 0.0], "c"), (1, [2.0, 0.0], "c")]
+    rows += [(2, [0.0, 1.0], "d"), (3, [0.0, 0.25], "e"), (50, [1e10, -1e300], "f")]
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>, key string")
+    got = [tuple(r) for r in top_matches(table.where("vec_id < 50"), F.col("vec_id") == 0).collect()]
+    full = [(0, 1, 0, 131072), (0, 2, 1, 131072), (0, 3, 1, 131072), (0, 4, 2, 65536), (0, 5, 0, 32768)]
+    half = [(0, 1, 1, 65536), (0, 2, 1, 65536), (0, 3, 0, 32768), (0, 4, 0, 32768), (0, 5, 2, 0)]
+    assert sorted(got) == sorted(full + half)
+    huge = {r[2]: r[3] for r in top_matches(table, F.col("vec_id") == 50, k=9).collect()}
+    assert huge[1] == 1310720000000000 and huge[2] == -(2**63)
+
+
 # ------------------------------------------------------------------- models
 def test_phrases_are_longest_matches():
     sample, draw = words(random.Random(6), 60, "abc"), random.Random(7)
