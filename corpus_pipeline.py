@@ -17,15 +17,21 @@ from ridewatch.llm.contamination import find_passages
 from ridewatch.llm.packing import pack_documents
 from ridewatch.llm.quality import fit_quality, text_statistics
 from ridewatch.llm.simhash import keep_one
-from ridewatch.llm.tables import lookup, stored
+from ridewatch.llm.tables import lookup, stored, unpacked
 from ridewatch.sources.tables import read_table
 
 
-def _with_text(docs: DataFrame, columns: list[str]) -> DataFrame:
-    """The named columns, with ``n_chars`` counted again where it is one of them."""
-    if "n_chars" in columns:
-        docs = docs.withColumn("n_chars", F.length("text").cast(docs.schema["n_chars"].dataType))
-    return docs.select(columns)
+def _apart(docs: DataFrame, *columns: str) -> DataFrame:
+    """The named columns beside ``row``, which holds all of them, so that no result replaces a column of the input."""
+    return docs.select(F.struct("*").alias("row"), *columns)
+
+
+def _with_text(found: DataFrame, docs: DataFrame) -> DataFrame:
+    """The columns of ``docs`` out of ``row`` with the text found, and ``n_chars`` counted again where it is one of them."""
+    new = {"text": F.col("text")}
+    if "n_chars" in docs.columns:
+        new["n_chars"] = F.length("text").cast(docs.schema["n_chars"].dataType)
+    return unpacked(found, docs.columns, **new)
 
 
 def keep_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -38,7 +44,7 @@ def keep_quality(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFra
 
 def drop_lines(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Drop the lines that a source repeats on many of its documents."""
-    return _with_text(drop_boilerplate(docs), docs.columns)
+    return _with_text(drop_boilerplate(_apart(docs, "text", "source")), docs)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
@@ -48,9 +54,9 @@ def drop_near_duplicates(spark: SparkSession, docs: DataFrame, base_dir: str) ->
 
 def drop_benchmark_passages(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
     """Cut passages of benchmark items out of the documents; documents that were nothing else are dropped."""
-    found = find_passages(docs, read_table(spark, base_dir, "benchmark"))
+    found = find_passages(_apart(docs, "doc_id", "text"), read_table(spark, base_dir, "benchmark"))
     found = found.where("found.rest is null or found.rest <> ''").withColumn("text", F.coalesce("found.rest", "text"))
-    return _with_text(found, docs.columns)
+    return _with_text(found, docs)
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataFrame:
