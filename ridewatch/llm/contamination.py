@@ -17,8 +17,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 #: Words of a window; a shorter item is one window.
 WINDOW = 10
-#: Words of benchmark text that are broadcast at a time.
-BLOCK_WORDS = 5_000_000
+#: Words of benchmark text that are broadcast at a time; they take some 200 MB in the driver and in each worker.
+BLOCK_WORDS = 500_000
 #: UTF-8 of lower-cased text: digits, a-z and everything beyond ASCII.
 WORDS = re.compile(rb"[0-9a-z\x80-\xff]+")
 
