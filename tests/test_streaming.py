@@ -138,11 +138,11 @@ class FailingTopics(FileTopics):
 
     failed = False
 
-    def write(self, messages, topic, batch_id=None):
+    def write(self, messages, topic, *args):
         if not FailingTopics.failed:
             FailingTopics.failed = True
             raise RuntimeError("topic unavailable")
-        super().write(messages, topic, batch_id)
+        super().write(messages, topic, *args)
 
 
 def test_failure_between_sinks_then_replay_leaves_no_duplicates(spark, scratch):
