@@ -65,7 +65,7 @@ def pack_sequences(spark: SparkSession, docs: DataFrame, base_dir: str) -> DataF
     Fewer strings are remembered than by default, as the Python workers still hold
     what the stages before have loaded.
     """
-    return pack_documents(docs, remembered=250_000)
+    return pack_documents(docs, remembered=100_000)
 
 
 STAGES = [
