@@ -248,7 +248,7 @@ def test_a_repeated_page_has_one_response(spark, scratch):
         (7, 4, "response", None): 1,
         (7, 4, "revisit", 7): 3,
         (3, 4, "revisit", 7): 1,
-        (7, 5, "response", None): 2 - 1,
+        (7, 5, "response", None): 1,
         (None, 4, "revisit", 7): 1,
         (9, 5, "response", None): 1,
         (9, 5, "revisit", 9): 1,
