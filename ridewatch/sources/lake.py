@@ -16,7 +16,7 @@ exactly as written, including empty, upper-case and space-padded text.
 A compaction writes all rows anew into few large files below ``_compacted`` and
 then lists the batches they hold in ``_compactions``. From then on readers take
 those batches from there and later ones from their own folders. Nothing is
-deleted: the folders of listed batches may be removed by whoever runs the lake
+deleted: :func:`stored_files` tells which files whoever runs the lake may remove
 once no reader that started earlier is left.
 """
 
@@ -25,6 +25,7 @@ from __future__ import annotations
 import uuid
 from collections.abc import Callable, Collection
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -45,6 +46,16 @@ SIZE = "file_size"
 #: Bytes a compacted file should have.
 TARGET_BYTES = 128 << 20
 COMPACTIONS = "version long, folder string, run_id string, first long, last long"
+#: Folders in which Spark's writers keep files until they are committed; a failed write leaves them.
+UNCOMMITTED = [
+    "/_temporary/*",
+    "/_temporary/*/_temporary/*",
+    "/.spark-staging-*",
+    "/.spark-staging-*/_temporary/*",
+    "/.spark-staging-*/_temporary/*/_temporary/*",
+    "/_compacted/*/_temporary/*",
+    "/_compacted/*/_temporary/*/_temporary/*",
+]
 
 
 class CompactionError(RuntimeError):
@@ -220,3 +231,48 @@ def rewrite(
     version = max((r["version"] for r in _newest(spark, path)), default=0) + 1
     log = [(version, folder, r[RUN], r["first"], r["last"]) for r in ranges]
     spark.createDataFrame(log, COMPACTIONS).coalesce(1).write.mode("append").parquet(f"{path}/_compactions")
+
+
+def _listed(spark: SparkSession, place: str) -> DataFrame:
+    """``(file_name, bytes, trips)`` of the Parquet files below a folder or pattern; only their footers are read."""
+    names = spark.read.option("recursiveFileLookup", True).option("pathGlobFilter", "*.parquet")
+    file = F.col("_metadata.file_path").alias(FILE)
+    try:
+        found = names.format("binaryFile").load(place).select(file, F.col("_metadata.file_size").alias("bytes"))
+    except AnalysisException as exc:
+        if exc.getCondition() != "PATH_NOT_FOUND":
+            raise
+        return spark.createDataFrame([], f"{FILE} string, bytes long, trips long")
+    rows = names.schema("trip_id string").option("ignoreCorruptFiles", True).parquet(place)
+    return found.join(rows.select(file).groupBy(FILE).agg(F.count("*").alias("trips")), FILE, "left")
+
+
+def _folder_value(name: str) -> Column:
+    """The value of a partition folder in a file's address, where it is escaped once for the folder and once more for the address."""
+    value = F.regexp_extract(FILE, f"/{name}=([^/]*)/", 1)
+    for _ in range(2):
+        value = F.url_decode(F.replace(value, F.lit("+"), F.lit("%2B")))
+    return value
+
+
+def stored_files(spark: SparkSession, path: str) -> DataFrame:
+    """Every data file in the lake's folder: ``(file_name, bytes, trips, needed)``.
+
+    A file is needed while it belongs to the last compaction or to a batch that
+    this does not hold. Others were replaced by a compaction, or left by a write or
+    a compaction that failed: no reader that starts now, no later or replayed batch
+    and no further compaction reads them. ``trips`` is null for files that cannot
+    be read, or hold no row. Nothing is changed. Files of a write that is still
+    running look like leftovers, so no batch may be written and no compaction run
+    meanwhile. A lake that does not exist has no files.
+    """
+    path = path.rstrip("/")
+    ranges = _newest(spark, path)
+    current = f"/_compacted/{ranges[0]['folder']}/" if ranges else None
+    batches = _listed(spark, path).withColumns({RUN: _folder_value(RUN), BATCH: _folder_value(BATCH).try_cast("long")})
+    files = batches.withColumn("needed", ~_held(ranges) if ranges else F.lit(True)).drop(RUN, BATCH)
+    compacted = _listed(spark, f"{path}/_compacted")
+    files = files.unionByName(compacted.withColumn("needed", F.contains(FILE, F.lit(current)) if ranges else F.lit(False)))
+    for place in UNCOMMITTED:
+        files = files.unionByName(_listed(spark, path + place).withColumn("needed", F.lit(False)))
+    return files

@@ -1,5 +1,9 @@
 import datetime as dt
+import glob
 import json
+import os
+import shutil
+from urllib.parse import unquote, urlparse
 
 import pytest
 from helpers import envelopes, trip
@@ -94,6 +98,51 @@ def test_compaction_keeps_rows_and_takes_later_batches(spark, scratch):
     assert rows() == after
 
 
+def test_unneeded_lake_files_can_be_deleted(spark, scratch):
+    schema, path = T.StructType([T.StructField("id", T.IntegerType())]), f"{scratch}/the lake"
+    df = spark.createDataFrame(list(enumerate([*ODD_PAYMENTS, "x" * 300])), "id int, payment_type string")
+    assert lake.stored_files(spark, path).count() == 0
+    run = "late: 50%+ä"
+    for batch in (0, 1):
+        lake.write_batch(df, path, batch, run_id=run)
+    assert {r.needed for r in lake.stored_files(spark, path).collect()} == {True}
+    lake.compact(spark, path, schema)
+    lake.compact(spark, path, schema)
+    lake.write_batch(df, path, 1, run_id=run)
+    lake.write_batch(df.limit(2), path, 2, run_id=run)
+
+    # Made-up remains of writes and of a compaction that failed, one cut off in the middle.
+    whole = glob.glob(f"{path}/*/*/batch_id=2/*.parquet")[0]
+    places = [".spark-staging-1/payment_type=a", ".spark-staging-2/_temporary/0/_temporary/attempt_1/payment_type=a"]
+    places += ["_compacted/gone/payment_type=a", "_compacted/gone/_temporary/0/task_1", "_temporary/0/_temporary/attempt_2"]
+    for place in places:
+        os.makedirs(f"{path}/{place}")
+        shutil.copy(whole, f"{path}/{place}/left.parquet")
+    with open(f"{path}/{places[0]}/left.parquet", "r+b") as f:
+        f.truncate(100)
+
+    def rows():
+        return sorted(tuple(r) for r in lake.read(spark, path, schema, batched=True).collect())
+
+    before = rows()
+    files = lake.stored_files(spark, path).collect()
+    local = {unquote(urlparse(r.file_name).path): r for r in files}
+    stored = {p for p in glob.glob(f"{path}/**/*.parquet", recursive=True, include_hidden=True) if "/_compactions/" not in p}
+    assert len(files) == len(local) and set(local) == stored
+    assert all(r.bytes == os.path.getsize(p) for p, r in local.items())
+    assert [p for p, r in local.items() if r.trips is None] == [f"{path}/{places[0]}/left.parquet"]
+    assert sum(r.trips for r in files if r.needed) == len(before) == 2 * df.count() + 2
+    seen = {r.file_name for r in lake.read(spark, path, schema, files=True).collect()}
+    assert seen == {r.file_name for r in files if r.needed}
+
+    for p, r in local.items():
+        if not r.needed:
+            os.remove(p)
+    assert rows() == before
+    lake.compact(spark, path, schema)
+    assert rows() == before
+
+
 def test_unfinished_compaction_changes_nothing(spark, scratch, monkeypatch):
     schema, path = T.StructType([T.StructField("id", T.IntegerType())]), f"{scratch}/lake"
     df = spark.createDataFrame([(i, "card") for i in range(50)], "id int, payment_type string")
