@@ -17,7 +17,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 #: Bytes of a string that counts as repeated.
 LENGTH = 400
-#: Start positions whose phrases are compared at once, after whole phrases.
+#: Different surroundings of one phrase that a task puts in order; those of more frequent phrases are dealt out by position.
+ORDERED = 1_000
+#: Start positions of frequent phrases that are compared at once.
 STEPS = (32, 1)
 #: Start positions handled together, so that memory does not grow with a text.
 CHUNK = 1 << 19
@@ -90,6 +92,43 @@ def merged(starts: np.ndarray, stops: np.ndarray) -> tuple[np.ndarray, np.ndarra
     return starts[new], stops[np.concatenate([new[1:], [True]])]
 
 
+def _order(groups: list[int], texts: list[bytes]) -> tuple[np.ndarray, np.ndarray]:
+    """A suffix array of short texts by group: their order, and the first bytes each shares with the one before, -1 in a new group."""
+    order = sorted(range(len(texts)), key=lambda i: (groups[i], texts[i]))
+    sizes = np.array([len(texts[i]) for i in order])
+    width = max(1, int(sizes.max()))
+    table = np.frombuffer(b"".join(texts[i].ljust(width, b"\0") for i in order), np.uint8).reshape(-1, width)
+    differs = np.ones((len(order), width + 1), bool)
+    differs[1:, :width] = table[1:] != table[:-1]
+    shared = np.minimum(differs.argmax(axis=1), np.minimum(sizes, np.roll(sizes, 1)))
+    shared[np.diff(np.array(groups)[order], prepend=-1) != 0] = -1
+    return np.array(order), shared
+
+
+def repeated_starts(
+    groups: list[int], bodies: list[bytes], anchors: np.ndarray, starts: np.ndarray, stops: np.ndarray, length: int = LENGTH
+) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """``(row, start, stop)`` of start positions whose string of ``length`` bytes also begins in another row of the group.
+
+    ``bodies`` holds the bytes from each row's first start to the end of its last string. The part before the
+    trigger ends a phrase of the dictionary, the part from there on is parsed after it. A string's place in the
+    corpus order follows from the places of its two parts, and so does whether it equals its neighbour there.
+    """
+    n, before = len(bodies), (anchors - starts).tolist()
+    ends, ends_share = _order(groups, [b[:k][::-1] for b, k in zip(bodies, before)])
+    rests, rests_share = _order(groups, [b[k:] for b, k in zip(bodies, before)])
+    end, rest = np.empty(n, np.int64), np.empty(n, np.int64)
+    again = np.zeros((n, max(before) + 3), np.int8)
+    for k in range(max(before) + 1):
+        rows = np.flatnonzero((anchors - k >= starts) & (anchors - k < stops))
+        end[ends], rest[rests] = np.cumsum(ends_share < k), np.cumsum(rests_share < length - k)
+        _, same, count = np.unique(end[rows] * (n + 1) + rest[rows], return_inverse=True, return_counts=True)
+        again[rows, k + 1] = count[same] > 1
+    turns = np.diff(again, axis=1)
+    row, first = np.nonzero(turns == 1)
+    return row, anchors[row] - np.nonzero(turns == -1)[1] + 1, anchors[row] - first + 1
+
+
 def _units(rows: list[tuple], sizes: list[int]) -> pa.Array:
     columns = np.array(rows, np.uint64).reshape(-1, 6).T
     names = ["core", "full", "anchor", "start", "stop", "copies"]
@@ -161,11 +200,53 @@ def _settle(units: DataFrame) -> tuple[DataFrame, DataFrame]:
     again = kinds.where("copies > 1").select("core", "full")
     where = ["key", "start", "stop"]
     solved = hits.where("not mixed").select(where).unionByName(mixed.join(again, ["core", "full"], "left_semi").select(where))
-    return solved, kinds.select("copies", "at.*")
+    return solved, kinds.select("core", "copies", "at.*")
+
+
+def _repeated(length: int):
+    """:func:`repeated_starts` for batches sorted by ``core``, without runs already known to be repeated."""
+
+    def find(rows: pa.Table) -> pa.RecordBatch:
+        core, anchor, start, stop, copies = (rows[c].to_numpy() for c in ("core", "anchor", "start", "stop", "copies"))
+        groups = np.cumsum(np.diff(core, prepend=core[:1]) != 0).tolist()
+        row, first, last = repeated_starts(groups, rows["body"].to_pylist(), anchor, start, stop, length)
+        new = copies[row] == 1
+        key = rows["key"].combine_chunks().take(pa.array(row[new]))
+        spans = [pa.array(x[new].astype(np.int32)) for x in (first, last)]
+        return pa.RecordBatch.from_arrays([key, *spans], ["key", "start", "stop"])
+
+    def run(batches):
+        held = None
+        for batch in batches:
+            new = pa.Table.from_batches([batch])
+            held = new if held is None else pa.concat_tables([held, new])
+            core = held["core"].to_numpy()
+            cut = int(np.searchsorted(core, core[-1])) if len(core) else 0
+            if cut:
+                yield find(held[:cut])
+                held = held[cut:]
+        if held is not None and len(held):
+            yield find(held)
+
+    return run
+
+
+def _in_order(texts: DataFrame, runs: DataFrame, length: int) -> DataFrame:
+    """The start positions of ``runs`` whose strings occur again, by the order of all strings with one core."""
+    lists = runs.groupBy("key").agg(F.collect_list(F.struct("core", "anchor", "start", "stop", "copies")).alias("open"))
+    found = texts.join(lookup(stored(lists, "open"), 300_000), "key")
+
+    def cut(r: Column) -> Column:
+        body = F.substr(F.col("text"), r["start"] + 1, r["stop"] - r["start"] + (length - 1))
+        return F.struct(*(r[c].alias(c) for c in ("core", "anchor", "start", "stop", "copies")), body.alias("body"))
+
+    rows = found.select("key", F.explode(F.transform("open", cut)).alias("r")).select("key", "r.*")
+    kinds = f"key {dict(runs.dtypes)['key']}, start int, stop int"
+    return rows.repartition("core").sortWithinPartitions("core").mapInArrow(_repeated(length), kinds)
 
 
 def drop_repeats(
-    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH
+    docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", length: int = LENGTH, ordered: int = ORDERED
 ) -> DataFrame:
     """``docs`` with the bytes left of each text (``kept``) and the spans removed (``removed``).
 
@@ -177,19 +258,28 @@ def drop_repeats(
     ``kept`` or ``removed`` are replaced.
 
     Rolling-hash triggers cut each text into phrases as prefix-free parsing
-    does, and a dictionary counts equal phrases. Repeated text is settled by
-    whole phrases; only where a copy begins or ends are phrases compared in
-    parts, at last string by string. Each comparison is a count by hash that is
-    summed before it is shuffled, so a passage may have any number of copies.
+    does, and a dictionary counts equal phrases with their surroundings, so text
+    copied whole is settled at once. For a phrase with different surroundings,
+    suffix arrays of what ends at its trigger and of what follows combine into the
+    order of all strings there, in which equal ones are neighbours. Phrases with more
+    than ``ordered`` surroundings are compared in parts, at last string by string, by
+    counts of hashes that are summed before they are shuffled. So a passage may
+    have any number of copies, and ``ordered`` changes no result.
     """
     text = F.coalesce(F.col(text_col), F.lit("")).cast("binary")
-    rows = packed(docs, key=F.xxhash64(F.col(id_col), F.col(text_col)), text=text)
+    key = F.struct(F.xxhash64(id_col, text_col).alias("a"), F.hash(id_col, text_col).alias("b"))
+    rows = packed(docs, key=key, text=text)
     texts = rows.select("key", "text")
 
     units = texts.select("key", F.explode(_phrases(F.col("text"), length)).alias("u"))
     solved, open_runs = _settle(stored(units.select("key", "u.*"), "runs"))
     for step in STEPS:
-        lists = open_runs.groupBy("key").agg(F.collect_list(F.struct("anchor", "start", "stop", "copies")).alias("open"))
+        frequent = stored(open_runs.groupBy("core").count().where(F.col("count") > ordered).select("core"), "cores")
+        solved = solved.unionByName(_in_order(texts, open_runs.join(lookup(frequent), "core", "left_anti"), length))
+        if frequent.isEmpty():
+            break
+        lists = open_runs.join(lookup(frequent), "core", "left_semi").groupBy("key")
+        lists = lists.agg(F.collect_list(F.struct("anchor", "start", "stop", "copies")).alias("open"))
         found = texts.join(lookup(stored(lists, "open"), 300_000), "key")
         units = found.select("key", F.explode(_parts(F.col("text"), F.col("open"), step, length)).alias("u"))
         more, open_runs = _settle(stored(units.select("key", "u.*"), "runs"))

@@ -60,10 +60,12 @@ def left_of(texts, length):
         yield bytes(np.frombuffer(d, np.uint8)[~gone])
 
 
-@pytest.mark.parametrize("length", [60, 400])
-def test_repeated_strings_are_removed_exactly(spark, length):
+@pytest.mark.parametrize("length, ordered", [(60, 1000), (60, 3), (400, 1000), (400, 3)])
+def test_repeated_strings_are_removed_exactly(spark, length, ordered):
     texts = odd_texts()
-    found = drop_repeats(documents(spark, texts), length=length)
+    # One passage in many different surroundings, and one that is cut off at many places.
+    texts += [f"{i} before {texts[-1][:500]} after {i}" for i in range(20)] + [texts[-1][i : 900 + 3 * i] for i in range(0, 80, 5)]
+    found = drop_repeats(documents(spark, texts), length=length, ordered=ordered)
     assert found.columns == ["doc_id", "text", "source", "row", "found", "kept", "removed"]
     got = {r["doc_id"]: bytes(r["kept"]) for r in found.collect()}
     assert got == dict(enumerate(left_of(texts, length)))
