@@ -20,8 +20,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 SHINGLE = 4
 RADIUS = 4
 SEED = 42
-#: Larger shards are split by further bits before they are searched.
-SHARD = 50_000
+#: Larger shards are split by further bits before they are searched; a tree's time grows with the square of its size, here to about a second.
+SHARD = 4_000
 BITS = np.unpackbits(np.arange(256, dtype=np.uint8)[:, None], axis=1, bitorder="little").astype(np.int64)
 
 
@@ -156,14 +156,14 @@ def near_links(prints: DataFrame, radius: int = RADIUS, shard: int = SHARD) -> D
     while True:
         large = stored(ready.groupBy("mask", "bits").count().where(F.col("count") > shard).drop("count"), "shards")
         split = [r[0] for r in large.select("mask").distinct().collect()]
-        rest = ready.join(F.broadcast(large), ["mask", "bits"], "left_anti") if split else ready
+        rest = ready.join(lookup(large), ["mask", "bits"], "left_anti") if split else ready
         n = int(prints.sparkSession.conf.get("spark.sql.shuffle.partitions"))
         rest = rest.repartition(n, "mask", "bits").sortWithinPartitions("mask", "bits", "print")
         links = rest.mapInArrow(_shard_links(radius), "a bigint, b bigint")
         found = links if found is None else found.unionByName(links)
         if not split:
             return found
-        again = ready.join(F.broadcast(large), ["mask", "bits"], "left_semi")
+        again = ready.join(lookup(large), ["mask", "bits"], "left_semi")
         parts = [
             dealt(again.where(F.col("mask") == m).select("print"), [m % 2**64 | p for p in _parts(full & ~m, radius + 1)])
             for m in split
