@@ -197,7 +197,7 @@ def _settle(units: DataFrame) -> tuple[DataFrame, DataFrame]:
         F.sum("copies").alias("copies"), F.min(F.struct("key", "anchor", "start", "stop")).alias("at")
     )
     kinds = stored(kinds, "runs")
-    again = kinds.where("copies > 1").select("core", "full")
+    again = lookup(kinds.where("copies > 1").select("core", "full"), 300_000)
     where = ["key", "start", "stop"]
     solved = hits.where("not mixed").select(where).unionByName(mixed.join(again, ["core", "full"], "left_semi").select(where))
     return solved, kinds.select("core", "copies", "at.*")
