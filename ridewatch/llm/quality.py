@@ -18,6 +18,8 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 FEATURES = 192
 RIDGE = 1e-3
 SEED = 7
+#: Tasks whose sums meet in one place.
+ADDED = 256
 #: Scores are calibrated in steps of this width.
 STEP = 0.002
 
@@ -110,8 +112,8 @@ class QualityModel:
 def fit_quality(rows: DataFrame, stats_col: str = "stats", label_col: str = "label", n: int = FEATURES) -> QualityModel:
     """Fit to all labelled rows of :func:`text_statistics`; rows without a label are ignored.
 
-    Each task sums the normal equations of its rows, and the sums are added row
-    by row of the matrix, so what meets in one place depends on ``n`` alone. Four
+    Each task sums the normal equations of its rows. The sums are added row by
+    row of the matrix, first those of ``ADDED`` tasks at a time. Four
     fifths of the rows, drawn by a hash of their statistics, fit the weights; an
     isotonic regression of the others' labels on their scores calibrates them.
     """
@@ -136,7 +138,8 @@ def fit_quality(rows: DataFrame, stats_col: str = "stats", label_col: str = "lab
         return pd.DataFrame({"i": rows["i"].iloc[:1], "sums": [np.sum(np.stack(rows["sums"]), axis=0)]})
 
     kind = "i int, sums array<double>"
-    parts = rows.where(fold > 0).mapInArrow(sums, kind).groupBy("i").applyInPandas(added, kind).collect()
+    parts = rows.where(fold > 0).mapInArrow(sums, kind).withColumn("tasks", F.floor(F.spark_partition_id() / ADDED))
+    parts = parts.groupBy("i", "tasks").applyInPandas(added, kind).groupBy("i").applyInPandas(added, kind).collect()
     total = np.array([r["sums"] for r in sorted(parts, key=lambda r: r["i"])]).reshape(-1, n + 2)
     if not len(total):
         total = np.zeros((n + 1, n + 2))

@@ -12,7 +12,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
-from ridewatch.llm import archive
+from ridewatch.llm import archive, quality
 from ridewatch.llm.boilerplate import drop_boilerplate
 from ridewatch.llm.components import connected_components
 from ridewatch.llm.contamination import find_passages
@@ -401,6 +401,21 @@ def test_quality_of_unseen_texts(spark):
     assert fit_quality(unseen.limit(0)).score(F.col("stats")) is not None
 
 
+def test_sums_of_tasks_solve_the_same_equations(spark, monkeypatch):
+    monkeypatch.setattr(quality, "ADDED", 2)
+    draw = np.random.default_rng(4)
+    rows = [(draw.normal(size=quality.WIDTH).tolist(), i % 2) for i in range(600)]
+    table = spark.createDataFrame(rows, "stats array<double>, label int").repartition(5)
+    mean, scale, weights, _, _ = fit_quality(table).shared.value
+
+    used = table.where(F.pmod(F.xxhash64("stats"), F.lit(5)) > 0).collect()
+    every = np.array([r[0] for r in rows])
+    assert np.allclose(mean, every.mean(axis=0)) and np.allclose(scale, every.std(axis=0))
+    x = quality._fourier(np.array([r["stats"] for r in used]), mean, scale, quality.FEATURES)
+    ridge = quality.RIDGE * len(x) / quality.FEATURES * np.eye(x.shape[1])
+    assert np.allclose(weights, np.linalg.solve(x.T @ x + ridge, x.T @ np.array([r["label"] for r in used])))
+
+
 def test_isotonic_pools_what_falls():
     got = isotonic(np.array([0.0, 0.6, 0.2, 1.0]), np.array([1.0, 1.0, 3.0, 1.0]))
     assert np.allclose(got, [0.0, 0.3, 0.3, 1.0])
