@@ -131,18 +131,24 @@ class ForestModel:
         return self._broadcast
 
     def score_column(
-        self, spark: SparkSession, columns: list[Column] | None = None, vector: str | None = None
+        self,
+        spark: SparkSession,
+        columns: list[Column] | None = None,
+        vector: str | None = None,
+        where: Column | None = None,
     ) -> Column:
         """Column expression of the anomaly score (in [-1, 0), lower is more anomalous).
 
         ``columns`` default to the model's feature names, cast to double. With
         ``vector``, the features are the elements of that array column, in order.
+        Rows of feature columns for which ``where`` does not hold are not scored: null.
         """
         if vector is not None:
             return _vector_scorer(self.broadcast(spark), self.sample_size, len(self.features))(F.col(vector))
         cols = columns if columns is not None else feature_columns(self.features)
         scorer = _scorer(self.broadcast(spark), self.sample_size, len(cols))
-        return scorer(F.struct(*[c.alias(f"f{i}") for i, c in enumerate(cols)]))
+        chosen = F.lit(True) if where is None else F.coalesce(where, F.lit(False))
+        return scorer(F.struct(*[c.alias(f"f{i}") for i, c in enumerate(cols)], chosen.alias("chosen")))
 
     def flag_column(self, score: Column) -> Column:
         """True when ``score`` is strictly below the model's threshold."""
@@ -165,12 +171,15 @@ class ForestModel:
 
 
 def _scorer(bc, sample_size: int, width: int):
-    """An Arrow-batched pandas UDF scoring a struct of ``width`` feature columns."""
+    """An Arrow-batched pandas UDF scoring the chosen rows of a struct of ``width`` feature columns and ``chosen``."""
 
     @F.pandas_udf(T.DoubleType())
-    def score(features: pd.DataFrame) -> pd.Series:
-        x = features.to_numpy(dtype=np.float64, na_value=np.nan)
-        return pd.Series(forest_scores(x, bc.value, sample_size))
+    def score(rows: pd.DataFrame) -> pd.Series:
+        chosen = rows["chosen"].to_numpy(dtype=bool)
+        x = rows.iloc[:, :width].to_numpy(dtype=np.float64, na_value=np.nan)
+        scores = np.full(len(rows), np.nan)
+        scores[chosen] = forest_scores(x[chosen], bc.value, sample_size)
+        return pd.Series(scores)
 
     return score.asNondeterministic()
 

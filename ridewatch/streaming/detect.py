@@ -63,16 +63,15 @@ class Sinks:
 def classify(spark: SparkSession, envelopes: DataFrame, model: ForestModel) -> DataFrame:
     """Every message typed and validated in one pass; valid ones scored and flagged.
 
-    The payload is parsed once per message. Rejected rows carry null duration,
-    score and flag (their features may be missing, so their raw score is dropped).
+    The payload is parsed once per message. Rejected rows are not scored; they
+    carry null duration, score and flag.
     """
     typed = add_trip_features(typed_trips(envelopes))
-    scored = typed.withColumn("_score", model.score_column(spark))
     valid = F.col("is_valid")
     out = (
-        scored.withColumn("duration_seconds", F.when(valid, F.col("duration_seconds")))
-        .withColumn("anomaly_score", F.when(valid, F.col("_score")))
-        .withColumn("is_anomaly", F.when(valid, model.flag_column(F.col("_score"))))
+        typed.withColumn("anomaly_score", model.score_column(spark, where=valid))
+        .withColumn("duration_seconds", F.when(valid, F.col("duration_seconds")))
+        .withColumn("is_anomaly", F.when(valid, model.flag_column(F.col("anomaly_score"))))
     )
     return out.select(*SCORED_COLUMNS, "broker_ts", "msg_key", "msg_value", "violations", "is_valid")
 

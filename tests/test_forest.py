@@ -158,6 +158,8 @@ def test_fit_invariants_and_detection(spark):
     assert len(rows) == 7
     assert not rows[0].flag and rows[0].s > -0.5
     assert rows[1].flag
+    some = trips.withColumn("s", model.score_column(spark, where=F.when(F.col("row_id") > 1, F.col("row_id") % 2 == 0)))
+    assert {r.row_id: r.s for r in some.collect()} == {i: r.s if i in (2, 4, 6) else None for i, r in rows.items()}
 
 
 def test_fit_is_independent_of_partitioning(spark):
