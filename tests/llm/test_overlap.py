@@ -4,6 +4,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from ridewatch.llm import overlap
 from ridewatch.llm.overlap import block_keys, ngrams, overlapping_documents
@@ -63,6 +64,15 @@ def test_groups_match_all_pairs(spark, monkeypatch, crowd, task):
     assert sorted(got, key=key) == sorted(expected, key=key)
 
 
+def test_keys_of_many_texts_are_sent_in_parts(spark, monkeypatch):
+    monkeypatch.setattr(overlap, "SENT", 2)
+    keys = [(k, p) for k, sets in enumerate([[7], [5, 3], [4, 6, 2], [9, 8, 1, 7], [6, 5, 4]]) for p in sets]
+    keys = spark.createDataFrame(keys, "key long, print long")
+    shared = keys.groupBy("key").agg(F.min("print").alias("least"), F.max("print").alias("most"), F.count("*").alias("seen"))
+    links = {tuple(r) for r in overlap._stars(keys, shared.where("least <> most")).collect()}
+    assert links == {(5, 3), (4, 2), (6, 2), (9, 1), (8, 1), (7, 1), (6, 4), (5, 4)}
+
+
 def test_matches_agree_in_two_blocks():
     draw, matched = np.random.default_rng(1), 0
     for n in [1, 5, 9, 10, 19, 50, 333, 4000] * 20:
