@@ -161,3 +161,32 @@ def test_failure_between_sinks_then_replay_leaves_no_duplicates(spark, scratch):
     assert sinks.topics.read(spark, ANOMALY_TOPIC).count() == m["anomalies"]
     assert sinks.topics.read(spark, NORMAL_TOPIC).count() == m["normals"]
     assert spark.read.parquet(sinks.metrics_path).count() == 1
+
+
+def test_only_rejected_messages_keep_their_text_in_the_cache(spark, scratch, monkeypatch):
+    from ridewatch.streaming import detect
+
+    count, kept = detect.batch_metrics, []
+
+    def look(classified, *args):
+        kept.extend(classified.select("is_valid", F.col("msg_value").isNotNull()).collect())
+        return count(classified, *args)
+
+    monkeypatch.setattr(detect, "batch_metrics", look)
+    handle_batch(spark, envelopes(spark, payloads()), 2, small_model(spark), sinks_under(scratch))
+    assert {tuple(r) for r in kept} == {(True, False), (False, True)}
+
+
+def test_steps_at_once_all_end_before_an_error_is_raised(spark):
+    import pytest
+
+    from ridewatch.session import at_once
+
+    done = []
+
+    def fail():
+        raise OSError("topic unavailable")
+
+    with pytest.raises(OSError):
+        at_once([fail, lambda: done.append(spark.range(3).count())])
+    assert done == [3]
