@@ -174,7 +174,8 @@ def test_only_rejected_messages_keep_their_text_in_the_cache(spark, scratch, mon
 
     monkeypatch.setattr(detect, "batch_metrics", look)
     handle_batch(spark, envelopes(spark, payloads()), 2, small_model(spark), sinks_under(scratch))
-    assert {tuple(r) for r in kept} == {(True, False), (False, True)}
+    # One rejected message came without any text.
+    assert {tuple(r) for r in kept} == {(True, False), (False, True), (False, False)}
 
 
 def test_steps_at_once_all_end_before_an_error_is_raised(spark):
