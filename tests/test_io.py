@@ -289,6 +289,9 @@ def test_messages_never_share_a_position(spark, scratch):
     assert set(before) < set(after)
     topics.write(rows.where("msg_key = ''"), "t", batch_id=2, run_id="first")
     assert sorted(messages()) == sorted(after)
+    for batch in (3, 4):
+        topics.write(rows, "t", batch_id=batch, run_id="first", rows=40)
+    assert len({m[:2] for m in messages()}) == len(messages()) == len(after) + 80
 
 
 def test_a_batch_has_few_files(spark, scratch):

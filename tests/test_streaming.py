@@ -163,6 +163,16 @@ def test_failure_between_sinks_then_replay_leaves_no_duplicates(spark, scratch):
     assert spark.read.parquet(sinks.metrics_path).count() == 1
 
 
+def test_a_small_batch_leaves_one_file_in_each_sink(spark, scratch):
+    import glob
+
+    sinks = sinks_under(scratch)
+    handle_batch(spark, envelopes(spark, payloads()).repartition(4), 3, small_model(spark), sinks)
+    for folder in (sinks.quarantine_path, f"{scratch}/topics/{ANOMALY_TOPIC}", f"{scratch}/topics/{NORMAL_TOPIC}"):
+        assert len(glob.glob(f"{folder}/**/*.parquet", recursive=True)) == 1
+    assert len(glob.glob(f"{sinks.lake_path}/**/*.parquet", recursive=True)) == 1  # all trips are paid by card
+
+
 def test_only_rejected_messages_keep_their_text_in_the_cache(spark, scratch, monkeypatch):
     from ridewatch.streaming import detect
 
