@@ -263,3 +263,24 @@ def test_repeated_rows_without_a_key_are_drawn_by_their_share(spark):
     splits = model.nodes[model.nodes["feature"].notna()].groupby("tree_id").size()
     assert len(splits) == 10 and splits.min() > 10
     assert model.nodes.equals(again.nodes)
+
+
+def test_memory_of_scoring_does_not_grow_with_the_rows_of_a_call():
+    import tracemalloc
+
+    from ridewatch.operators.kernels import forest_scores, pack_forest
+
+    trees = 200
+    # Every tree splits once, at 0.5.
+    ids, nodes = np.repeat(np.arange(trees), 3), np.tile([1, 2, 3], trees)
+    inner = nodes == 1
+    packed = pack_forest(
+        ids, nodes, np.where(inner, 0, 1), np.where(inner, 3, nodes - 1), np.where(inner, 0, -1), np.where(inner, 0.5, np.nan), trees
+    )
+    x = np.random.default_rng(5).uniform(size=(10_000, 1))
+    tracemalloc.start()
+    scores = forest_scores(x, packed, 3)
+    peak = tracemalloc.get_traced_memory()[1]
+    tracemalloc.stop()
+    assert peak < 20e6
+    assert (scores[:, None] == forest_scores(np.array([[0.2], [0.8]]), packed, 3))[np.arange(10_000), (x[:, 0] > 0.5).astype(int)].all()
