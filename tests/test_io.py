@@ -308,3 +308,21 @@ def test_a_batch_has_few_files(spark, scratch):
     assert back.count() == 20_000
     assert 8 < len(files) <= 8 + size / 60_000
     assert max(r["count"] for r in files) < 9_000
+
+
+def test_many_folders_of_a_lake_are_listed_by_few_tasks(spark, scratch):
+    columns = ["id AS distance", "'card' AS payment_type", "'run' AS run_id", "id AS batch_id", "cast(null AS string) AS payment_text"]
+    rows = spark.range(0, 60, 1, 1).selectExpr(*columns)
+    rows.write.partitionBy("payment_type", "run_id", "batch_id").parquet(scratch + "/lake")
+    setting = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before, context = spark.conf.get(setting), spark.sparkContext
+    context.setJobGroup("listing", "list the lake")
+    try:
+        files = lake.stored_files(spark, scratch + "/lake")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    tracker = context.statusTracker()
+    stages = [s for job in tracker.getJobIdsForGroup("listing") for s in tracker.getJobInfo(job).stageIds]
+    assert 1 < max(tracker.getStageInfo(s).numTasks for s in stages) <= 4 * context.defaultParallelism
+    assert spark.conf.get(setting) == before
+    assert files.where("needed AND trips = 1").count() == 60
