@@ -73,6 +73,22 @@ def test_keys_of_many_texts_are_sent_in_parts(spark, monkeypatch):
     assert links == {(5, 3), (4, 2), (6, 2), (9, 1), (8, 1), (7, 1), (6, 4), (5, 4)}
 
 
+def test_linked_near_copies_count_as_one_set_in_crowded_blocks(spark, monkeypatch):
+    met, stars, draw = [], overlap._stars, random.Random(3)
+
+    def counted(keys, shared):
+        met.append(keys.join(shared, "key").count())
+        return stars(keys, shared)
+
+    monkeypatch.setattr(overlap, "CROWD", 10)
+    monkeypatch.setattr(overlap, "_stars", counted)
+    base = ["".join(draw.choices("abcdefghij", k=5)) for _ in range(100)]
+    rows = [(i, " ".join([*base[:i], "new", *base[i + 1 :]]), "", 0, "") for i in range(5, 95)]
+    rows.append((0, " ".join(base), "", 0, ""))
+    assert {r["component_id"] for r in overlapping_documents(spark.createDataFrame(rows, DOCS)).collect()} == {0}
+    assert len(met) > 1 and sum(met[1:]) < len(rows)
+
+
 def test_matches_agree_in_two_blocks():
     draw, matched = np.random.default_rng(1), 0
     for n in [1, 5, 9, 10, 19, 50, 333, 4000] * 20:
