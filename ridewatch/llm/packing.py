@@ -30,8 +30,10 @@ TASK_SEQUENCES = 5_000
 #: White-space separated strings whose ids a Python worker remembers.
 REMEMBERED = 800_000
 
-#: A word of Latin letters and any ASCII punctuation after it, other than an apostrophe.
-PLAIN = re.compile(r"([a-zß-öø-ÿ]+)([!-&(-/:-@\[-`{-~]*)")
+#: ASCII punctuation that may follow a word, other than an apostrophe.
+STOPS = rb"""!"#$%&()*+,-./:;<=>?@[\]^_`{|}~"""
+#: A word of lower-case Latin letters.
+PLAIN = re.compile("[a-zß-öø-ÿ]+")
 
 
 class WordTokenizer:
@@ -53,6 +55,8 @@ class WordTokenizer:
         self.last = np.zeros(max(vocabulary.values()) + 1, bool)
         self.last[[i for t, i in vocabulary.items() if t.endswith("</w>")]] = True
         self.known, self.stops = known, {}
+        # Marks above or below a letter (the bytes that U+0300 to U+036F begin with) may join it in one case only.
+        self.exact = [b"\xcc", b"\xcd", *(t.content.encode() for t in self.full.get_added_tokens_decoder().values())]
 
     def _full(self, strings: list[str]) -> list[bytes]:
         found = self.full.encode_batch_fast(strings, add_special_tokens=False)
@@ -60,26 +64,42 @@ class WordTokenizer:
 
     def _learn(self, new: list[bytes]) -> None:
         """Words of Latin letters are encoded as one text, each once however it is written; the rest one by one."""
-        known, plain, other = self.known, [], []
+        known, words, forms, other = self.known, set(), [], []
         for raw in new:
-            found = PLAIN.fullmatch(raw.decode().lower())
-            (plain.append((raw, *found.groups())) if found else other.append(raw))
-        words = list({p[1] for p in plain if p[1].encode() not in known})
+            word = raw.rstrip(STOPS)
+            # Of bytes, only ASCII letters count as letters here.
+            if word.isalpha():
+                plain = word.lower()
+            elif PLAIN.fullmatch(lower := word.decode().lower()):
+                plain = lower.encode()
+            else:
+                other.append(raw)
+                continue
+            if plain not in known:
+                words.add(plain)
+            if plain != raw:
+                forms.append((raw, plain, raw[len(word) :]))
         if words:
-            ids = np.array(self.words.encode_batch_fast([" ".join(words)])[0].ids, "<u4")
+            words = list(words)
+            ids = np.array(self.words.encode_batch_fast([b" ".join(words).decode()])[0].ids, "<u4")
             ends = (4 * (np.flatnonzero(self.last[ids]) + 1)).tolist()
             data = ids.tobytes()
-            known.update((w.encode(), data[a:b]) for w, a, b in zip(words, [0, *ends], ends))
-        stops = list({p[2] for p in plain}.difference(self.stops))
-        self.stops.update(zip(stops, self._full(stops)))
+            known.update(zip(words, map(data.__getitem__, map(slice, [0, *ends], ends))))
+        stops = list({stop for _, _, stop in forms}.difference(self.stops))
+        self.stops.update(zip(stops, self._full([s.decode() for s in stops])))
         stops = self.stops
-        known.update((raw, known[word.encode()] + stops[stop]) for raw, word, stop in plain)
+        known.update((raw, known[plain] + stops[stop]) for raw, plain, stop in forms)
         if other:
             known.update(zip(other, self._full([r.decode() for r in other])))
 
+    def _lower(self, text: bytes) -> bytes:
+        """The text with A-Z as a-z, so that fewer strings differ, or as it is where that might change its ids."""
+        lower = text.lower()
+        return text if any(x in lower for x in self.exact) else lower
+
     def encode(self, texts: list[bytes]) -> list[bytes]:
         """The ids of each text."""
-        strings = [t.split() for t in texts]
+        strings = [self._lower(t).split() for t in texts]
         different = set().union(*strings)
         if len(self.known) > self.remembered:
             self.known.clear()

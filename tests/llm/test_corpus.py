@@ -203,6 +203,24 @@ def test_pieces_hold_the_tokenizer_s_ids_and_fill_sequences(spark):
         assert at <= 64
 
 
+def test_strings_that_differ_in_case_are_encoded_once():
+    import os
+
+    from tokenizers import Tokenizer
+
+    from ridewatch.llm.packing import WordTokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    with open(path, encoding="utf-8") as f:
+        encoder, full = WordTokenizer(f.read(), {}), Tokenizer.from_file(path)
+    texts = ["Word, WORD, word,", "H\u0331 T\u0308 h\u0331 \u212a", "<|ENDOFTEXT|> <|endoftext|>", "WORD <|EndOfText|>", "I\u0307 \u0130 \u00c0B."]
+    found = [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode([t.encode() for t in texts[:1]])]
+    assert set(encoder.known) == {b"word", b"word,"}
+    for t in texts[1:]:
+        found += [np.frombuffer(ids, "<u4").tolist() for ids in encoder.encode([t.encode()])]
+    assert found == [full.encode(t, add_special_tokens=False).ids for t in texts]
+
+
 def test_packing_finds_perfect_fillings():
     draw = random.Random(2)
     lengths = []
