@@ -129,23 +129,24 @@ def repeated_starts(
     return row, anchors[row] - np.nonzero(turns == -1)[1] + 1, anchors[row] - first + 1
 
 
-def _units(rows: list[tuple], sizes: list[int]) -> pa.Array:
-    columns = np.array(rows, np.uint64).reshape(-1, 6).T
+def _table(runs: list[tuple]) -> np.ndarray:
+    """Runs in a sixth of the memory that they take as tuples, since a batch of texts has hundreds of thousands."""
+    return np.array(runs, np.uint64).reshape(-1, 6)
+
+
+def _units(tables: list[np.ndarray]) -> pa.Array:
+    columns = np.concatenate([_table([]), *tables]).T
     names = ["core", "full", "anchor", "start", "stop", "copies"]
     kinds = [np.int64, np.int64, np.int32, np.int32, np.int32, np.int64]
     fields = [pa.array(c.astype(k)) for c, k in zip(columns, kinds)]
-    offsets = pa.array(np.concatenate([[0], np.cumsum(sizes)]), pa.int32())
+    offsets = pa.array(np.cumsum([0, *map(len, tables)]), pa.int32())
     return pa.ListArray.from_arrays(offsets, pa.StructArray.from_arrays(fields, names))
 
 
 def _phrases(text: Column, length: int) -> Column:
     @F.arrow_udf(UNITS)
     def run(texts: pa.Array) -> pa.Array:
-        rows, sizes = [], []
-        for t in texts:
-            rows += (new := phrases(t.as_py() or b"", length))
-            sizes.append(len(new))
-        return _units(rows, sizes)
+        return _units([_table(phrases(t.as_py() or b"", length)) for t in texts])
 
     return run(text)
 
@@ -153,13 +154,11 @@ def _phrases(text: Column, length: int) -> Column:
 def _parts(text: Column, runs: Column, step: int, length: int) -> Column:
     @F.arrow_udf(UNITS)
     def run(texts: pa.Array, runs: pa.Array) -> pa.Array:
-        rows, sizes = [], []
+        tables = []
         for text, listed in zip(texts, runs):
             text, fields = text.as_py(), listed.values.flatten()
-            new = [u for r in zip(*(f.to_pylist() for f in fields)) for u in parts(text, r, step, length)]
-            rows += new
-            sizes.append(len(new))
-        return _units(rows, sizes)
+            tables.append(_table([u for r in zip(*(f.to_pylist() for f in fields)) for u in parts(text, r, step, length)]))
+        return _units(tables)
 
     return run(text, runs)
 

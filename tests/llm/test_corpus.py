@@ -178,6 +178,20 @@ def test_benchmark_passages_match_plain_search(spark, block_words):
     assert clean.where(F.size("found.hits") > 0).count() == 0
 
 
+def test_runs_of_many_texts_take_little_memory():
+    import tracemalloc
+
+    from ridewatch.llm.repeats import _table, phrases
+
+    draw = random.Random(4)
+    texts = [draw.randbytes(3_000) for _ in range(300)]
+    tracemalloc.start()
+    tables = [_table(phrases(t)) for t in texts]
+    used = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert used < 100 * sum(map(len, tables))
+
+
 # ------------------------------------------------------------------ packing
 def test_pieces_hold_the_tokenizer_s_ids_and_fill_sequences(spark):
     import os
